@@ -175,3 +175,20 @@ def cell_structs(mapping: EntityMapping, broken: list[bool]) -> Column:
             (F.col(f"_r{c.index}").isNull() & ~fail).alias("SourceNull"),
         ))
     return F.array(*cells)
+
+
+def any_failed(mapping: EntityMapping, broken: list[bool]) -> Column:
+    """True when any cell of the record failed its expression or conversion."""
+    flags = [failed(c, b) for c, b in zip(mapping.columns, broken)]
+    out = F.lit(False)
+    for f in flags:
+        out = out | f
+    return out
+
+
+def failed_columns(mapping: EntityMapping, broken: list[bool]) -> Column:
+    """ARRAY<STRING> of the DestinationColumns whose cells failed, in mapping order."""
+    names = [F.when(failed(c, b), F.lit(c.name).cast("string")) for c, b in zip(mapping.columns, broken)]
+    if not names:
+        return F.array().cast("array<string>")
+    return F.filter(F.array(*names), lambda x: x.isNotNull())

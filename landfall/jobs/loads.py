@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import tables
+from landfall.functions import convert
+from landfall.functions.csvtext import join_fields
 from landfall.operators import inventory as inv
 from landfall.operators import load as loader
 from landfall.operators.store import FolderStore
@@ -125,3 +127,267 @@ def load_by_marker_with(run: Run, markers: DataFrame) -> DataFrame:
 
 def load_by_marker(spark: SparkSession, folder: str) -> DataFrame:
     return load_by_marker_with(table_run(spark, folder), tables.markers(spark, folder))
+
+
+# ------------------------------------------------------------------ cell views
+
+def union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
+    out = None
+    for f in frames:
+        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+    return out if out is not None else empty
+
+
+CELL_SCHEMA = (
+    "Id int, DestinationSchema string, DestinationTable string, FullFilePath string, "
+    "RecordNo bigint, _width int, _line string, ColumnIndex int, DestinationColumn string, "
+    "Raw string, Value string, NumKey decimal(38,6), Failed boolean, SourceNull boolean"
+)
+
+
+def cells(run: Run, ents: list[loader.Entity], pairs: dict[int, list[str]], numbered: bool = True) -> DataFrame:
+    """Cells of valid entities over their matched files (see loader.entity_cells)."""
+    frames = [
+        loader.entity_cells(run.spark, run.zone, e, pairs[e.id], numbered=numbered)
+        for e in ents if e.valid and pairs.get(e.id)
+    ]
+    empty = run.spark.createDataFrame([], CELL_SCHEMA)
+    if not numbered:
+        empty = empty.drop("RecordNo")
+    return union_all(frames, empty)
+
+
+def selection(run: Run, which: DataFrame, pairs: DataFrame | None = None):
+    ents = run.selected(which)
+    matched = loader.collect_pairs(pairs if pairs is not None else run.pairs(which))
+    return ents, matched
+
+
+CELL_COLUMNS = ["Id", "DestinationSchema", "DestinationTable", "FullFilePath", "RecordNo",
+                "DestinationColumn", "Value"]
+
+
+def load_active_target_cells_with(run: Run) -> DataFrame:
+    which = lake_active(run)
+    ents, matched = selection(run, which)
+    result = loader.run_load(run.spark, run.zone, ents, matched, run.store, run.audit_path)
+    kept = {i for ids in result.survivors.values() for i in ids}
+    return cells(run, [e for e in ents if e.id in kept], matched).select(*CELL_COLUMNS)
+
+
+def load_active_target_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every target after the active load, one row per (entity, file, record, column)."""
+    return load_active_target_cells_with(table_run(spark, folder))
+
+
+PROJECTED_ENTITY = 105
+
+
+def mapped_projection_with(run: Run, entity_id: int = PROJECTED_ENTITY) -> DataFrame:
+    which = run.plan().where(F.col("Id") == entity_id)
+    ents, matched = selection(run, which)
+    return cells(run, [e for e in ents if e.valid], matched).select(
+        "Id", "FullFilePath", "RecordNo", "DestinationColumn", "Value")
+
+
+def mapped_projection(spark: SparkSession, folder: str, entity_id: int = PROJECTED_ENTITY) -> DataFrame:
+    """One entity's records converted by its mapping, one row per (file, record, column)."""
+    return mapped_projection_with(table_run(spark, folder), entity_id)
+
+
+def derived_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of mapping rows defined by an expression rather than a bare field."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    derived = {(e.id, c.index) for e in ents for c in e.mapping.columns if not c.bare}
+    keys = run.spark.createDataFrame(sorted(derived), "Id int, ColumnIndex int")
+    return cells(run, ents, matched).join(F.broadcast(keys), ["Id", "ColumnIndex"]).select(
+        "Id", "FullFilePath", "RecordNo", "DestinationColumn", "Value")
+
+
+def cast_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (entity, mapping row): cells, missing source values, failed and converted ones."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    c = cells(run, ents, matched, numbered=False)
+    return c.groupBy("Id", "DestinationTable", "ColumnIndex", "DestinationColumn").agg(
+        F.count(F.lit(1)).alias("Cells"),
+        F.count_if("SourceNull").alias("SourceNulls"),
+        F.count_if("Failed").alias("Failed"),
+    ).select(
+        "Id", "DestinationTable", "DestinationColumn", "Cells", "SourceNulls", "Failed",
+        (F.col("Cells") - F.col("SourceNulls") - F.col("Failed")).alias("Converted"),
+    )
+
+
+def typed_casts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (field text, declared type) of bare-field mappings with its converted value."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    frames, types = [], {}
+    for e in ents:
+        bare = [c for c in e.mapping.columns if c.bare and c.spark_type is not None]
+        if not e.valid or not matched.get(e.id) or not bare:
+            continue
+        recs = run.zone.records(matched[e.id], numbered=False)
+        frames.append(recs.select(F.inline(F.array(*[
+            F.struct(F.get(F.col("Fields"), int(c.source.strip()[2:])).alias("Value"),
+                     F.lit(c.declared).alias("DeclaredType"))
+            for c in bare
+        ]))))
+        types.update({c.declared: c.spark_type for c in bare})
+    empty = run.spark.createDataFrame([], "Value string, DeclaredType string")
+    values = union_all(frames, empty).where(F.col("Value").isNotNull()).distinct()
+    conv = F.lit(None).cast("string")
+    for declared, spark_type in sorted(types.items()):
+        conv = F.when(F.col("DeclaredType") == declared,
+                      F.col("Value").try_cast(spark_type).cast("string")).otherwise(conv)
+    return values.select("Value", "DeclaredType", conv.alias("Converted"))
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Load clean records; set aside short records and records with a failed value."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    frames = []
+    for e in ents:
+        if not e.valid or not matched.get(e.id):
+            continue
+        frame, broken = loader.entity_frame(run.spark, run.zone, e, matched[e.id], numbered=True)
+        short = F.size("Fields") < F.lit(e.mapping.needed)
+        bad = convert.any_failed(e.mapping, broken)
+        frames.append(frame.where(short | bad).select(
+            F.lit(e.id).alias("Id"), "FullFilePath", "RecordNo",
+            F.when(short, "short_record").otherwise("bad_value").alias("Reason"),
+            join_fields(F.col("Fields")).alias("Line"),
+            F.when(short, F.array().cast("array<string>"))
+            .otherwise(convert.failed_columns(e.mapping, broken)).alias("BadColumns"),
+        ))
+    empty = run.spark.createDataFrame(
+        [], "Id int, FullFilePath string, RecordNo bigint, Reason string, Line string, BadColumns array<string>")
+    quarantined_path = f"{run.store.root}/_quarantine"
+    union_all(frames, empty).write.mode("append").parquet(quarantined_path)
+    quarantined = run.spark.read.parquet(quarantined_path)
+    held = {(r["Id"], r["FullFilePath"]): int(r["n"]) for r in
+            quarantined.groupBy("Id", "FullFilePath").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def keep(e):
+        return lambda frame, broken: (
+            (F.size("Fields") >= F.lit(e.mapping.needed)) & ~convert.any_failed(e.mapping, broken))
+
+    loader.run_load(run.spark, run.zone, ents, matched, run.store, run.audit_path, keep=keep, set_aside=held)
+    return quarantined
+
+
+def strict_cast_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load with strict conversion: an entity publishes only if every value converts."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    with_files = [e for e in ents if matched.get(e.id)]
+    bad = {}
+    c = cells(run, with_files, matched, numbered=False)
+    for r in c.groupBy("Id").agg(F.count_if("Failed").alias("n")).collect():
+        bad[r["Id"]] = int(r["n"])
+    counts = loader.file_counts(run.zone, [p for e in with_files for p in matched[e.id]])
+    publish = {e.id: e.valid and bad.get(e.id, 0) == 0 for e in with_files}
+    loader.run_load(run.spark, run.zone, with_files, matched, run.store, run.audit_path,
+                    strict=True, publish=publish)
+    rows = [(e.id, e.schema, e.table, len(matched[e.id]), sum(counts[p] for p in matched[e.id]),
+             bad.get(e.id, 0) if e.valid else None, publish[e.id]) for e in with_files]
+    return run.spark.createDataFrame(
+        rows, "Id int, DestinationSchema string, DestinationTable string, Files bigint, "
+              "Records bigint, BadValues bigint, Published boolean")
+
+
+def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
+    """What feeds each target: entities, (entity, file) pairs, records and distinct rows."""
+    run = table_run(spark, folder)
+    ents, matched = selection(run, lake_active(run))
+    feeding: dict[tuple, list[loader.Entity]] = {}
+    for e in ents:
+        if e.valid and matched.get(e.id):
+            feeding.setdefault(e.target, []).append(e)
+    counts = loader.file_counts(run.zone, [p for es in feeding.values() for e in es for p in matched[e.id]])
+    out = []
+    for target, es in sorted(feeding.items(), key=lambda kv: str(kv[0])):
+        rows = union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None)
+        distinct = rows.distinct().count()
+        out.append((target[0], target[1], len(es), sum(len(matched[e.id]) for e in es),
+                    sum(counts[p] for e in es for p in matched[e.id]), distinct))
+    return run.spark.createDataFrame(
+        out, "DestinationSchema string, DestinationTable string, Entities int, Files bigint, "
+             "Rows bigint, DistinctRows bigint")
+
+
+def rerun_load_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the active load twice over the same files; rows per target after each run."""
+    run = table_run(spark, folder)
+    first = load_active_with(run)
+    after_first = {t: run.store.row_count(*t) for t in first.written}
+    second = load_active_with(run)
+    rows = [(t[0], t[1], after_first.get(t, 0), run.store.row_count(*t))
+            for t in sorted(set(first.written) | set(second.written), key=str)]
+    return run.spark.createDataFrame(
+        rows, "DestinationSchema string, DestinationTable string, FirstRunRows bigint, SecondRunRows bigint")
+
+
+def parquet_target_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the active load into a warehouse folder; describe every table written."""
+    run = table_run(spark, folder)
+    result = load_active_with(run)
+    rows = []
+    for schema, table in sorted(result.written, key=str):
+        df = run.store.read(schema, table)
+        rows.append((schema, table, [f.name for f in df.schema.fields],
+                     [f.dataType.simpleString() for f in df.schema.fields], df.count()))
+    return run.spark.createDataFrame(
+        rows, "DestinationSchema string, DestinationTable string, Columns array<string>, "
+              "Types array<string>, Rows bigint")
+
+
+def _done_pairs(run: Run, pairs: DataFrame, audit: DataFrame) -> DataFrame:
+    ents = run.entities.select("Id", F.col("DestinationTable").alias("_dt"))
+    ok = audit.where(F.lower(F.trim(F.col("Status"))) == "success").where(F.col("SourcePath").isNotNull())
+    keyed = pairs.join(ents, "Id")
+    done = keyed.join(ok.select(F.col("DestinationTable").alias("_dt"), F.col("SourcePath").alias("FullFilePath")).distinct(),
+                      ["_dt", "FullFilePath"], "left_semi")
+    return done.select("Id", "FullFilePath")
+
+
+def restart_after_stop_with(run: Run, audit: DataFrame) -> DataFrame:
+    which = lake_active(run)
+    pairs = run.pairs(which)
+    done = _done_pairs(run, pairs, audit)
+    pending = pairs.join(done, ["Id", "FullFilePath"], "left_anti")
+    creators = which.where(F.col("CreateTable")).select("Id")
+    reload_all = pairs.join(pending.select("Id").distinct(), "Id", "left_semi").join(creators, "Id", "left_semi")
+    todo = pending.unionByName(reload_all).select("Id", "FullFilePath").distinct()
+    result = run.load(which, pairs=todo)
+    return loader.result_rows(result.audit)
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume a stopped run: load only matched files without a successful audit row."""
+    return restart_after_stop_with(table_run(spark, folder), tables.audit_log(spark, folder))
+
+
+def incremental_since_last_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity, load only files modified after its target's last successful load."""
+    run = table_run(spark, folder)
+    audit = tables.audit_log(spark, folder)
+    which = lake_active(run)
+    marks = audit.where(F.lower(F.trim(F.col("Status"))) == "success").groupBy("DestinationTable").agg(
+        F.max("LoadEndDate").alias("_wm"))
+    pairs = run.pairs(which).join(which.select("Id", "DestinationTable"), "Id").join(
+        marks, "DestinationTable", "left")
+    taken = pairs.where(F.col("_wm").isNull() | (F.col("LastModifiedDateTime") > F.col("_wm")))
+    return loader.result_rows(run.load(which, pairs=taken.select("Id", "FullFilePath")).audit)
+
+
+def load_latest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each selected entity from its newest matched file only."""
+    run = table_run(spark, folder)
+    which = lake_active(run)
+    newest = run.pairs(which).groupBy("Id").agg(
+        F.max(F.struct("LastModifiedDateTime", "FullFilePath"))["FullFilePath"].alias("FullFilePath"))
+    return loader.result_rows(run.load(which, pairs=newest).audit)

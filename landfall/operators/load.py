@@ -110,9 +110,12 @@ def entity_frame(spark: SparkSession, zone, entity: Entity, paths: list[str], nu
     return frame, broken
 
 
-def entity_rows(spark: SparkSession, zone, entity: Entity, paths: list[str], strict: bool = False) -> DataFrame:
+def entity_rows(spark: SparkSession, zone, entity: Entity, paths: list[str], strict: bool = False,
+                keep=None) -> DataFrame:
     """Typed target rows of one entity (columns named and ordered as mapped)."""
-    frame, _ = entity_frame(spark, zone, entity, paths)
+    frame, broken = entity_frame(spark, zone, entity, paths)
+    if keep is not None:
+        frame = frame.where(keep(frame, broken))
     return convert.target_row(frame, [], entity.mapping, strict=strict)
 
 
@@ -162,27 +165,32 @@ def run_load(
     audit_path: str | None = None,
     strict: bool = False,
     publish: dict[int, bool] | None = None,
+    keep=None,
+    set_aside: dict[tuple[int, str], int] | None = None,
 ) -> LoadResult:
     """Load ``entities`` (in load order) from their matched files into ``store``.
 
     ``publish`` (optional) names entities whose rows must not reach the target: they
-    are audited as Failed and leave the target as it was before their turn.
+    are audited as Failed and leave the target as it was before their turn.  ``keep``
+    (optional) maps an entity to a Column over its evaluated frame that selects the
+    records to write; ``set_aside`` then gives the records held back per (Id, file).
     """
+    set_aside = set_aside or {}
     entities = sorted(entities, key=lambda e: e.position)
     with_files = [e for e in entities if pairs.get(e.id)]
     counts = file_counts(zone, [p for e in with_files for p in pairs[e.id]])
     audit_rows: list[tuple] = []
     by_target: dict[tuple, list[Entity]] = {}
     for e in with_files:
-        if not e.valid:
+        if publish is not None and not publish.get(e.id, False):
             t = _now()
             for p in pairs[e.id]:
-                audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Rejected"))
+                audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Failed"))
             continue
-        if publish is not None and not publish.get(e.id, False):
+        if not e.valid:
             t = _now()
             for p in pairs[e.id]:
-                audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Failed"))
+                audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Rejected"))
             continue
         by_target.setdefault(e.target, []).append(e)
 
@@ -196,8 +204,11 @@ def run_load(
             # Written and then erased by a later refresh in this run: converted, counted.
             t = _now()
             for p in pairs[e.id]:
-                audit_rows.append(_audit_row(e, p, t, t, counts[p], counts[p], "Success"))
-        frames = [entity_rows(spark, zone, e, pairs[e.id], strict=strict) for e in kept]
+                n = counts[p] - set_aside.get((e.id, p), 0)
+                audit_rows.append(_audit_row(e, p, t, t, counts[p], n, "Success",
+                                             set_aside.get((e.id, p)) if keep else None))
+        frames = [entity_rows(spark, zone, e, pairs[e.id], strict=strict,
+                              keep=keep(e) if keep else None) for e in kept]
         jobs.append((target, kept, _union(frames), last_create is not None))
 
     def write(job):
@@ -209,13 +220,14 @@ def run_load(
         except Exception as exc:  # a failed write leaves the target as it was
             n, error = None, exc
         end = _now()
-        expected = sum(counts[p] for e in kept for p in pairs[e.id])
-        ok = error is None and n == expected
+        written = {(e.id, p): counts[p] - set_aside.get((e.id, p), 0) for e in kept for p in pairs[e.id]}
+        ok = error is None and n == sum(written.values())
         rows = []
         for e in kept:
             for p in pairs[e.id]:
-                rows.append(_audit_row(e, p, start, end, counts[p], counts[p] if ok else None,
-                                       "Success" if ok else "Failed"))
+                rows.append(_audit_row(e, p, start, end, counts[p], written[(e.id, p)] if ok else None,
+                                       "Success" if ok else "Failed",
+                                       set_aside.get((e.id, p), 0) if keep else None))
         return rows
 
     if jobs:
