@@ -87,17 +87,16 @@ def named(run: Run, name: str) -> DataFrame:
 def by_markers(run: Run, markers: DataFrame) -> DataFrame:
     """Entities chosen by marker files: '<stem>.scala' names a target; 'DataLoad' loads all active.
 
-    Adds Marker, the smallest stem that selected each entity.
+    Adds Marker, the smallest stem that selected each entity.  Marker files are a small
+    job folder listing, so whether a 'DataLoad' marker exists is decided on the driver.
     """
     stems = markers.where(F.col("FileName").endswith(".scala")).select(
         F.expr("substring(FileName, 1, length(FileName) - 6)").alias("Marker")).distinct()
     plan = run.plan()
-    everything = control.lake_active_entities(plan).join(
-        stems.where(F.col("Marker") == F.lit("DataLoad")), how="inner", on=F.lit(True))
-    by_name = control.source_system_filter(plan).join(
-        stems, plan["DestinationTable"] == stems["Marker"])
-    chosen = everything.unionByName(by_name)
-    return chosen.groupBy(*[c for c in plan.columns]).agg(F.min("Marker").alias("Marker"))
+    chosen = control.source_system_filter(plan).join(stems, plan["DestinationTable"] == stems["Marker"])
+    if stems.agg(F.bool_or(F.col("Marker") == F.lit("DataLoad"))).collect()[0][0]:
+        chosen = chosen.unionByName(control.lake_active_entities(plan).withColumn("Marker", F.lit("DataLoad")))
+    return chosen.groupBy(*plan.columns).agg(F.min("Marker").alias("Marker"))
 
 
 # ------------------------------------------------------------------ runs
@@ -391,3 +390,80 @@ def load_latest_files(spark: SparkSession, folder: str) -> DataFrame:
     newest = run.pairs(which).groupBy("Id").agg(
         F.max(F.struct("LastModifiedDateTime", "FullFilePath"))["FullFilePath"].alias("FullFilePath"))
     return loader.result_rows(run.load(which, pairs=newest).audit)
+
+
+UPSERT_LOAD_TYPES = ("Incremental", "Delta")
+
+
+def upsert_frame(run: Run, e: loader.Entity, files: DataFrame, paths: list[str]) -> DataFrame:
+    """An entity's typed rows with their delivery order (file time, path, record number)."""
+    frame, _ = loader.entity_frame(run.spark, run.zone, e, paths, numbered=True)
+    rows = convert.target_row(frame, ["FullFilePath", "RecordNo"], e.mapping)
+    return rows.join(F.broadcast(files), "FullFilePath").withColumn(
+        "_order", F.struct("LastModifiedDateTime", "FullFilePath", "RecordNo")).drop(
+        "LastModifiedDateTime", "FullFilePath", "RecordNo")
+
+
+def merge_by_key(current: DataFrame | None, delivered: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Merge delivered rows into ``current`` by ``key``: the latest delivery of a key wins.
+
+    Returns the merged target and per-key facts (Inserted, Updated).  The latest
+    version per key is a max over the delivery order, a partial aggregation, so a key
+    with a huge share of the rows never sorts in one task.
+    """
+    cols = [c for c in delivered.columns if c != "_order"]
+    kcol = F.col(f"`{key}`")
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
+    latest = delivered.where(kcol.isNotNull()).groupBy(kcol.alias("_k")).agg(
+        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), "_order").alias("_row"),
+        F.count_distinct(content).alias("_versions"),
+    )
+    new_rows = latest.select("_row.*")
+    if current is None:
+        merged = new_rows
+        facts = latest.select("_k", F.lit(True).alias("Inserted"), (F.col("_versions") > 1).alias("Updated"))
+    else:
+        kept = current.join(latest.select(F.col("_k").alias(key)), key, "left_anti")
+        merged = kept.unionByName(new_rows)
+        old = current.select(kcol.alias("_k"), F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_old"))
+        joined = latest.join(old, "_k", "left")
+        new_hash = F.xxhash64(*[F.col(f"_row.`{c}`") for c in cols])
+        facts = joined.select(
+            "_k", F.col("_old").isNull().alias("Inserted"),
+            (F.col("_old").isNotNull() & (F.col("_old") != new_hash)) | (F.col("_versions") > 1),
+        ).toDF("_k", "Inserted", "Updated")
+    return merged, facts
+
+
+def keyed_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed rows into targets by key for incremental (appending) entities.
+
+    Entities: those the active load selects, with LoadType Incremental or Delta and
+    CreateTable not true.  The key is the target's leading mapped column.  Rows with a
+    NULL key cannot be merged and are counted, not written.  Returns one summary row
+    per target; the merged target is written as a new version.
+    """
+    run = table_run(spark, folder)
+    which = lake_active(run).where(
+        F.col("LoadType").isin(list(UPSERT_LOAD_TYPES)) & ~F.coalesce(F.col("CreateTable"), F.lit(False)))
+    pairs = run.pairs(which)
+    ents, matched = selection(run, which, pairs)
+    by_target: dict[tuple, list[loader.Entity]] = {}
+    for e in ents:
+        if e.valid and matched.get(e.id) and e.mapping.columns:
+            by_target.setdefault(e.target, []).append(e)
+    out = []
+    for target, es in sorted(by_target.items(), key=lambda kv: str(kv[0])):
+        key = es[0].mapping.columns[0].physical_name
+        files = pairs.where(F.col("Id").isin([e.id for e in es])).select(
+            "FullFilePath", "LastModifiedDateTime").distinct()
+        delivered = union_all([upsert_frame(run, e, files, matched[e.id]) for e in es], None)
+        merged, facts = merge_by_key(run.store.read(*target), delivered, key)
+        written = run.store.replace(merged, *target)
+        summary = facts.agg(F.count_if("Inserted"), F.count_if("Updated")).collect()[0]
+        src = delivered.agg(F.count(F.lit(1)), F.count_if(F.col(f"`{key}`").isNull())).collect()[0]
+        out.append((target[0], target[1], key, int(src[0]), int(src[1]), int(summary[0] or 0),
+                    int(summary[1] or 0), written))
+    return spark.createDataFrame(
+        out, "DestinationSchema string, DestinationTable string, KeyColumn string, SourceRows bigint, "
+             "NullKeyRows bigint, Inserted bigint, Updated bigint, Rows bigint")

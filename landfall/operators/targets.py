@@ -124,8 +124,8 @@ def connected_components(spark: SparkSession, ids: DataFrame, links: DataFrame,
         offered = edges.join(labels, edges["b"] == labels["id"]).select(
             F.col("a").alias("id"), F.col("label"))
         updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").agg(
+            F.count_if(F.col("label") != F.col("_old"))).collect()[0][0]
         labels = updated
         if changed == 0:
             break

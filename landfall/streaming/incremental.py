@@ -55,8 +55,8 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
     are analysed in.
     """
     spark = batch.sparkSession
-    if path_exists(spark, audit_path) and spark.read.parquet(audit_path).where(
-            F.col("BatchId") == batch_id).limit(1).count() > 0:
+    if path_exists(spark, audit_path) and spark.read.parquet(audit_path).agg(
+            F.bool_or(F.col("BatchId") == batch_id)).collect()[0][0]:
         return
     batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).persist()
     try:
