@@ -118,3 +118,115 @@ def schema_drift_by_file(spark: SparkSession, folder: str) -> DataFrame:
         "Id", "FullFilePath", "Needed")
     hist = content.width_histogram(csv_records(spark, folder, numbered=False))
     return content.schema_drift_by_file(pairs, hist)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating the
+# same results; the test suite compares each job with it.
+LISTED_SQL = (
+    "SELECT * FROM landing_files WHERE FileId IN (SELECT FileId FROM landed_records) "
+    "AND NOT regexp_matches(FullFilePath, '(^|/)[_.]')"
+)
+LISTED_CSV_SQL = f"SELECT * FROM ({LISTED_SQL}) WHERE ends_with(FileName, '.csv')"
+_SELECTED = "SELECT * FROM load_entities WHERE IsActive AND SourceSystem = 'AzureDatalake'"
+
+FILE_EXTENSION_FILTER_SQL = f"SELECT FileName, FullFilePath FROM ({LISTED_CSV_SQL})"
+
+ENTITY_FILE_MATCH_SQL = f"""
+SELECT e.Id, e.SourceTable, e.DestinationTable, f.FullFilePath
+FROM load_entities e JOIN ({LISTED_CSV_SQL}) f ON f.FileName = e.SourceTable
+"""
+
+LATEST_FILE_PER_NAME_SQL = f"""
+SELECT FileName, arg_max_null(FullFilePath, (LastModifiedDateTime, FullFilePath)) AS FullFilePath,
+       max(LastModifiedDateTime) AS LastModifiedDateTime, count(*) AS Copies
+FROM ({LISTED_CSV_SQL}) GROUP BY FileName
+"""
+
+LATE_FILE_DETECTION_SQL = f"""
+WITH d AS (
+  SELECT FullFilePath, FileName, LastModifiedDateTime,
+         list_last(regexp_extract_all(FullFilePath || '/', '/(\\d{{4}}/\\d{{2}}/\\d{{2}}|load_date=\\d{{4}}-\\d{{2}}-\\d{{2}})/')) AS m
+  FROM ({LISTED_SQL})),
+p AS (
+  SELECT *, TRY_CAST(substr(regexp_replace(m, '[^0-9]', '', 'g'), 1, 4) || '-' ||
+                     substr(regexp_replace(m, '[^0-9]', '', 'g'), 5, 2) || '-' ||
+                     substr(regexp_replace(m, '[^0-9]', '', 'g'), 7, 2) AS DATE) AS FolderDate
+  FROM d WHERE m IS NOT NULL)
+SELECT FullFilePath, FileName, FolderDate, LastModifiedDateTime,
+       CAST(CAST(LastModifiedDateTime AS DATE) - FolderDate AS INT) AS DaysLate
+FROM p WHERE FolderDate IS NOT NULL AND CAST(LastModifiedDateTime AS DATE) - FolderDate > 7
+"""
+
+ORPHAN_FILES_SQL = f"""
+SELECT f.FullFilePath, f.FileName,
+       (SELECT min(e.SourceTable) FROM load_entities e
+         WHERE lower(trim(e.SourceTable)) = lower(trim(f.FileName))) AS Hint
+FROM ({LISTED_CSV_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM load_entities e WHERE e.SourceTable = f.FileName)
+"""
+
+MISSING_SOURCE_FILES_SQL = f"""
+SELECT s.Id, s.SourceTable, s.DestinationTable,
+       (SELECT count(*) FROM ({LISTED_SQL}) l WHERE lower(trim(l.FileName)) = lower(trim(s.SourceTable))) AS NearMatches
+FROM ({_SELECTED}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({LISTED_CSV_SQL}) f WHERE f.FileName = s.SourceTable)
+"""
+
+_PAIRS = f"""
+SELECT s.Id, s.DestinationTable, f.FullFilePath, f.LastModifiedDateTime
+FROM ({_SELECTED}) s JOIN ({LISTED_CSV_SQL}) f ON f.FileName = s.SourceTable
+"""
+_RUNS = "(SELECT DISTINCT * FROM load_audit)"
+
+UNAUDITED_FILES_SQL = f"""
+WITH p AS ({_PAIRS})
+SELECT p.Id, p.DestinationTable, p.FullFilePath, count(a.RunId) AS Attempts,
+       arg_max_null(a.Status, (a.LoadStartDate, a.RunId)) AS LastStatus
+FROM p LEFT JOIN {_RUNS} a ON a.SourcePath = p.FullFilePath AND a.DestinationTable = p.DestinationTable
+GROUP BY p.Id, p.DestinationTable, p.FullFilePath
+HAVING count(*) FILTER (WHERE lower(trim(a.Status)) = 'success') = 0
+"""
+
+TARGET_FRESHNESS_SQL = f"""
+WITH p AS ({_PAIRS}),
+n AS (SELECT DestinationTable, max(LastModifiedDateTime) AS NewestFile FROM p GROUP BY ALL),
+l AS (SELECT DestinationTable, max(LoadEndDate) AS LastSuccessEnd FROM {_RUNS}
+      WHERE lower(trim(Status)) = 'success' GROUP BY ALL)
+SELECT n.DestinationTable, n.NewestFile, l.LastSuccessEnd,
+       (l.LastSuccessEnd IS NULL OR l.LastSuccessEnd < n.NewestFile) AS Stale,
+       CASE WHEN NOT (l.LastSuccessEnd IS NULL OR l.LastSuccessEnd < n.NewestFile) THEN 0.0
+            WHEN l.LastSuccessEnd IS NOT NULL
+              THEN (epoch_us(n.NewestFile) - epoch_us(l.LastSuccessEnd)) / 3600000000.0 END AS HoursBehind
+FROM n LEFT JOIN l USING (DestinationTable)
+"""
+
+_PHYSICAL = """
+SELECT f.FullFilePath, f.FileName, r.LineNo, u.part, u.text
+FROM landed_records r JOIN landing_files f USING (FileId),
+     LATERAL (SELECT generate_subscripts(string_split(r.Line, chr(10)), 1) AS part,
+                     unnest(string_split(r.Line, chr(10))) AS text) u
+"""
+
+FILE_ROW_COUNTS_SQL = f"""
+WITH ph AS ({_PHYSICAL})
+SELECT c.FileName, c.FullFilePath,
+       count(ph.text) FILTER (WHERE NOT regexp_matches(ph.text, '^\\s*$')) AS Records,
+       count(ph.text) AS Lines
+FROM ({LISTED_CSV_SQL}) c LEFT JOIN ph ON ph.FullFilePath = c.FullFilePath
+GROUP BY c.FileName, c.FullFilePath
+"""
+
+SOURCE_TARGET_RECONCILIATION_SQL = f"""
+WITH p AS ({_PAIRS}),
+ph AS ({_PHYSICAL}),
+rc AS (SELECT FullFilePath, count(*) FILTER (WHERE NOT regexp_matches(text, '^\\s*$')) AS n FROM ph GROUP BY ALL),
+a AS (SELECT p.Id, p.FullFilePath,
+             arg_max_null(r.SourceDataCount, (r.LoadStartDate, r.RunId)) AS AuditedCount,
+             arg_max_null(r.DestinationDataCount, (r.LoadStartDate, r.RunId)) AS AuditedLoaded
+      FROM p LEFT JOIN {_RUNS} r ON r.SourcePath = p.FullFilePath AND r.DestinationTable = p.DestinationTable
+                                AND lower(trim(r.Status)) = 'success'
+      GROUP BY ALL)
+SELECT a.Id, a.FullFilePath, coalesce(rc.n, 0) AS ActualRecords, a.AuditedCount, a.AuditedLoaded,
+       coalesce(a.AuditedCount = coalesce(rc.n, 0) AND a.AuditedLoaded = coalesce(rc.n, 0), false) AS Agrees
+FROM a LEFT JOIN rc USING (FullFilePath)
+"""
