@@ -103,17 +103,20 @@ def evaluate_sources(
 ) -> tuple[DataFrame, list[bool]]:
     """Evaluate every SourceColumn as ``_r{i}``; return the frame and which ones failed to parse.
 
-    An expression that cannot be parsed or resolved gives NULL for every record.
+    An expression that cannot be parsed or resolved gives NULL for every record.  Each
+    expression is first checked against an empty frame of the same text fields, which
+    is cheap to analyse however large the record plan is.
     """
     broken = []
+    fields = ", ".join(f"_c{i} string" for i in range(mapping.width)) or "_none string"
+    probe = spark.createDataFrame([], fields)
     with lenient_expressions(spark):
         base = field_frame(records, keys, mapping.width)
         exprs = []
         for c in mapping.columns:
             try:
-                e = F.expr(c.source)
-                base.select(e)
-                exprs.append(e.alias(f"_r{c.index}"))
+                probe.select(F.expr(c.source))
+                exprs.append(F.expr(c.source).alias(f"_r{c.index}"))
                 broken.append(False)
             except (AnalysisException, ParseException):
                 exprs.append(F.lit(None).cast("string").alias(f"_r{c.index}"))

@@ -1,11 +1,15 @@
-"""Target tables kept as versioned Parquet folders.
-
-A target ``schema.table`` lives under ``<root>/<schema>/<table>/``; each full refresh
-writes a new version folder, and the newest version whose write committed (Spark's
-``_SUCCESS`` marker) is the current one.  Appends go into the current version through
-Spark's commit protocol, so a failed write adds nothing, and a refresh replaces the
-target only once its conversion has fully succeeded.  Nothing is ever deleted: old
-versions stay until an operator removes them.
+"""Target tables kept as versioned Parquet folders of write segments.
+
+A target ``schema.table`` lives under ``<root>/<schema>/<table>/``.  A full refresh
+starts a new version folder; every write (the refresh itself, or a later append) adds
+one segment folder inside the current version.  Segments are written through Spark's
+commit protocol, so a failed write leaves no visible rows, and a refresh replaces the
+target only once its conversion fully succeeded.  The current version is the newest
+one holding a committed segment (Spark's ``_SUCCESS`` marker).  Nothing is ever
+deleted: old versions stay until an operator removes them.
+
+Rows written are counted from the new segment's Parquet footers after the commit,
+which reads no data pages.
 """
 
 from __future__ import annotations
@@ -13,12 +17,15 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.session import hadoop_fs
 
 
+def _stamp() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class FolderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,6 +34,13 @@ class FolderStore:
     def table_path(self, schema: str, table: str) -> str:
         return f"{self.root}/{schema}/{table}"
 
+    def _committed(self, fs, version_path) -> bool:
+        for seg in fs.listStatus(version_path):
+            if seg.isDirectory() and seg.getPath().getName().startswith("seg="):
+                if fs.exists(seg.getPath().suffix("/_SUCCESS")):
+                    return True
+        return False
+
     def versions(self, schema: str, table: str) -> list[str]:
         fs, path = hadoop_fs(self.spark, self.table_path(schema, table))
         if not fs.exists(path):
@@ -34,19 +48,20 @@ class FolderStore:
         found = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                success = status.getPath().suffix("/_SUCCESS")
-                if fs.exists(success):
-                    found.append(name)
+            if status.isDirectory() and name.startswith("v=") and self._committed(fs, status.getPath()):
+                found.append(name)
         return sorted(found)
 
     def current(self, schema: str, table: str) -> str | None:
         v = self.versions(schema, table)
         return f"{self.table_path(schema, table)}/{v[-1]}" if v else None
 
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+
     def read(self, schema: str, table: str) -> DataFrame | None:
         path = self.current(schema, table)
-        return self.spark.read.parquet(path) if path else None
+        return self._read(path) if path else None
 
     def targets(self) -> list[tuple[str, str]]:
         fs, path = hadoop_fs(self.spark, self.root)
@@ -63,26 +78,21 @@ class FolderStore:
                         out.append((schema, table))
         return sorted(out)
 
-    def _new_version(self, schema: str, table: str) -> str:
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.table_path(schema, table)}/v={stamp}"
-
-    @staticmethod
-    def _counted_write(df: DataFrame, path: str, mode: str) -> int:
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-        return int(obs.get["rows"])
+    def _write_segment(self, df: DataFrame, version_path: str) -> int:
+        segment = f"{version_path}/seg={_stamp()}"
+        df.write.mode("errorifexists").parquet(segment)
+        return self._read(segment).count()
 
     def replace(self, df: DataFrame, schema: str, table: str) -> int:
         """Write ``df`` as a new version; it becomes current only once committed."""
-        return self._counted_write(df, self._new_version(schema, table), "errorifexists")
+        return self._write_segment(df, f"{self.table_path(schema, table)}/v={_stamp()}")
 
     def append(self, df: DataFrame, schema: str, table: str) -> int:
-        """Add ``df``'s rows to the current version (or start the first version)."""
+        """Add ``df``'s rows as a new segment of the current version (or start one)."""
         path = self.current(schema, table)
         if path is None:
             return self.replace(df, schema, table)
-        return self._counted_write(df, path, "append")
+        return self._write_segment(df, path)
 
     def row_count(self, schema: str, table: str) -> int:
         df = self.read(schema, table)
