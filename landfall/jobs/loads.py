@@ -93,7 +93,9 @@ def by_markers(run: Run, markers: DataFrame) -> DataFrame:
     stems = markers.where(F.col("FileName").endswith(".scala")).select(
         F.expr("substring(FileName, 1, length(FileName) - 6)").alias("Marker")).distinct()
     plan = run.plan()
-    chosen = control.source_system_filter(plan).join(stems, plan["DestinationTable"] == stems["Marker"])
+    named_stems = stems.where(F.col("Marker") != F.lit("DataLoad"))
+    chosen = control.source_system_filter(plan).join(
+        named_stems, plan["DestinationTable"] == named_stems["Marker"])
     if stems.agg(F.bool_or(F.col("Marker") == F.lit("DataLoad"))).collect()[0][0]:
         chosen = chosen.unionByName(control.lake_active_entities(plan).withColumn("Marker", F.lit("DataLoad")))
     return chosen.groupBy(*plan.columns).agg(F.min("Marker").alias("Marker"))

@@ -18,6 +18,11 @@ REFERENCES = [
 MEMBER_TARGET = ("dw", "Member")
 
 
+def trimmed(col):
+    """Text without leading or trailing white space of any kind."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def loaded(spark: SparkSession, folder: str):
     """Run the active load into a fresh store; return the run and its result."""
     run = loads.table_run(spark, folder)
@@ -104,12 +109,12 @@ def member_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     ids = rows.select(F.col("member_id").alias("id")).distinct()
     links = []
     if "email" in rows.columns:
-        email = F.lower(F.trim(F.col("email")))
-        links.append(rows.where(email.isNotNull() & (email != "")).select(
+        email = F.lower(trimmed(F.col("email")))
+        links.append(rows.where(email.isNotNull()).select(
             F.concat(F.lit("e:"), email).alias("key"), F.col("member_id").alias("id")))
     if "full_name" in rows.columns and "birth_date" in rows.columns:
-        name = F.regexp_replace(F.lower(F.trim(F.col("full_name"))), r"\s+", " ")
-        links.append(rows.where(name.isNotNull() & (name != "") & F.col("birth_date").isNotNull()).select(
+        name = F.regexp_replace(F.lower(trimmed(F.col("full_name"))), r"\s+", " ")
+        links.append(rows.where(name.isNotNull() & F.col("birth_date").isNotNull()).select(
             F.concat(F.lit("n:"), name, F.lit("|"), F.col("birth_date").cast("string")).alias("key"),
             F.col("member_id").alias("id")))
     link_df = loads.union_all(links, spark.createDataFrame([], "key string, id bigint"))

@@ -32,9 +32,16 @@ class TableZone:
         return self._listing
 
     def line_table(self, paths: list[str] | None = None) -> DataFrame:
-        inv = self.inventory if paths is None else self.inventory.where(
-            F.col("FullFilePath").isin(list(paths)))
-        return landing.lines_with_paths(inv, self.lines)
+        """Lines of the given files (all files when ``paths`` is None).
+
+        The files' ids are looked up first (the inventory is small next to its lines)
+        and pushed into the line scan, so Parquet skips row groups of other files.
+        """
+        if paths is None:
+            return landing.lines_with_paths(self.inventory, self.lines)
+        inv = self.inventory.where(F.col("FullFilePath").isin(list(paths)))
+        ids = [r[0] for r in inv.select("FileId").distinct().collect()]
+        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(ids)))
 
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
         return records.records_from_lines(self.line_table(paths), numbered=numbered)
