@@ -22,7 +22,7 @@ from landfall.operators.store import FolderStore
 from landfall.plans import control
 from landfall.session import scratch_folder
 from landfall.sources.landing import csv_only
-from landfall.sources.zones import TableZone
+from landfall.sources.zones import StagedZone, TableZone
 
 NAMED_TARGET = "Member"
 
@@ -60,6 +60,12 @@ class Run:
         return inv.entity_file_match(selected.select("Id", "SourceTable"), self.csv_files()).select(
             "Id", "FullFilePath", "LastModifiedDateTime")
 
+    def staged(self, ents: list[loader.Entity], pairs: dict[int, list[str]]) -> "Run":
+        """The same run reading the entities' files from one staged, numbered copy."""
+        paths = [p for e in ents if e.valid for p in pairs.get(e.id, [])]
+        zone = StagedZone(self.spark, self.zone, paths, f"{self.store.root}/_records")
+        return Run(self.spark, zone, self.entities, self.mappings, self.store, self.audit_path)
+
     def selected(self, which: DataFrame) -> list[loader.Entity]:
         return loader.collect_entities(which, self.problems())
 
@@ -172,8 +178,8 @@ def load_active_target_cells_with(run: Run) -> DataFrame:
     which = lake_active(run)
     ents, matched = selection(run, which)
     result = loader.run_load(run.spark, run.zone, ents, matched, run.store, run.audit_path)
-    kept = {i for ids in result.survivors.values() for i in ids}
-    return cells(run, [e for e in ents if e.id in kept], matched).select(*CELL_COLUMNS)
+    kept = [e for e in ents if e.id in {i for ids in result.survivors.values() for i in ids}]
+    return cells(run.staged(kept, matched), kept, matched).select(*CELL_COLUMNS)
 
 
 def load_active_target_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +208,7 @@ def derived_columns(spark: SparkSession, folder: str) -> DataFrame:
     ents, matched = selection(run, lake_active(run))
     derived = {(e.id, c.index) for e in ents for c in e.mapping.columns if not c.bare}
     keys = run.spark.createDataFrame(sorted(derived), "Id int, ColumnIndex int")
-    return cells(run, ents, matched).join(F.broadcast(keys), ["Id", "ColumnIndex"]).select(
+    return cells(run.staged(ents, matched), ents, matched).join(F.broadcast(keys), ["Id", "ColumnIndex"]).select(
         "Id", "FullFilePath", "RecordNo", "DestinationColumn", "Value")
 
 
@@ -250,6 +256,7 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Load clean records; set aside short records and records with a failed value."""
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
+    run = run.staged(ents, matched)
     frames = []
     for e in ents:
         if not e.valid or not matched.get(e.id):

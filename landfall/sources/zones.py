@@ -69,3 +69,27 @@ class FolderZone:
 
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
         return records.records_from_files(self.spark, self.root, list(paths), numbered=numbered)
+
+
+class StagedZone:
+    """A zone whose records of a set of files are parsed and numbered once, then reused.
+
+    Several entities often read the same files (one file name feeding several targets),
+    and numbering records costs a shuffle.  The records of all the given files are
+    written once under ``folder`` (a shared scratch folder, which also cuts the lineage)
+    and every later read is a pruned scan of that copy.
+    """
+
+    def __init__(self, spark: SparkSession, zone, paths: list[str], folder: str):
+        self.spark = spark
+        self.zone = zone
+        self.folder = folder
+        self.paths = sorted(set(paths))
+        zone.records(self.paths, numbered=True).write.mode("errorifexists").parquet(folder)
+
+    def listing(self) -> DataFrame:
+        return self.zone.listing()
+
+    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
+        staged = self.spark.read.parquet(self.folder).where(F.col("FullFilePath").isin(list(paths)))
+        return staged if numbered else staged.drop("RecordNo")
