@@ -309,6 +309,8 @@ def strict_cast_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
     """What feeds each target: entities, (entity, file) pairs, records and distinct rows."""
+    from landfall.operators.targets import row_tuples
+
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
     feeding: dict[tuple, list[loader.Entity]] = {}
@@ -316,15 +318,20 @@ def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
         if e.valid and matched.get(e.id):
             feeding.setdefault(e.target, []).append(e)
     counts = loader.file_counts(run.zone, [p for es in feeding.values() for e in es for p in matched[e.id]])
-    out = []
-    for target, es in sorted(feeding.items(), key=lambda kv: str(kv[0])):
-        rows = union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None)
-        distinct = rows.distinct().count()
-        out.append((target[0], target[1], len(es), sum(len(matched[e.id]) for e in es),
-                    sum(counts[p] for e in es for p in matched[e.id]), distinct))
-    return run.spark.createDataFrame(
-        out, "DestinationSchema string, DestinationTable string, Entities int, Files bigint, "
-             "Rows bigint, DistinctRows bigint")
+    facts = [(t[0], t[1], len(es), sum(len(matched[e.id]) for e in es),
+              sum(counts[p] for e in es for p in matched[e.id])) for t, es in feeding.items()]
+    tuples = union_all([
+        row_tuples(union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None),
+                   t[0], t[1])
+        for t, es in sorted(feeding.items(), key=lambda kv: str(kv[0]))
+    ], spark.createDataFrame([], "DestinationSchema string, DestinationTable string, _row array<string>"))
+    distinct = tuples.distinct().groupBy("DestinationSchema", "DestinationTable").agg(
+        F.count(F.lit(1)).alias("DistinctRows"))
+    base = spark.createDataFrame(facts, "DestinationSchema string, DestinationTable string, Entities int, "
+                                        "Files bigint, Rows bigint")
+    return base.join(distinct, ["DestinationSchema", "DestinationTable"], "left").select(
+        "DestinationSchema", "DestinationTable", "Entities", "Files", "Rows",
+        F.coalesce(F.col("DistinctRows"), F.lit(0)).cast("bigint").alias("DistinctRows"))
 
 
 def rerun_load_active(spark: SparkSession, folder: str) -> DataFrame:

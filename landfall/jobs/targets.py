@@ -54,10 +54,9 @@ def column_top_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_record_detection(spark: SparkSession, folder: str) -> DataFrame:
     run, result = loaded(spark, folder)
-    frames = [ops.duplicate_rows(run.store.read(s, t), s, t) for s, t in sorted(result.written, key=str)]
-    empty = spark.createDataFrame([], "DestinationSchema string, DestinationTable string, Rows bigint, "
-                                      "DistinctRows bigint, RepeatedRows bigint, WorstTupleCount bigint")
-    return loads.union_all(frames, empty)
+    frames = [ops.row_tuples(run.store.read(s, t), s, t) for s, t in sorted(result.written, key=str)]
+    empty = spark.createDataFrame([], "DestinationSchema string, DestinationTable string, _row array<string>")
+    return ops.duplicate_tuples(loads.union_all(frames, empty))
 
 
 def target_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:

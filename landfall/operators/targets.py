@@ -74,6 +74,32 @@ def column_top_values(values: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def row_tuples(df: DataFrame, schema: str, table: str) -> DataFrame:
+    """Each target row as one comparable value: its columns rendered as text, in order.
+
+    Rendering is lossless for the loader's types and keeps NULLs apart from any text,
+    so rows of different targets can be grouped in one aggregation.
+    """
+    return df.select(
+        F.lit(schema).alias("DestinationSchema"), F.lit(table).alias("DestinationTable"),
+        F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns]).alias("_row"),
+    )
+
+
+def duplicate_tuples(tuples: DataFrame) -> DataFrame:
+    """Per target: rows, distinct rows, repeats and the largest group of equal rows."""
+    groups = tuples.groupBy("DestinationSchema", "DestinationTable", "_row").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("DestinationSchema", "DestinationTable").agg(
+        F.sum("_n").cast("bigint").alias("Rows"),
+        F.count(F.lit(1)).cast("bigint").alias("DistinctRows"),
+        F.max("_n").cast("bigint").alias("WorstTupleCount"),
+    ).select(
+        "DestinationSchema", "DestinationTable", "Rows", "DistinctRows",
+        (F.col("Rows") - F.col("DistinctRows")).alias("RepeatedRows"), "WorstTupleCount",
+    )
+
+
 def duplicate_rows(df: DataFrame, schema: str, table: str) -> DataFrame:
     """Rows, distinct rows, repeats and the largest group of equal rows (NULLs equal)."""
     groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
