@@ -75,7 +75,14 @@ def source_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose line sequences are identical, with each group's original and size.
+
+    Only files sharing an order-blind fingerprint with another file are numbered and
+    compared line by line; all other files cost one partial aggregation.
+    """
     lines = csv_lines(spark, folder)
+    candidates = content.bag_fingerprints(lines)
+    lines = lines.join(candidates, "FullFilePath", "left_semi")
     numbered = records.number_within_files(
         lines, "FullFilePath", F.shiftright(F.col("LineNo"), records.LINE_BUCKET_BITS),
         [F.col("LineNo")], out="Pos",
@@ -230,3 +237,16 @@ SELECT a.Id, a.FullFilePath, coalesce(rc.n, 0) AS ActualRecords, a.AuditedCount,
        coalesce(a.AuditedCount = coalesce(rc.n, 0) AND a.AuditedLoaded = coalesce(rc.n, 0), false) AS Agrees
 FROM a LEFT JOIN rc USING (FullFilePath)
 """
+
+REDELIVERED_FILES_SQL = f"""
+WITH c AS ({LISTED_CSV_SQL}),
+content AS (
+  SELECT c.FullFilePath, c.FileName, c.LastModifiedDateTime,
+         string_agg(r.Line, chr(1) ORDER BY r.LineNo) AS body, count(*) AS n
+  FROM c JOIN landed_records r USING (FileId) GROUP BY ALL),
+g AS (SELECT body, n, count(*) AS Copies,
+             arg_min(FullFilePath, (LastModifiedDateTime, FullFilePath)) AS Original
+      FROM content GROUP BY body, n HAVING count(*) >= 2)
+SELECT content.FullFilePath, content.FileName, g.Original, g.Copies
+FROM content JOIN g USING (body, n)
+"""

@@ -177,6 +177,21 @@ def content_fingerprints(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
+def bag_fingerprints(lines: DataFrame) -> DataFrame:
+    """An order-blind fingerprint per file (line count and two summed line hashes).
+
+    Files with equal line sequences always share it, so only files sharing it need the
+    order-sensitive comparison; computing it is a partial aggregation, with no shuffle of
+    the lines themselves.
+    """
+    h1 = F.xxhash64(F.col("Line")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("Line"), F.lit("second")).cast("decimal(38,0)")
+    per_file = lines.groupBy("FullFilePath").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(h1).alias("_b1"), F.sum(h2).alias("_b2"))
+    shared = per_file.groupBy("_lines", "_b1", "_b2").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    return per_file.join(shared, ["_lines", "_b1", "_b2"], "left_semi").select("FullFilePath")
+
+
 def redelivered_files(csv_files: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """Files whose content equals another file's, with the group's original and size."""
     keyed = csv_files.select("FullFilePath", "FileName", "LastModifiedDateTime").join(
