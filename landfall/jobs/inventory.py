@@ -250,3 +250,26 @@ g AS (SELECT body, n, count(*) AS Copies,
 SELECT content.FullFilePath, content.FileName, g.Original, g.Copies
 FROM content JOIN g USING (body, n)
 """
+
+
+def view_sql_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed files queried in SQL: CSV files with their matching rules.
+
+    The listing and the entities are passed to ``spark.sql`` as DataFrame parameters,
+    so the query needs no session-wide view and Catalyst plans it like any other.
+    """
+    return spark.sql(
+        """
+        SELECT f.FileName, f.FullFilePath, f.LastModifiedDateTime, e.Id, e.DestinationTable
+        FROM {files} f LEFT JOIN {entities} e ON e.SourceTable = f.FileName
+        WHERE f.FileName LIKE '%.csv'
+        """,
+        files=listed_files(spark, folder), entities=tables.entities(spark, folder),
+    )
+
+
+VIEW_SQL_SCAN_SQL = f"""
+SELECT f.FileName, f.FullFilePath, f.LastModifiedDateTime, e.Id, e.DestinationTable
+FROM ({LISTED_SQL}) f LEFT JOIN load_entities e ON e.SourceTable = f.FileName
+WHERE f.FileName LIKE '%.csv'
+"""

@@ -483,3 +483,36 @@ def keyed_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         out, "DestinationSchema string, DestinationTable string, KeyColumn string, SourceRows bigint, "
              "NullKeyRows bigint, Inserted bigint, Updated bigint, Rows bigint")
+
+
+AUDIT_LOG_COLUMNS = ["RunId", "SourceTable", "DestinationTable", "LoadStartDate", "LoadEndDate",
+                     "SourceDataCount", "DestinationDataCount", "Status", "SourcePath"]
+
+
+def audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the active load and read back the audit table it appended to.
+
+    One row per (entity, file) in the audit log's own layout: a fresh RunId, the file
+    and target names, wall-clock start and end of the target's write, both counts, the
+    status and the file's path.
+    """
+    run = table_run(spark, folder)
+    load_active_with(run)
+    return spark.read.parquet(run.audit_path).select(*AUDIT_LOG_COLUMNS)
+
+
+def skip_empty_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Files without records: audited with zero counts, and no rows appended for them.
+
+    Runs the active load and reports, per (entity, file) with no records, its audit
+    status and whether its target exists afterwards (a refresh leaves an empty typed
+    table; an append of nothing leaves the target as it was).
+    """
+    run = table_run(spark, folder)
+    result = load_active_with(run)
+    empty = loader.result_rows(result.audit).where(F.col("SourceDataCount") == 0).collect()
+    rows = [(r.Id, r.DestinationSchema, r.DestinationTable, r.FullFilePath, r.Status, r.DestinationDataCount,
+             run.store.current(r.DestinationSchema, r.DestinationTable) is not None) for r in empty]
+    return spark.createDataFrame(
+        rows, "Id int, DestinationSchema string, DestinationTable string, FullFilePath string, "
+              "Status string, DestinationDataCount bigint, TargetExists boolean")

@@ -214,8 +214,14 @@ def run_load(
     def write(job):
         target, kept, df, refresh = job
         start = _now()
+        expected_rows = sum(counts[p] - set_aside.get((e.id, p), 0) for e in kept for p in pairs[e.id])
         try:
-            n = store.replace(df, *target) if refresh else store.append(df, *target)
+            if refresh:
+                n = store.replace(df, *target)
+            elif expected_rows == 0:
+                n = 0  # nothing to append: the target is left as it is
+            else:
+                n = store.append(df, *target)
             error = None
         except Exception as exc:  # a failed write leaves the target as it was
             n, error = None, exc

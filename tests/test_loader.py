@@ -121,3 +121,20 @@ def test_unmapped_entity_is_rejected_before_any_write(run):
 def test_load_order_sorts_missing_sequence_last(spark, run):
     order = [r.Id for r in run.plan().orderBy("LoadPosition").collect()]
     assert order == [2, 1, 5, 3, 6, 4]
+
+
+def test_file_without_records_is_audited_and_appends_nothing(spark):
+    # Made-up: one coverage file holding only blank lines.
+    files = [(9, "MemberCoverage.csv", "/blank/MemberCoverage.csv", None, T0)]
+    lines = [(90, 9, 1, "   "), (91, 9, 2, "")]
+    zone = TableZone(
+        spark,
+        spark.createDataFrame(files, "FileId bigint, FileName string, FullFilePath string, "
+                                     "CreateDate timestamp_ntz, LastModifiedDateTime timestamp_ntz"),
+        spark.createDataFrame(lines, "RecordId bigint, FileId bigint, LineNo bigint, Line string"),
+    )
+    run = loads.Run.create(spark, zone, spark.createDataFrame(ENTITIES, ENTITY_SCHEMA),
+                           spark.createDataFrame(MAPPINGS, MAPPING_SCHEMA))
+    rows = loads.loader.result_rows(loads.load_active_with(run).audit).collect()
+    assert [(r.Id, r.SourceDataCount, r.DestinationDataCount, r.Status) for r in rows] == [(1, 0, 0, "Success")]
+    assert run.store.read("dw", "MemberCoverage") is None

@@ -36,6 +36,7 @@ CASES = {
     "target_freshness": (inventory.target_freshness, inventory.TARGET_FRESHNESS_SQL),
     "file_row_counts": (inventory.file_row_counts, inventory.FILE_ROW_COUNTS_SQL),
     "redelivered_files": (inventory.redelivered_files, inventory.REDELIVERED_FILES_SQL),
+    "view_sql_scan": (inventory.view_sql_scan, inventory.VIEW_SQL_SCAN_SQL),
     "source_target_reconciliation": (
         inventory.source_target_reconciliation, inventory.SOURCE_TARGET_RECONCILIATION_SQL),
 }
