@@ -33,15 +33,29 @@ def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
     )
 
 
+def value_counts(values: DataFrame) -> DataFrame:
+    """Rows per (target, column, value), NULL values included: a partial aggregation."""
+    return values.groupBy(
+        "DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn", "Value", "NumKey"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def column_profile(values: DataFrame) -> DataFrame:
-    """Rows, NULLs, distinct values and typed min/max of every target column."""
+    """Rows, NULLs, distinct values and typed min/max of every target column.
+
+    Values are counted first (one partial aggregation), so the per-column step sees
+    each distinct value once and needs no separate distinct-count pass.
+    """
     order = F.struct("NumKey", "Value")
-    return values.groupBy("DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn").agg(
-        F.count(F.lit(1)).alias("Rows"),
-        F.count_if(F.col("Value").isNull()).alias("Nulls"),
-        F.count_distinct("Value").alias("Distinct"),
-        F.min_by("Value", F.when(F.col("Value").isNotNull(), order)).alias("MinValue"),
-        F.max_by("Value", F.when(F.col("Value").isNotNull(), order)).alias("MaxValue"),
+    present = F.col("Value").isNotNull()
+    return value_counts(values).groupBy(
+        "DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn"
+    ).agg(
+        F.sum("_n").cast("bigint").alias("Rows"),
+        F.coalesce(F.sum(F.when(~present, F.col("_n"))), F.lit(0)).cast("bigint").alias("Nulls"),
+        F.count("Value").cast("bigint").alias("Distinct"),
+        F.min_by("Value", F.when(present, order)).alias("MinValue"),
+        F.max_by("Value", F.when(present, order)).alias("MaxValue"),
     ).drop("ColumnIndex")
 
 
