@@ -34,12 +34,17 @@ class FolderStore:
     def table_path(self, schema: str, table: str) -> str:
         return f"{self.root}/{schema}/{table}"
 
-    def _committed(self, fs, version_path) -> bool:
+    def _segments(self, fs, version_path) -> list[str]:
+        """Committed segment folders of a version (those with Spark's success marker)."""
+        out = []
         for seg in fs.listStatus(version_path):
             if seg.isDirectory() and seg.getPath().getName().startswith("seg="):
                 if fs.exists(seg.getPath().suffix("/_SUCCESS")):
-                    return True
-        return False
+                    out.append(seg.getPath().toString())
+        return sorted(out)
+
+    def _committed(self, fs, version_path) -> bool:
+        return bool(self._segments(fs, version_path))
 
     def versions(self, schema: str, table: str) -> list[str]:
         fs, path = hadoop_fs(self.spark, self.table_path(schema, table))
@@ -57,11 +62,15 @@ class FolderStore:
         return f"{self.table_path(schema, table)}/{v[-1]}" if v else None
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, schema: str, table: str) -> DataFrame | None:
+        """The current version's rows: every committed segment, nothing else."""
         path = self.current(schema, table)
-        return self._read(path) if path else None
+        if not path:
+            return None
+        fs, jpath = hadoop_fs(self.spark, path)
+        return self.spark.read.parquet(*self._segments(fs, jpath))
 
     def targets(self) -> list[tuple[str, str]]:
         fs, path = hadoop_fs(self.spark, self.root)
@@ -78,8 +87,19 @@ class FolderStore:
                         out.append((schema, table))
         return sorted(out)
 
-    def _write_segment(self, df: DataFrame, version_path: str) -> int:
-        segment = f"{version_path}/seg={_stamp()}"
+    def _write_segment(self, df: DataFrame, version_path: str, name: str | None = None) -> int:
+        """Write one segment; a named segment that already committed is not written again."""
+        segment = f"{version_path}/seg={name or _stamp()}"
+        fs, path = hadoop_fs(self.spark, segment)
+        if name is not None:
+            _, vpath = hadoop_fs(self.spark, version_path)
+            done = [p for p in (self._segments(fs, vpath) if fs.exists(vpath) else [])
+                    if p.rsplit("/", 1)[-1].startswith(f"seg={name}")]
+            if done:
+                return self._read(done[0]).count()
+        if fs.exists(path):
+            # An earlier attempt left an uncommitted folder; readers skip it.
+            segment = f"{segment}-{_stamp()}"
         df.write.mode("errorifexists").parquet(segment)
         return self._read(segment).count()
 
@@ -87,12 +107,16 @@ class FolderStore:
         """Write ``df`` as a new version; it becomes current only once committed."""
         return self._write_segment(df, f"{self.table_path(schema, table)}/v={_stamp()}")
 
-    def append(self, df: DataFrame, schema: str, table: str) -> int:
-        """Add ``df``'s rows as a new segment of the current version (or start one)."""
+    def append(self, df: DataFrame, schema: str, table: str, segment: str | None = None) -> int:
+        """Add ``df``'s rows as a new segment of the current version (or start one).
+
+        A ``segment`` name makes the append idempotent: replaying it after a failure
+        finds the committed segment and writes nothing twice.
+        """
         path = self.current(schema, table)
         if path is None:
-            return self.replace(df, schema, table)
-        return self._write_segment(df, path)
+            path = f"{self.table_path(schema, table)}/v={_stamp()}"
+        return self._write_segment(df, path, segment)
 
     def row_count(self, schema: str, table: str) -> int:
         df = self.read(schema, table)

@@ -4,9 +4,11 @@ The landing root is a Structured Streaming file source (text, one row per physic
 line).  Its checkpoint remembers which files were taken, so a stopped job resumes with
 the files that arrived since, and a file that lands late, whatever its time stamp, is
 still loaded.  Each micro-batch converts its files' records for every eligible entity
-(valid mapping, appending rather than recreating) and appends them to the targets, then
-writes one audit row per (entity, file) tagged with the batch id.  A batch replayed
-after a failure finds its audit rows and is skipped, so no file is loaded twice.
+(valid mapping, appending rather than recreating) and appends them to the targets as
+segments named after the batch, then writes one audit row per (entity, file) into the
+batch's audit partition.  A replayed batch finds its audit partition and is skipped; if
+it failed between a target append and the audit, the named segment is found committed
+and not written again, so no file is loaded twice.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
     are analysed in.
     """
     spark = batch.sparkSession
-    if path_exists(spark, audit_path) and spark.read.parquet(audit_path).agg(
-            F.bool_or(F.col("BatchId") == batch_id)).collect()[0][0]:
+    if path_exists(spark, f"{audit_path}/BatchId={batch_id}/_SUCCESS") or path_exists(
+            spark, f"{audit_path}/BatchId={batch_id}"):
         return
     batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).persist()
     try:
@@ -80,7 +82,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
             for f in frames[1:]:
                 df = df.unionByName(f, allowMissingColumns=True)
             start = dt.datetime.now()
-            written = store.append(df, *target)
+            written = store.append(df, *target, segment=f"batch-{batch_id:012d}")
             end = dt.datetime.now()
             expected = sum(counts[p][1] for _, paths in work for p in paths)
             ok = written == expected
@@ -89,7 +91,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
                     n = counts[p][1]
                     rows.append((batch_id, str(uuid.uuid4()), e.id, e.source_table, e.schema, e.table, p,
                                  start, end, n, n if ok else None, "Success" if ok else "Failed", e.position))
-        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").partitionBy("BatchId").parquet(audit_path)
     finally:
         batch.unpersist()
 
