@@ -146,6 +146,7 @@ class LoadResult:
     audit: DataFrame
     # Per target: entity Ids whose rows the target holds after the run, in load order.
     survivors: dict[tuple, list[int]]
+    # Targets this run wrote to that exist afterwards.
     written: list[tuple]
 
 
@@ -234,16 +235,19 @@ def run_load(
                 rows.append(_audit_row(e, p, start, end, counts[p], written[(e.id, p)] if ok else None,
                                        "Success" if ok else "Failed",
                                        set_aside.get((e.id, p), 0) if keep else None))
-        return rows
+        return rows, store.current(*target) is not None
 
+    present = []
     if jobs:
         with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TARGETS, len(jobs))) as pool:
-            for rows in pool.map(write, jobs):
+            for job, (rows, exists) in zip(jobs, pool.map(write, jobs)):
                 audit_rows.extend(rows)
+                if exists:
+                    present.append(job[0])
     audit = spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
     if audit_path:
         audit.write.mode("append").parquet(audit_path)
-    return LoadResult(audit=audit, survivors=survivors, written=[j[0] for j in jobs])
+    return LoadResult(audit=audit, survivors=survivors, written=present)
 
 
 def result_rows(audit: DataFrame) -> DataFrame:
