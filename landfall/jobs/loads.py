@@ -516,3 +516,80 @@ def skip_empty_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "Id int, DestinationSchema string, DestinationTable string, FullFilePath string, "
               "Status string, DestinationDataCount bigint, TargetExists boolean")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).  Conversion
+# never drops a record, so a load's per-file result is fixed by selection, matching,
+# validation and record counts.
+def _load_sql(selection: str, pairs_filter: str = "", extra: str = "") -> str:
+    from landfall.jobs.control import PLAN_VALIDATION_SQL
+    from landfall.jobs.inventory import LISTED_CSV_SQL
+
+    return f"""
+WITH positioned AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY SequenceofLoad ASC NULLS LAST, Id) AS INT) AS LoadPosition
+  FROM load_entities),
+chosen AS ({selection}),
+invalid AS (SELECT DISTINCT Id FROM ({PLAN_VALIDATION_SQL})),
+csv AS ({LISTED_CSV_SQL}),
+phys AS (
+  SELECT f.FullFilePath, unnest(string_split(r.Line, chr(10))) AS text
+  FROM landed_records r JOIN landing_files f USING (FileId)),
+counts AS (SELECT FullFilePath, count(*) FILTER (WHERE NOT regexp_matches(text, '^\\s*$')) AS n
+           FROM phys GROUP BY FullFilePath),
+pairs AS (
+  SELECT c.*, f.FullFilePath, f.LastModifiedDateTime
+  FROM chosen c JOIN csv f ON f.FileName = c.SourceTable {pairs_filter})
+SELECT p.Id, p.SourceTable, p.DestinationSchema, p.DestinationTable, p.FullFilePath,
+       coalesce(k.n, 0) AS SourceDataCount,
+       CASE WHEN p.Id IN (SELECT Id FROM invalid) THEN NULL ELSE coalesce(k.n, 0) END AS DestinationDataCount,
+       CASE WHEN p.Id IN (SELECT Id FROM invalid) THEN 'Rejected' ELSE 'Success' END AS Status,
+       p.LoadPosition{extra}
+FROM pairs p LEFT JOIN counts k USING (FullFilePath)
+"""
+
+
+_LAKE_ACTIVE = "SELECT * FROM positioned WHERE IsActive AND SourceSystem = 'AzureDatalake'"
+
+LOAD_ACTIVE_SQL = _load_sql(_LAKE_ACTIVE)
+
+LOAD_NAMED_SQL = _load_sql(
+    "SELECT * FROM positioned WHERE DestinationTable = 'Member' AND SourceSystem = 'AzureDatalake'")
+
+LOAD_BY_MARKER_SQL = _load_sql(
+    """
+    SELECT p.*, min(m.stem) AS Marker
+    FROM positioned p JOIN (
+      SELECT DISTINCT substr(FileName, 1, length(FileName) - 6) AS stem
+      FROM job_markers WHERE ends_with(FileName, '.scala')) m
+      ON (m.stem = 'DataLoad' AND p.IsActive AND p.SourceSystem = 'AzureDatalake')
+      OR (m.stem <> 'DataLoad' AND p.DestinationTable = m.stem AND p.SourceSystem = 'AzureDatalake')
+    GROUP BY ALL
+    """,
+    extra=", p.Marker",
+)
+
+LOAD_LATEST_FILES_SQL = _load_sql(
+    _LAKE_ACTIVE,
+    pairs_filter="""QUALIFY row_number() OVER (PARTITION BY c.Id
+                   ORDER BY f.LastModifiedDateTime DESC, f.FullFilePath DESC) = 1""",
+)
+
+INCREMENTAL_SINCE_LAST_SUCCESS_SQL = _load_sql(
+    _LAKE_ACTIVE,
+    pairs_filter="""WHERE f.LastModifiedDateTime > coalesce(
+        (SELECT max(a.LoadEndDate) FROM load_audit a
+          WHERE a.DestinationTable = c.DestinationTable AND lower(trim(a.Status)) = 'success'),
+        TIMESTAMP '0001-01-01')""",
+)
+
+RESTART_AFTER_STOP_SQL = _load_sql(
+    _LAKE_ACTIVE,
+    pairs_filter="""WHERE NOT EXISTS (
+        SELECT 1 FROM load_audit a WHERE a.SourcePath = f.FullFilePath
+          AND a.DestinationTable = c.DestinationTable AND lower(trim(a.Status)) = 'success')
+      OR (c.CreateTable AND EXISTS (
+        SELECT 1 FROM csv g WHERE g.FileName = c.SourceTable AND NOT EXISTS (
+          SELECT 1 FROM load_audit a WHERE a.SourcePath = g.FullFilePath
+            AND a.DestinationTable = c.DestinationTable AND lower(trim(a.Status)) = 'success')))""",
+)
