@@ -593,3 +593,22 @@ RESTART_AFTER_STOP_SQL = _load_sql(
           SELECT 1 FROM load_audit a WHERE a.SourcePath = g.FullFilePath
             AND a.DestinationTable = c.DestinationTable AND lower(trim(a.Status)) = 'success')))""",
 )
+
+RERUN_LOAD_ACTIVE_SQL = f"""
+WITH per_file AS ({LOAD_ACTIVE_SQL}),
+ent AS (
+  SELECT p.Id, p.DestinationSchema, p.DestinationTable, p.LoadPosition, e.CreateTable,
+         sum(p.SourceDataCount) AS n
+  FROM per_file p JOIN load_entities e USING (Id)
+  WHERE p.Status <> 'Rejected'
+  GROUP BY ALL),
+last AS (SELECT DestinationSchema, DestinationTable,
+                max(LoadPosition) FILTER (WHERE CreateTable) AS lp FROM ent GROUP BY ALL),
+firsts AS (
+  SELECT e.DestinationSchema, e.DestinationTable, l.lp,
+         sum(e.n) FILTER (WHERE l.lp IS NULL OR e.LoadPosition >= l.lp) AS FirstRunRows
+  FROM ent e JOIN last l USING (DestinationSchema, DestinationTable) GROUP BY ALL)
+SELECT DestinationSchema, DestinationTable, FirstRunRows,
+       CASE WHEN lp IS NULL THEN 2 * FirstRunRows ELSE FirstRunRows END AS SecondRunRows
+FROM firsts WHERE lp IS NOT NULL OR FirstRunRows > 0
+"""
