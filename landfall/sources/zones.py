@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.session import checkpoint_root
 from landfall.sources import landing, records
 
 
@@ -62,15 +63,15 @@ class FolderZone:
         self._listing = None
 
     def listing(self) -> DataFrame:
-        """List the root once; later calls reuse the collected listing.
+        """List the root once; later calls reuse that listing.
 
-        The driver already holds the file index Spark builds while listing, so keeping
-        its rows adds nothing that grows faster than the listing itself.
+        The listing is checkpointed (written under the session's checkpoint folder), so
+        files that land while the run goes on do not change what it sees, and its rows
+        never pass through the Python process.
         """
         if self._listing is None:
-            rows = landing.list_landing(self.spark, self.root).collect()
-            schema = "FileName string, FullFilePath string, CreateDate timestamp_ntz, LastModifiedDateTime timestamp_ntz"
-            self._listing = self.spark.createDataFrame(rows, schema)
+            checkpoint_root(self.spark)
+            self._listing = landing.list_landing(self.spark, self.root).checkpoint(eager=True)
         return self._listing
 
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
