@@ -25,7 +25,7 @@ class TableZone:
         self.inventory = inventory
         self.lines = lines
         self._listing = None
-        self._ids = None
+        self._ids: dict[frozenset, list] = {}
 
     def listing(self) -> DataFrame:
         if self._listing is None:
@@ -41,14 +41,12 @@ class TableZone:
         """
         if paths is None:
             return landing.lines_with_paths(self.inventory, self.lines)
-        if self._ids is None:
-            # One row per inventory file: the same bound as the listing itself.
-            self._ids = {}
-            for r in self.inventory.select("FullFilePath", "FileId").collect():
-                self._ids.setdefault(r[0], []).append(r[1])
-        ids = sorted({i for p in paths for i in self._ids.get(p, [])})
-        inv = self.inventory.where(F.col("FullFilePath").isin(list(paths)))
-        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(ids)))
+        key = frozenset(paths)
+        inv = self.inventory.where(F.col("FullFilePath").isin(sorted(key)))
+        if key not in self._ids:
+            # Only the requested files' ids: one small row per matched file.
+            self._ids[key] = sorted(r[0] for r in inv.select("FileId").distinct().collect())
+        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(self._ids[key])))
 
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
         return records.records_from_lines(self.line_table(paths), numbered=numbered)
