@@ -612,3 +612,38 @@ SELECT DestinationSchema, DestinationTable, FirstRunRows,
        CASE WHEN lp IS NULL THEN 2 * FirstRunRows ELSE FirstRunRows END AS SecondRunRows
 FROM firsts WHERE lp IS NOT NULL OR FirstRunRows > 0
 """
+
+
+def _parquet_target_write_sql() -> str:
+    from landfall.jobs.control import TYPE_RESOLUTION_SQL
+
+    order = ("m.ColumnSequence ASC NULLS LAST, m.DestinationColumn ASC NULLS LAST, "
+             "m.SourceColumn ASC NULLS LAST, m.DestinationDataType ASC NULLS LAST")
+    return f"""
+WITH r AS ({RERUN_LOAD_ACTIVE_SQL}),
+per_file AS ({LOAD_ACTIVE_SQL}),
+ent AS (
+  SELECT DISTINCT p.Id, p.DestinationSchema, p.DestinationTable, p.LoadPosition, e.CreateTable, e.SourceSchema
+  FROM per_file p JOIN load_entities e USING (Id) WHERE p.Status <> 'Rejected'),
+last AS (SELECT DestinationSchema, DestinationTable,
+                max(LoadPosition) FILTER (WHERE CreateTable) AS lp FROM ent GROUP BY ALL),
+first_kept AS (
+  SELECT e.DestinationSchema, e.DestinationTable, arg_min(e.SourceSchema, e.LoadPosition) AS SourceSchema
+  FROM ent e JOIN last l USING (DestinationSchema, DestinationTable)
+  WHERE l.lp IS NULL OR e.LoadPosition >= l.lp GROUP BY ALL),
+types AS ({TYPE_RESOLUTION_SQL}),
+cols AS (
+  SELECT k.DestinationSchema, k.DestinationTable,
+         list(m.DestinationColumn ORDER BY {order}) AS Columns,
+         list(t.SparkType ORDER BY {order}) AS Types
+  FROM first_kept k
+  JOIN field_mappings m ON m.SourceSchema = k.SourceSchema AND m.DestinationSchema = k.DestinationSchema
+                       AND m.DestinationTable = k.DestinationTable
+  LEFT JOIN types t ON t.DestinationDataType = m.DestinationDataType
+  GROUP BY ALL)
+SELECT r.DestinationSchema, r.DestinationTable, c.Columns, c.Types, r.FirstRunRows AS Rows
+FROM r JOIN cols c USING (DestinationSchema, DestinationTable)
+"""
+
+
+PARQUET_TARGET_WRITE_SQL = _parquet_target_write_sql()

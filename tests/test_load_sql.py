@@ -16,6 +16,7 @@ CASES = {
         loads.incremental_since_last_success, loads.INCREMENTAL_SINCE_LAST_SUCCESS_SQL),
     "restart_after_stop": (loads.restart_after_stop, loads.RESTART_AFTER_STOP_SQL),
     "rerun_load_active": (loads.rerun_load_active, loads.RERUN_LOAD_ACTIVE_SQL),
+    "parquet_target_write": (loads.parquet_target_write, loads.PARQUET_TARGET_WRITE_SQL),
 }
 
 
