@@ -26,10 +26,10 @@ def _right(spark, folder, predictions, expected_col):
     ents = tables.entities(spark, folder)
     same_target = ents.alias("a").join(ents.alias("b"), ["DestinationSchema", "DestinationTable"]).select(
         F.col("a.SourceTable").alias("_exp"), F.col("b.SourceTable").alias("Predicted")).distinct()
-    judged = predictions.join(same_target.withColumn("_ok", F.lit(True)),
+    checked = predictions.join(same_target.withColumn("_ok", F.lit(True)),
                               (predictions[expected_col] == same_target["_exp"])
                               & (predictions["Predicted"] == same_target["Predicted"]), "left")
-    row = judged.agg(F.count(F.lit(1)), F.count_if(F.coalesce("_ok", F.lit(False)))).collect()[0]
+    row = checked.agg(F.count(F.lit(1)), F.count_if(F.coalesce("_ok", F.lit(False)))).collect()[0]
     return row[1] / row[0] if row[0] else 1.0
 
 
