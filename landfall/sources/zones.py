@@ -25,7 +25,7 @@ class TableZone:
         self.inventory = inventory
         self.lines = lines
         self._listing = None
-        self._ids: dict[frozenset, list] = {}
+        self._ids: dict[str, list] = {}
 
     def listing(self) -> DataFrame:
         if self._listing is None:
@@ -41,12 +41,19 @@ class TableZone:
         """
         if paths is None:
             return landing.lines_with_paths(self.inventory, self.lines)
-        key = frozenset(paths)
-        inv = self.inventory.where(F.col("FullFilePath").isin(sorted(key)))
-        if key not in self._ids:
-            # Only the requested files' ids: one small row per matched file.
-            self._ids[key] = sorted(r[0] for r in inv.select("FileId").distinct().collect())
-        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(self._ids[key])))
+        wanted = sorted(set(paths))
+        inv = self.inventory.where(F.col("FullFilePath").isin(wanted))
+        missing = [p for p in wanted if p not in self._ids]
+        if missing:
+            # Only the requested files' ids: one small row per matched file, kept for
+            # later requests of the same run (a load counts all its files first).
+            for p in missing:
+                self._ids[p] = []
+            for r in self.inventory.where(F.col("FullFilePath").isin(missing)).select(
+                    "FullFilePath", "FileId").collect():
+                self._ids[r[0]].append(r[1])
+        ids = sorted({i for p in wanted for i in self._ids[p]})
+        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(ids)))
 
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
         return records.records_from_lines(self.line_table(paths), numbered=numbered)
