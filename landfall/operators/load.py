@@ -66,19 +66,18 @@ class Entity:
 def collect_entities(plan: DataFrame, problems: DataFrame) -> list[Entity]:
     """Driver-side Entity objects from plan rows (with ``columns`` and ``LoadPosition``).
 
-    Plan rows are configuration: one per selected entity.
+    Plan rows are configuration: one per selected entity.  Each row's problems are
+    joined on first, so one small collect brings everything.
     """
-    issues: dict[int, list[str]] = {}
-    for r in problems.select("Id", "Problem").collect():
-        issues.setdefault(r["Id"], []).append(r["Problem"])
+    per_entity = problems.groupBy("Id").agg(F.collect_set("Problem").alias("_problems"))
     out = []
-    for r in plan.collect():
+    for r in plan.join(per_entity, "Id", "left").collect():
         out.append(Entity(
             id=r["Id"], source_table=r["SourceTable"], schema=r["DestinationSchema"],
             table=r["DestinationTable"], create=bool(r["CreateTable"]),
             position=r["LoadPosition"],
             mapping=convert.mapping_from_plan_columns(r["columns"]),
-            problems=sorted(set(issues.get(r["Id"], []))),
+            problems=sorted(set(r["_problems"] or [])),
         ))
     return sorted(out, key=lambda e: e.position)
 
