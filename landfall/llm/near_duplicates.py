@@ -33,14 +33,14 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**63, (HASHES, 2), dtype=np.uin
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of many universal hash functions over the set."""
+    """The smallest value of each of many universal hash functions over the set, cut to 16 bits."""
     low = shingles & np.uint64(0xFFFFFFFF)
-    best = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    best = np.full(HASHES, 0xFFFF, np.uint16)
     for start in range(0, len(low), 4096):
         part = low[start : start + 4096]
         values = part * _FACTORS[:, :1]
         values += _FACTORS[:, 1:]
-        np.minimum(best, (values.min(axis=1) >> np.uint64(32)).astype(np.uint32), out=best)
+        np.minimum(best, (values.min(axis=1) >> np.uint64(48)).astype(np.uint16), out=best)
     return best
 
 
@@ -64,7 +64,7 @@ def _sketcher(words: int):
 
 def _buckets(nodes: DataFrame) -> DataFrame:
     """One row per node and band: the bucket it falls into."""
-    size = 4 * ROWS
+    size = 2 * ROWS
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 1 + i * size, size)) for i in range(BANDS)]
     return nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
 
@@ -79,7 +79,7 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
         return pd.Series((a == b).mean(axis=1) >= least)
 
     # One byte of each minimum is enough for an estimate.
-    low_bytes = F.concat(*[F.substring("signature", 4 * i + 1, 1) for i in range(HASHES)])
+    low_bytes = F.concat(*[F.substring("signature", 2 * i + 1, 1) for i in range(HASHES)])
     short = materialize(nodes.select("node", low_bytes.alias("bytes")), "signatures")
     return (pairs.join(short.withColumnRenamed("bytes", "_left"), "node")
             .join(short.select(F.col("node").alias("center"), F.col("bytes").alias("_right")), "center")
@@ -118,7 +118,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -
         F.col("node").alias("id"))
     centres = chunks.select("center", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
                             F.lit(False).alias("is_member"), F.col("center").alias("id"))
-    texts = members.union(centres).join(docs, "id").select("center", "chunk", "is_member", "id", "text")
+    # Written out, so that the planner knows the size and leaves the texts in place where it is small.
+    wanted = materialize(members.union(centres), "comparisons")
+    texts = docs.join(wanted, "id").select("center", "chunk", "is_member", "id", "text")
     return (texts.repartition("center", "chunk").sortWithinPartitions("center", "chunk", "is_member")
             .mapInPandas(_confirmer(words, threshold), "center long, node long"))
 
