@@ -147,16 +147,6 @@ def failed(c: MappedColumn, broken: bool) -> Column:
     return bad_conversion | (raw.isNull() & inputs_present)
 
 
-def numeric_key(c: MappedColumn, value: Column) -> Column:
-    """A key that orders a converted value numerically when its type is a number."""
-    t = c.spark_type or ""
-    if t in ("smallint", "int", "bigint") or t.startswith("decimal"):
-        return value.cast("decimal(38,6)")
-    if t in ("float", "double"):
-        return value.cast("double").cast("decimal(38,6)")
-    return F.lit(None).cast("decimal(38,6)")
-
-
 def target_row(evaluated: DataFrame, keys: list[str], mapping: EntityMapping, strict: bool = False) -> DataFrame:
     """Typed target columns (named as mapped) after the keys."""
     return evaluated.select(*keys, *[converted(c, strict).alias(c.physical_name) for c in mapping.columns])
@@ -173,7 +163,6 @@ def cell_structs(mapping: EntityMapping, broken: list[bool]) -> Column:
             F.lit(c.name).cast("string").alias("DestinationColumn"),
             F.col(f"_r{c.index}").cast("string").alias("Raw"),
             conv.cast("string").alias("Value"),
-            numeric_key(c, conv).alias("NumKey"),
             fail.alias("Failed"),
             (F.col(f"_r{c.index}").isNull() & ~fail).alias("SourceNull"),
         ))

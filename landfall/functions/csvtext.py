@@ -21,9 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: quoted (possibly unclosed), unquoted, or empty; anchored between commas.
-FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]++|"")*+"?[^,]*+|[^",][^,]*+|)(?=,|$)'
+FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]++|"")*+"?[^,]*+|[^",][^,]*+|)(?=,|\z)'
 # The parts of a quoted field: its content and anything after the closing quote.
-QUOTED_PARTS = r'^"((?:[^"]++|"")*+)"?(.*)$'
+QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 BLANK_PATTERN = r"^\s*$"
 
 

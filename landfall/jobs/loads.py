@@ -148,7 +148,7 @@ def union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
 CELL_SCHEMA = (
     "Id int, DestinationSchema string, DestinationTable string, FullFilePath string, "
     "RecordNo bigint, _width int, _line string, ColumnIndex int, DestinationColumn string, "
-    "Raw string, Value string, NumKey decimal(38,6), Failed boolean, SourceNull boolean"
+    "Raw string, Value string, Failed boolean, SourceNull boolean"
 )
 
 
@@ -298,8 +298,9 @@ def strict_cast_load(spark: SparkSession, folder: str) -> DataFrame:
         bad[r["Id"]] = int(r["n"])
     counts = loader.file_counts(run.zone, [p for e in with_files for p in matched[e.id]])
     publish = {e.id: e.valid and bad.get(e.id, 0) == 0 for e in with_files}
-    loader.run_load(run.spark, run.zone, with_files, matched, run.store, run.audit_path,
-                    strict=True, publish=publish)
+    result = loader.run_load(run.spark, run.zone, with_files, matched, run.store, run.audit_path,
+                             strict=True, publish=publish)
+    publish = {e.id: publish[e.id] and e.target not in result.errors for e in with_files}
     rows = [(e.id, e.schema, e.table, len(matched[e.id]), sum(counts[p] for p in matched[e.id]),
              bad.get(e.id, 0) if e.valid else None, publish[e.id]) for e in with_files]
     return run.spark.createDataFrame(

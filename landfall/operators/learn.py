@@ -15,13 +15,9 @@ whether a load fails or stops from its size and the history of its target and fi
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITIONS = 10
-MAX_WIDTH = 12
 KINDS = {
     "missing": None,
     "int": r"^\s*[+-]?\d+\s*$",
@@ -37,33 +33,29 @@ def _kind_flag(kind: str, value: Column) -> Column:
     return value.isNotNull() & value.rlike(KINDS[kind])
 
 
-def feature_names() -> list[str]:
-    names = [f"w{w}" for w in range(1, MAX_WIDTH + 1)]
-    names += [f"p{p}_{k}" for p in range(POSITIONS) for k in KINDS]
-    return names
+def feature_names(profiles: DataFrame) -> list[str]:
+    """The profile's features: all columns but the file and its record count."""
+    return [c for c in profiles.columns if c not in ("FullFilePath", "Records")]
 
 
 def file_profiles(records: DataFrame) -> DataFrame:
-    """One row per file: record count and the profile features (shares in [0, 1])."""
-    width = F.least(F.size("Fields"), F.lit(MAX_WIDTH))
-    aggs = [F.avg((width == w).cast("double")).alias(f"w{w}") for w in range(1, MAX_WIDTH + 1)]
-    for p in range(POSITIONS):
+    """One row per file: record count and the profile features (shares in [0, 1]).
+
+    The widest record decides how many widths and fields the profile covers.
+    """
+    width = F.size("Fields")
+    widest = records.agg(F.max(width)).first()[0] or 0
+    aggs = [F.avg((width == w).cast("double")).alias(f"w{w}") for w in range(1, widest + 1)]
+    for p in range(widest):
         v = F.get(F.col("Fields"), p)
         for k in KINDS:
             aggs.append(F.avg(_kind_flag(k, v).cast("double")).alias(f"p{p}_{k}"))
     return records.groupBy("FullFilePath").agg(F.count(F.lit(1)).alias("Records"), *aggs)
 
 
-def _distance(names: list[str], left: str, right: str) -> Column:
-    total = F.lit(0.0)
-    for n in names:
-        total = total + F.pow(F.col(f"{left}{n}") - F.col(f"{right}{n}"), 2)
-    return F.sqrt(total)
-
-
 def label_sums(profiles: DataFrame, labels: DataFrame) -> list[dict]:
     """Per label: training file count and feature sums (one small row per label)."""
-    names = feature_names()
+    names = feature_names(profiles)
     train = profiles.join(labels, "FullFilePath")
     rows = train.groupBy("Label").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(n).alias(n) for n in names])
     return [r.asDict() for r in rows.orderBy("Label").collect()]
@@ -77,7 +69,7 @@ def classify_layouts(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     sums are few, so they enter the scoring expression as constants: each file row
     computes its distance to every centroid on its own, with no join.
     """
-    names = feature_names()
+    names = feature_names(profiles)
     sums = label_sums(profiles, labels)
     own = profiles.join(labels, "FullFilePath", "left")
     dists = []
@@ -111,8 +103,3 @@ def failure_features(frame: DataFrame) -> DataFrame:
 
 def smoothed_rate(failures: Column, loads: Column, prior: float, weight: float = 2.0) -> Column:
     return (failures + F.lit(prior * weight)) / (loads + F.lit(weight))
-
-
-def logit(p: float) -> float:
-    p = min(max(p, 1e-6), 1 - 1e-6)
-    return math.log(p / (1 - p))

@@ -19,6 +19,7 @@ Different targets are written by concurrent Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -41,6 +42,7 @@ RESULT_COLUMNS = [
     "SourceDataCount", "DestinationDataCount", "Status", "LoadPosition",
 ]
 MAX_CONCURRENT_TARGETS = 8
+LOG = logging.getLogger(__name__)
 
 
 @dataclass
@@ -131,8 +133,9 @@ def entity_cells(spark: SparkSession, zone, entity: Entity, paths: list[str], nu
     )
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now()
+def _now(spark: SparkSession) -> dt.datetime:
+    """The wall-clock time in the session's zone, in which file times are kept too."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
 
 
 def _audit_row(e: Entity, path: str, start, end, src, dst, status, quarantined=None) -> tuple:
@@ -147,6 +150,8 @@ class LoadResult:
     survivors: dict[tuple, list[int]]
     # Targets this run wrote to that exist afterwards.
     written: list[tuple]
+    # Per target whose write failed: the error.  Such a target is as it was before.
+    errors: dict[tuple, Exception]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -183,12 +188,12 @@ def run_load(
     by_target: dict[tuple, list[Entity]] = {}
     for e in with_files:
         if publish is not None and not publish.get(e.id, False):
-            t = _now()
+            t = _now(spark)
             for p in pairs[e.id]:
                 audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Failed"))
             continue
         if not e.valid:
-            t = _now()
+            t = _now(spark)
             for p in pairs[e.id]:
                 audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Rejected"))
             continue
@@ -200,20 +205,14 @@ def run_load(
         last_create = max((i for i, e in enumerate(ents) if e.create), default=None)
         kept = ents if last_create is None else ents[last_create:]
         survivors[target] = [e.id for e in kept]
-        for e in ents[: last_create or 0]:
-            # Written and then erased by a later refresh in this run: converted, counted.
-            t = _now()
-            for p in pairs[e.id]:
-                n = counts[p] - set_aside.get((e.id, p), 0)
-                audit_rows.append(_audit_row(e, p, t, t, counts[p], n, "Success",
-                                             set_aside.get((e.id, p)) if keep else None))
         frames = [entity_rows(spark, zone, e, pairs[e.id], strict=strict,
                               keep=keep(e) if keep else None) for e in kept]
-        jobs.append((target, kept, _union(frames), last_create is not None))
+        # Rows of the others would be erased by the refresh; their files share its outcome.
+        jobs.append((target, ents[: last_create or 0], kept, _union(frames), last_create is not None))
 
     def write(job):
-        target, kept, df, refresh = job
-        start = _now()
+        target, erased, kept, df, refresh = job
+        start = _now(spark)
         expected_rows = sum(counts[p] - set_aside.get((e.id, p), 0) for e in kept for p in pairs[e.id])
         try:
             if refresh:
@@ -224,29 +223,36 @@ def run_load(
                 n = store.append(df, *target)
             error = None
         except Exception as exc:  # a failed write leaves the target as it was
+            LOG.error("writing %s failed", target, exc_info=exc)
             n, error = None, exc
-        end = _now()
-        written = {(e.id, p): counts[p] - set_aside.get((e.id, p), 0) for e in kept for p in pairs[e.id]}
-        ok = error is None and n == sum(written.values())
+        end = _now(spark)
+        written = {(e.id, p): counts[p] - set_aside.get((e.id, p), 0) for e in [*erased, *kept] for p in pairs[e.id]}
+        if error is None and n != expected_rows:
+            error = RuntimeError(f"{n} rows written to {target}, not {expected_rows}")
+        ok = error is None
         rows = []
-        for e in kept:
+        for e in [*erased, *kept]:
             for p in pairs[e.id]:
                 rows.append(_audit_row(e, p, start, end, counts[p], written[(e.id, p)] if ok else None,
                                        "Success" if ok else "Failed",
                                        set_aside.get((e.id, p), 0) if keep else None))
-        return rows, store.current(*target) is not None
+        return rows, store.current(*target) is not None, error
 
     present = []
+    errors: dict[tuple, Exception] = {}
     if jobs:
         with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TARGETS, len(jobs))) as pool:
-            for job, (rows, exists) in zip(jobs, pool.map(write, jobs)):
+            for job, (rows, exists, error) in zip(jobs, pool.map(write, jobs)):
                 audit_rows.extend(rows)
                 if exists:
                     present.append(job[0])
+                if error:
+                    errors[job[0]] = error
+                    survivors[job[0]] = []
     audit = spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
     if audit_path:
         audit.write.mode("append").parquet(audit_path)
-    return LoadResult(audit=audit, survivors=survivors, written=present)
+    return LoadResult(audit=audit, survivors=survivors, written=present, errors=errors)
 
 
 def result_rows(audit: DataFrame) -> DataFrame:

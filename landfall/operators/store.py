@@ -70,7 +70,7 @@ class FolderStore:
         if not path:
             return None
         fs, jpath = hadoop_fs(self.spark, path)
-        return self.spark.read.parquet(*self._segments(fs, jpath))
+        return self.spark.read.option("mergeSchema", "true").parquet(*self._segments(fs, jpath))
 
     def targets(self) -> list[tuple[str, str]]:
         fs, path = hadoop_fs(self.spark, self.root)

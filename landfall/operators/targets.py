@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+EXACT = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
+FLOATING = (T.FloatType, T.DoubleType)
 TOP_SALT_BUCKETS = 256
 
 
 def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
-    """One row per (target row, column): DestinationColumn, Value (text), NumKey."""
+    """One row per (target row, column): DestinationColumn, Value (text) and a key that orders numbers.
+
+    Exact numbers are ordered by NumKey and floating-point ones by FloatKey, which holds them all.
+    """
     cells = []
     for i, f in enumerate(df.schema.fields):
         col = F.col(f"`{f.name}`")
-        key = col.cast("decimal(38,10)") if isinstance(f.dataType, NUMERIC) else F.lit(None).cast("decimal(38,10)")
+        exact, floating = isinstance(f.dataType, EXACT), isinstance(f.dataType, FLOATING)
         cells.append(F.struct(
             F.lit(i).alias("ColumnIndex"), F.lit(f.name).alias("DestinationColumn"),
-            col.cast("string").alias("Value"), key.alias("NumKey"),
+            col.cast("string").alias("Value"), (col if exact else F.lit(None)).try_cast("decimal(38,10)").alias("NumKey"),
+            (col if floating else F.lit(None)).cast("double").alias("FloatKey"),
         ))
     return df.select(
         F.lit(schema).alias("DestinationSchema"), F.lit(table).alias("DestinationTable"),
@@ -36,7 +41,7 @@ def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
 def value_counts(values: DataFrame) -> DataFrame:
     """Rows per (target, column, value), NULL values included: a partial aggregation."""
     return values.groupBy(
-        "DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn", "Value", "NumKey"
+        "DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn", "Value", "NumKey", "FloatKey"
     ).agg(F.count(F.lit(1)).alias("_n"))
 
 
@@ -46,7 +51,7 @@ def column_profile(values: DataFrame) -> DataFrame:
     Values are counted first (one partial aggregation), so the per-column step sees
     each distinct value once and needs no separate distinct-count pass.
     """
-    order = F.struct("NumKey", "Value")
+    order = F.struct("NumKey", "FloatKey", "Value")
     present = F.col("Value").isNotNull()
     return value_counts(values).groupBy(
         "DestinationSchema", "DestinationTable", "ColumnIndex", "DestinationColumn"
@@ -114,20 +119,6 @@ def duplicate_tuples(tuples: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame, schema: str, table: str) -> DataFrame:
-    """Rows, distinct rows, repeats and the largest group of equal rows (NULLs equal)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.sum("_n").cast("bigint").alias("Rows"),
-        F.count(F.lit(1)).cast("bigint").alias("DistinctRows"),
-        F.max("_n").cast("bigint").alias("WorstTupleCount"),
-    ).select(
-        F.lit(schema).alias("DestinationSchema"), F.lit(table).alias("DestinationTable"),
-        "Rows", "DistinctRows", (F.col("Rows") - F.col("DistinctRows")).alias("RepeatedRows"),
-        "WorstTupleCount",
-    ).where(F.col("Rows") > 0)
-
-
 def key_duplicates(cells: DataFrame) -> DataFrame:
     """Key values held by two or more rows, from (target, KeyColumn, Value, FullFilePath) cells."""
     return cells.where(F.col("Value").isNotNull()).groupBy(
@@ -146,12 +137,11 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
     return values.join(known, "_v", "left_anti").select(F.col("_v").cast("string").alias("Value"), "ChildRows")
 
 
-def connected_components(spark: SparkSession, ids: DataFrame, links: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, ids: DataFrame, links: DataFrame) -> DataFrame:
     """Label every id with the smallest id reachable through links (min-label propagation).
 
     ``ids``: one column ``id``; ``links``: (key, id) rows, where ids sharing a key are
-    linked.  Each key group is first reduced to a star around its smallest id, so no
+    linked.  Rounds go on until no label changes.  Each key group is first reduced to a star around its smallest id, so no
     pairs are formed within a group.  Each round's labels are checkpointed, cutting the
     lineage in the shared checkpoint folder.
     """
@@ -160,13 +150,15 @@ def connected_components(spark: SparkSession, ids: DataFrame, links: DataFrame,
         F.col("id").alias("a"), F.col("root").alias("b")).distinct()
     edges = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges["b"] == labels["id"]).select(
             F.col("a").alias("id"), F.col("label"))
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        # Taking over the label's own label halves the way that is left, so chains need few rounds.
+        further = lowest.select(F.col("id").alias("label"), F.col("label").alias("_further"))
+        updated = lowest.join(further, "label").select("id", F.col("_further").alias("label")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").agg(
             F.count_if(F.col("label") != F.col("_old"))).collect()[0][0]
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels

@@ -46,21 +46,3 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, jpath = hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
-def rename_folder(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a folder in one metadata operation (used to publish staged targets)."""
-    fs, src_path = hadoop_fs(spark, src)
-    _, dst_path = hadoop_fs(spark, dst)
-    parent = dst_path.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src_path, dst_path):
-        raise RuntimeError(f"could not move {src} to {dst}")

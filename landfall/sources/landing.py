@@ -85,7 +85,7 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     )
     absolute = F.regexp_replace(F.col("path"), URI_PREFIX, "")
     rel = F.substring(absolute, len(root_path) + 1, 1 << 30)
-    return listing.where(F.col("length") > 0).select(
+    return listing.where((F.col("length") > 0) & ~hidden_path(rel)).select(
         F.substring_index(rel, "/", -1).alias("FileName"),
         rel.alias("FullFilePath"),
         F.lit(None).cast("timestamp_ntz").alias("CreateDate"),

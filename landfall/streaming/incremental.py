@@ -5,7 +5,7 @@ line).  Its checkpoint remembers which files were taken, so a stopped job resume
 the files that arrived since, and a file that lands late, whatever its time stamp, is
 still loaded.  Each micro-batch converts its files' records for every eligible entity
 (valid mapping, appending rather than recreating) and appends them to the targets as
-segments named after the batch, then writes one audit row per (entity, file) into the
+segments named after the stream and the batch, then writes one audit row per (entity, file) into the
 batch's audit partition.  A replayed batch finds its audit partition and is skipped; if
 it failed between a target append and the audit, the named segment is found committed
 and not written again, so no file is loaded twice.
@@ -14,6 +14,7 @@ and not written again, so no file is loaded twice.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from landfall.functions import convert
 from landfall.functions.csvtext import is_blank, split_fields
 from landfall.operators.load import Entity
 from landfall.session import path_exists
-from landfall.sources.landing import path_from_uri, root_path_of
+from landfall.sources.landing import hidden_path, path_from_uri, root_path_of
 
 AUDIT_SCHEMA = (
-    "BatchId bigint, RunId string, Id int, SourceTable string, DestinationSchema string, "
+    "StreamId string, BatchId bigint, RunId string, Id int, SourceTable string, DestinationSchema string, "
     "DestinationTable string, SourcePath string, LoadStartDate timestamp_ntz, "
     "LoadEndDate timestamp_ntz, SourceDataCount bigint, DestinationDataCount bigint, "
     "Status string, LoadPosition int"
@@ -46,19 +47,23 @@ def arriving_lines(spark: SparkSession, root: str, files_per_batch: int) -> Data
     return stream.select(
         path_from_uri(F.col("_metadata.file_path"), root_path).alias("FullFilePath"),
         F.col("value").alias("Text"),
-    )
+    ).where(~hidden_path(F.col("FullFilePath")))
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint from its first start on."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: list[Entity],
-               store, audit_path: str) -> None:
+               store, audit_path: str, stream: str) -> None:
     """Convert and append one micro-batch of arrived files; audit every (entity, file).
 
     The batch belongs to the stream's own session, which is the one its expressions
     are analysed in.
     """
     spark = batch.sparkSession
-    if path_exists(spark, f"{audit_path}/BatchId={batch_id}/_SUCCESS") or path_exists(
-            spark, f"{audit_path}/BatchId={batch_id}"):
+    if path_exists(spark, f"{audit_path}/StreamId={stream}/BatchId={batch_id}"):
         return
     batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).persist()
     try:
@@ -82,16 +87,16 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
             for f in frames[1:]:
                 df = df.unionByName(f, allowMissingColumns=True)
             start = dt.datetime.now()
-            written = store.append(df, *target, segment=f"batch-{batch_id:012d}")
+            written = store.append(df, *target, segment=f"stream-{stream}-batch-{batch_id:012d}")
             end = dt.datetime.now()
             expected = sum(counts[p][1] for _, paths in work for p in paths)
             ok = written == expected
             for e, paths in work:
                 for p in paths:
                     n = counts[p][1]
-                    rows.append((batch_id, str(uuid.uuid4()), e.id, e.source_table, e.schema, e.table, p,
+                    rows.append((stream, batch_id, str(uuid.uuid4()), e.id, e.source_table, e.schema, e.table, p,
                                  start, end, n, n if ok else None, "Success" if ok else "Failed", e.position))
-        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").partitionBy("BatchId").parquet(audit_path)
+        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").partitionBy("StreamId", "BatchId").parquet(audit_path)
     finally:
         batch.unpersist()
 
@@ -103,7 +108,8 @@ def run_incremental(spark: SparkSession, root: str, entities: list[Entity], stor
     query = (
         arriving_lines(spark, root, files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: load_batch(spark, df, bid, eligible, store, audit_path))
+        .foreachBatch(lambda df, bid: load_batch(
+            spark, df, bid, eligible, store, audit_path, stream_id(spark, checkpoint)))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
