@@ -28,6 +28,8 @@ HASHES = BANDS * ROWS
 CHUNK = 64
 #: Standard deviations by which an estimate may fall short of the threshold.
 SLACK = 4.5
+#: Bits of the map that tells which rows a join may need; it has at most a 64th as many rows.
+SIEVE_BITS = 1 << 25
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (HASHES, 2), dtype=np.uint64)
 
@@ -69,6 +71,18 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
 
 
+def _sifted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``table`` without most rows whose key isn't in ``wanted``, so that a join shuffles fewer.
+
+    Each wanted key sets one bit of a map of fixed size, which is broadcast.  No wanted row is lost;
+    the more keys are wanted, the more others pass as well, and the join after this drops them.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    word, mask = F.shiftright(bit, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) AS int))")
+    marks = wanted.select(word.alias("_word"), mask.alias("_mask")).groupBy("_word").agg(F.bit_or("_mask").alias("_mask"))
+    return table.join(F.broadcast(marks), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0), "left_semi")
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose signatures agree about as often as the threshold asks."""
     least = threshold - SLACK * (threshold * (1 - threshold) / HASHES) ** 0.5
@@ -81,8 +95,10 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
     # One byte of each minimum is enough for an estimate.
     low_bytes = F.concat(*[F.substring("signature", 2 * i + 1, 1) for i in range(HASHES)])
     short = materialize(nodes.select("node", low_bytes.alias("bytes")), "signatures")
-    return (pairs.join(short.withColumnRenamed("bytes", "_left"), "node")
-            .join(short.select(F.col("node").alias("center"), F.col("bytes").alias("_right")), "center")
+    pairs = materialize(pairs, "pairs")
+    left = short.withColumnRenamed("bytes", "_left")
+    right = short.select(F.col("node").alias("center"), F.col("bytes").alias("_right"))
+    return (pairs.join(_sifted(left, "node", pairs), "node").join(_sifted(right, "center", pairs), "center")
             .where(agree("_left", "_right")).select("center", "node"))
 
 
@@ -120,7 +136,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -
                             F.lit(False).alias("is_member"), F.col("center").alias("id"))
     # Written out, so that the planner knows the size and leaves the texts in place where it is small.
     wanted = materialize(members.union(centres), "comparisons")
-    texts = docs.join(wanted, "id").select("center", "chunk", "is_member", "id", "text")
+    texts = _sifted(docs, "id", wanted).join(wanted, "id").select("center", "chunk", "is_member", "id", "text")
     return (texts.repartition("center", "chunk").sortWithinPartitions("center", "chunk", "is_member")
             .mapInPandas(_confirmer(words, threshold), "center long, node long"))
 
