@@ -38,8 +38,11 @@ class WordEncoder:
         for start in range(0, len(plain), 200):
             group = plain[start : start + 200]
             ids = np.array(self.tokenizer.encode(f" {_MARK} ".join(group), add_special_tokens=False).ids, "<u4")
-            for word, part in zip(group, np.split(ids, np.flatnonzero(ids == self.mark[0])), strict=True):
-                self.words[word] = part[part != self.mark[0]].tobytes()
+            data, begin = ids.tobytes(), 0
+            marks = (4 * np.flatnonzero(ids == self.mark[0])).tolist()
+            for word, end in zip(group, [*marks, len(data)], strict=True):
+                self.words[word] = data[begin:end]
+                begin = end + 4
         for word in odd:
             self.words[word] = self._whole(word)
 
