@@ -64,6 +64,14 @@ def unaudited_files(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unaudited_files(_selected_pairs(spark, folder), tables.audit_log(spark, folder))
 
 
+def audit_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that arrived after a target's last successful load of their name and that no later load names.
+
+    A file whose later load failed or stopped is in the audit log and isn't reported.
+    """
+    return ops.audit_gaps(tables.audit_log(spark, folder), listed_csv_files(spark, folder))
+
+
 def target_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return ops.target_freshness(_selected_pairs(spark, folder), tables.audit_log(spark, folder))
 
@@ -194,6 +202,17 @@ GROUP BY p.Id, p.DestinationTable, p.FullFilePath
 HAVING count(*) FILTER (WHERE lower(trim(a.Status)) = 'success') = 0
 """
 
+AUDIT_GAP_REPORT_SQL = f"""
+WITH last AS (
+  SELECT DestinationTable, SourceTable, max(LoadStartDate) AS LastSuccess
+  FROM load_audit WHERE lower(trim(Status)) = 'success' GROUP BY ALL)
+SELECT DISTINCT l.DestinationTable, l.SourceTable, f.FullFilePath, f.LastModifiedDateTime, l.LastSuccess
+FROM last l JOIN ({LISTED_CSV_SQL}) f ON f.FileName = l.SourceTable AND f.LastModifiedDateTime > l.LastSuccess
+WHERE NOT EXISTS (
+  SELECT 1 FROM load_audit a WHERE a.DestinationTable = l.DestinationTable
+    AND a.SourcePath = f.FullFilePath AND a.LoadStartDate > l.LastSuccess)
+"""
+
 TARGET_FRESHNESS_SQL = f"""
 WITH p AS ({_PAIRS}),
 n AS (SELECT DestinationTable, max(LastModifiedDateTime) AS NewestFile FROM p GROUP BY ALL),

@@ -43,20 +43,17 @@ def load_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 
     A logistic regression is trained on past audit rows (label: Failed or stopped), with
     the load's size and the smoothed failure rates of its target and file name as
-    features.  Pending loads pair a listed file with each target that has loaded a file
+    features; for training, only loads of earlier days count.  Pending loads pair a listed file with each target that has loaded a file
     of that name before but has no successful audit row for this path.
     """
     runs = audit_ops.audit_dedup(tables.audit_log(spark, folder))
     bad = (audit_ops.status_is("failed") | F.col("Status").isNull()).cast("double")
-    prior = runs.agg(F.avg(bad)).collect()[0][0] or 0.0
-    target_hist = runs.groupBy("DestinationTable").agg(
-        learn.smoothed_rate(F.sum(bad), F.count(F.lit(1)), prior).alias("target_rate"))
-    name_hist = runs.groupBy(F.col("SourceTable").alias("FileName")).agg(
-        learn.smoothed_rate(F.sum(bad), F.count(F.lit(1)), prior).alias("name_rate"))
-    train = learn.failure_features(
-        runs.select("DestinationTable", F.col("SourceTable").alias("FileName"),
-                    F.col("SourceDataCount").alias("Records"), bad.alias("label"))
-        .join(target_hist, "DestinationTable", "left").join(name_hist, "FileName", "left"))
+    past = runs.select("DestinationTable", F.col("SourceTable").alias("FileName"), F.to_date("LoadStartDate").alias("Day"),
+                       F.col("SourceDataCount").alias("Records"), bad.alias("label"))
+    rate = learn.smoothed_rate(F.sum("label"), F.count(F.lit(1)))
+    target_hist = past.groupBy("DestinationTable").agg(rate.alias("target_rate"))
+    name_hist = past.groupBy("FileName").agg(rate.alias("name_rate"))
+    train = learn.training_features(past)
     assembler = VectorAssembler(inputCols=FAILURE_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.1)]).fit(train)
 

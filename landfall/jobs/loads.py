@@ -421,65 +421,76 @@ def upsert_frame(run: Run, e: loader.Entity, files: DataFrame, paths: list[str])
         "LastModifiedDateTime", "FullFilePath", "RecordNo")
 
 
-def merge_by_key(current: DataFrame | None, delivered: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Merge delivered rows into ``current`` by ``key``: the latest delivery of a key wins.
+def merge_by_key(current: DataFrame | None, delivered: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Merge delivered rows into ``current`` by ``keys``: the latest delivery of a key wins.
 
-    Returns the merged target and per-key facts (Inserted, Updated).  The latest
+    Returns the merged target and per-key facts (the keys, Inserted, Updated).  The latest
     version per key is a max over the delivery order, a partial aggregation, so a key
-    with a huge share of the rows never sorts in one task.
+    with a huge share of the rows never sorts in one task.  Rows whose first key column is
+    NULL are not merged; in the other key columns NULL equals NULL.
     """
     cols = [c for c in delivered.columns if c != "_order"]
-    kcol = F.col(f"`{key}`")
     content = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
-    latest = delivered.where(kcol.isNotNull()).groupBy(kcol.alias("_k")).agg(
+    key = F.struct(*[F.col(f"`{k}`") for k in keys]).alias("_k")
+    latest = delivered.where(F.col(f"`{keys[0]}`").isNotNull()).groupBy(key).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), "_order").alias("_row"),
         F.count_distinct(content).alias("_versions"),
     )
     new_rows = latest.select("_row.*")
+    changed = F.col("_versions") > 1
     if current is None:
-        merged = new_rows
-        facts = latest.select("_k", F.lit(True).alias("Inserted"), (F.col("_versions") > 1).alias("Updated"))
-    else:
-        kept = current.join(latest.select(F.col("_k").alias(key)), key, "left_anti")
-        merged = kept.unionByName(new_rows)
-        old = current.select(kcol.alias("_k"), F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_old"))
-        joined = latest.join(old, "_k", "left")
-        new_hash = F.xxhash64(*[F.col(f"_row.`{c}`") for c in cols])
-        facts = joined.select(
-            "_k", F.col("_old").isNull().alias("Inserted"),
-            (F.col("_old").isNotNull() & (F.col("_old") != new_hash)) | (F.col("_versions") > 1),
-        ).toDF("_k", "Inserted", "Updated")
-    return merged, facts
-
-
-def keyed_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
+        return new_rows, latest.select("_k.*", F.lit(True).alias("Inserted"), changed.alias("Updated"))
+    keyed = current.withColumn("_k", key)
+    same_key = F.col("old._k").eqNullSafe(F.col("new._k"))
+    kept = keyed.alias("old").join(latest.select("_k").alias("new"), same_key, "left_anti").drop("_k")
+    # A target may hold a key several times; it is unchanged if all those rows equal the new one.
+    old = keyed.groupBy("_k").agg(F.min(content).alias("_low"), F.max(content).alias("_high"))
+    new_hash = F.xxhash64(*[F.col(f"_row.`{c}`") for c in cols])
+    differs = (F.col("_low") != new_hash) | (F.col("_high") != new_hash)
+    facts = latest.alias("new").join(old.alias("old"), same_key, "left").select(
+        "new._k.*", F.col("_low").isNull().alias("Inserted"),
+        (F.coalesce(differs, F.lit(False)) | changed).alias("Updated"))
+    return kept.unionByName(new_rows), facts
+
+
+#: Key columns of targets that their first column doesn't identify.
+MERGE_KEYS = {("dw", "MemberCoverage"): ("member_id", "plan_code", "coverage_start")}
+
+
+def keyed_upsert_load(spark: SparkSession, folder: str,
+                      merge_keys: dict[tuple[str, str], tuple[str, ...]] = MERGE_KEYS) -> DataFrame:
     """Merge landed rows into targets by key for incremental (appending) entities.
 
     Entities: those the active load selects, with LoadType Incremental or Delta and
-    CreateTable not true.  The key is the target's leading mapped column.  Rows with a
-    NULL key cannot be merged and are counted, not written.  Returns one summary row
-    per target; the merged target is written as a new version.
+    CreateTable not true.  The other selected entities are loaded in full first, so deliveries
+    update the rows they wrote.  ``merge_keys`` names each target's key columns; by default
+    the key is the leading mapped column.  Rows with a NULL in the first key column cannot
+    be merged and are counted, not written.  Returns one summary row per target; the merged
+    target is written as a new version.
     """
     run = table_run(spark, folder)
-    which = lake_active(run).where(
-        F.col("LoadType").isin(list(UPSERT_LOAD_TYPES)) & ~F.coalesce(F.col("CreateTable"), F.lit(False)))
+    active = lake_active(run)
+    merged_by_key = F.coalesce(
+        F.col("LoadType").isin(list(UPSERT_LOAD_TYPES)) & ~F.coalesce(F.col("CreateTable"), F.lit(False)), F.lit(False))
+    which = active.where(merged_by_key)
     pairs = run.pairs(which)
     ents, matched = selection(run, which, pairs)
     by_target: dict[tuple, list[loader.Entity]] = {}
     for e in ents:
         if e.valid and matched.get(e.id) and e.mapping.columns:
             by_target.setdefault(e.target, []).append(e)
+    run.load(active.where(~merged_by_key))
     out = []
     for target, es in sorted(by_target.items(), key=lambda kv: str(kv[0])):
-        key = es[0].mapping.columns[0].physical_name
+        keys = merge_keys.get(target) or (es[0].mapping.columns[0].physical_name,)
         files = pairs.where(F.col("Id").isin([e.id for e in es])).select(
             "FullFilePath", "LastModifiedDateTime").distinct()
         delivered = union_all([upsert_frame(run, e, files, matched[e.id]) for e in es], None)
-        merged, facts = merge_by_key(run.store.read(*target), delivered, key)
-        written = run.store.replace(merged, *target)
+        merged, facts = merge_by_key(run.store.read(*target), delivered, *keys)
         summary = facts.agg(F.count_if("Inserted"), F.count_if("Updated")).collect()[0]
-        src = delivered.agg(F.count(F.lit(1)), F.count_if(F.col(f"`{key}`").isNull())).collect()[0]
-        out.append((target[0], target[1], key, int(src[0]), int(src[1]), int(summary[0] or 0),
+        written = run.store.replace(merged, *target)
+        src = delivered.agg(F.count(F.lit(1)), F.count_if(F.col(f"`{keys[0]}`").isNull())).collect()[0]
+        out.append((target[0], target[1], ",".join(keys), int(src[0]), int(src[1]), int(summary[0] or 0),
                     int(summary[1] or 0), written))
     return spark.createDataFrame(
         out, "DestinationSchema string, DestinationTable string, KeyColumn string, SourceRows bigint, "

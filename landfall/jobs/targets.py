@@ -121,3 +121,35 @@ def member_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ClusterSize"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("member_id"), F.col("label").alias("ClusterId"), "ClusterSize")
+
+
+CLAIM_TARGET, COVERAGE_TARGET = ("dw", "Claim"), ("dw", "MemberCoverage")
+
+
+def uncovered_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows of the active load for services on days when the member had no coverage.
+
+    Only the two targets' entities are loaded.  Id, FullFilePath and RecordNo say where a claim came from.
+    """
+    run = loads.table_run(spark, folder)
+    target = F.struct("DestinationSchema", "DestinationTable")
+    wanted = [F.struct(F.lit(s), F.lit(t)) for s, t in (CLAIM_TARGET, COVERAGE_TARGET)]
+    ents, matched = loads.selection(run, loads.lake_active(run).where(target.isin(*wanted)))
+    result = loader.run_load(spark, run.zone, ents, matched, run.store, run.audit_path)
+
+    def rows(of, columns):
+        """The target's rows with their origin; columns it lacks are NULL."""
+        kept = [e for e in ents if e.id in result.survivors.get(of, [])]
+        frames = []
+        for e in kept:
+            frame, _ = loader.entity_frame(spark, run.zone, e, matched[e.id], numbered=True)
+            typed = loads.convert.target_row(frame, ["FullFilePath", "RecordNo"], e.mapping)
+            frames.append(typed.select(F.lit(e.id).alias("Id"), "FullFilePath", "RecordNo", *[
+                (F.col(f"`{c}`") if c in typed.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]))
+        fields = ", ".join(f"{c} {t}" for c, t in columns.items())
+        return loads.union_all(frames, spark.createDataFrame([], f"Id int, FullFilePath string, RecordNo bigint, {fields}"))
+
+    claims = rows(CLAIM_TARGET, {"claim_id": "bigint", "member_id": "bigint", "service_date": "date"})
+    coverage = rows(COVERAGE_TARGET, {"member_id": "bigint", "coverage_start": "date", "coverage_end": "date"})
+    return ops.uncovered(claims, coverage).select(
+        "Id", "FullFilePath", "RecordNo", "claim_id", "member_id", "service_date")

@@ -141,6 +141,22 @@ def unaudited_files(pairs: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
+def audit_gaps(audit: DataFrame, csv_files: DataFrame) -> DataFrame:
+    """Files newer than a target's last successful load of their name, without a later audit row.
+
+    The audit is reduced to one row per (target, name) and per (target, path) before the joins.
+    """
+    last = audit.where(is_success()).groupBy("DestinationTable", "SourceTable").agg(
+        F.max("LoadStartDate").alias("LastSuccess"))
+    mentioned = audit.where(F.col("SourcePath").isNotNull()).groupBy(
+        "DestinationTable", F.col("SourcePath").alias("FullFilePath")).agg(F.max("LoadStartDate").alias("_mentioned"))
+    files = csv_files.select(F.col("FileName").alias("SourceTable"), "FullFilePath", "LastModifiedDateTime").distinct()
+    newer = files.join(last, "SourceTable").where(F.col("LastModifiedDateTime") > F.col("LastSuccess"))
+    return newer.join(mentioned, ["DestinationTable", "FullFilePath"], "left").where(
+        F.col("_mentioned").isNull() | (F.col("_mentioned") <= F.col("LastSuccess"))
+    ).select("DestinationTable", "SourceTable", "FullFilePath", "LastModifiedDateTime", "LastSuccess")
+
+
 def source_target_reconciliation(
     pairs: DataFrame, audit: DataFrame, record_counts: DataFrame
 ) -> DataFrame:

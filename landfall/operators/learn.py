@@ -15,7 +15,7 @@ whether a load fails or stops from its size and the history of its target and fi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = {
@@ -96,10 +96,34 @@ def failure_features(frame: DataFrame) -> DataFrame:
     return frame.select(
         "*",
         F.log1p(F.coalesce(F.col("Records"), F.lit(0)).cast("double")).alias("f_size"),
-        F.coalesce(F.col("target_rate"), F.lit(0.0)).alias("f_target"),
-        F.coalesce(F.col("name_rate"), F.lit(0.0)).alias("f_name"),
+        F.coalesce(F.col("target_rate"), F.lit(PRIOR_RATE)).alias("f_target"),
+        F.coalesce(F.col("name_rate"), F.lit(PRIOR_RATE)).alias("f_name"),
     )
 
 
-def smoothed_rate(failures: Column, loads: Column, prior: float, weight: float = 2.0) -> Column:
-    return (failures + F.lit(prior * weight)) / (loads + F.lit(weight))
+#: Failure rate assumed for a target or file name without earlier loads, and its weight in loads.
+PRIOR_RATE, PRIOR_LOADS = 0.1, 2.0
+
+
+def smoothed_rate(failures: Column, loads: Column) -> Column:
+    return (failures + F.lit(PRIOR_RATE * PRIOR_LOADS)) / (loads + F.lit(PRIOR_LOADS))
+
+
+def earlier_rates(runs: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key`` and Day: the failure rate of the key's loads on earlier days.
+
+    ``runs`` has Day and label (1.0 for a failure).  Loads are summed by day before they are
+    put in order, so a key costs one row per day, however often it was loaded.
+    """
+    daily = runs.where("Day IS NOT NULL").groupBy(key, "Day").agg(
+        F.sum("label").alias("_failures"), F.count("*").alias("_loads"))
+    before = Window.partitionBy(key).orderBy("Day").rowsBetween(Window.unboundedPreceding, -1)
+    failures, loads = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_failures", "_loads"))
+    return daily.select(key, "Day", smoothed_rate(failures, loads).alias(name))
+
+
+def training_features(runs: DataFrame) -> DataFrame:
+    """Features of past loads, from what was known before each load's day."""
+    return failure_features(
+        runs.join(earlier_rates(runs, "DestinationTable", "target_rate"), ["DestinationTable", "Day"], "left")
+        .join(earlier_rates(runs, "FileName", "name_rate"), ["FileName", "Day"], "left"))

@@ -162,3 +162,21 @@ def connected_components(spark: SparkSession, ids: DataFrame, links: DataFrame)
         labels = updated
         if changed == 0:
             return labels
+
+
+def uncovered(claims: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Claims (member_id, service_date, ...) for days on which no coverage row covers the member.
+
+    ``coverage`` has member_id, coverage_start and coverage_end (NULL: still going on).  Both sides
+    are first reduced to distinct days per member, so a member with very many rows is compared
+    day by day and not row by row.
+    """
+    dated = claims.where("member_id IS NOT NULL AND service_date IS NOT NULL")
+    spans = coverage.where("member_id IS NOT NULL AND coverage_start IS NOT NULL").groupBy(
+        "member_id", "coverage_start").agg(
+        F.max("coverage_end").alias("_end"), F.bool_or(F.col("coverage_end").isNull()).alias("_open"))
+    covered = dated.select("member_id", "service_date").distinct().alias("c").join(
+        spans.alias("s"), (F.col("c.member_id") == F.col("s.member_id"))
+        & (F.col("coverage_start") <= F.col("service_date"))
+        & (F.col("_open") | (F.col("_end") >= F.col("service_date"))), "left_semi")
+    return dated.join(covered, ["member_id", "service_date"], "left_anti")

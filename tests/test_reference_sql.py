@@ -33,6 +33,7 @@ CASES = {
     "orphan_files": (inventory.orphan_files, inventory.ORPHAN_FILES_SQL),
     "missing_source_files": (inventory.missing_source_files, inventory.MISSING_SOURCE_FILES_SQL),
     "unaudited_files": (inventory.unaudited_files, inventory.UNAUDITED_FILES_SQL),
+    "audit_gap_report": (inventory.audit_gap_report, inventory.AUDIT_GAP_REPORT_SQL),
     "target_freshness": (inventory.target_freshness, inventory.TARGET_FRESHNESS_SQL),
     "file_row_counts": (inventory.file_row_counts, inventory.FILE_ROW_COUNTS_SQL),
     "redelivered_files": (inventory.redelivered_files, inventory.REDELIVERED_FILES_SQL),
