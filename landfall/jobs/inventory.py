@@ -64,6 +64,18 @@ def unaudited_files(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unaudited_files(_selected_pairs(spark, folder), tables.audit_log(spark, folder))
 
 
+def target_schema_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a load: how the tables behind its targets differ from what the mappings declare.
+
+    Covers the active entities with a valid mapping and at least one matched file; nothing is written.
+    """
+    entities, mappings = tables.entities(spark, folder), tables.mappings(spark, folder)
+    invalid = control.plan_validation(entities, mappings).select("Id")
+    matched = entity_file_match(spark, folder).select("Id")
+    chosen = control.lake_active_entities(entities).join(invalid, "Id", "left_anti").join(matched, "Id", "left_semi")
+    return control.schema_differences(chosen, mappings, tables.target_columns(spark, folder))
+
+
 def audit_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files that arrived after a target's last successful load of their name and that no later load names.
 

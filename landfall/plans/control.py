@@ -216,6 +216,30 @@ def plan_validation(entities: DataFrame, mappings: DataFrame) -> DataFrame:
     return no_mapping.unionByName(duplicate).unionByName(unknown).unionByName(missing).distinct()
 
 
+def schema_differences(entities: DataFrame, mappings: DataFrame, table_columns: DataFrame) -> DataFrame:
+    """Differences between each entity's declared columns and those its target table has now.
+
+    ``table_columns`` has TableSchema, TableName, ColumnName and DataType.  Columns pair up by name,
+    trimmed and ignoring case.  Difference: missing (not in the table), extra (not in the mapping) or
+    type (another Spark type or text length, or a type without a mapping).
+    """
+    keys = ["Id", "DestinationSchema", "DestinationTable", "_name"]
+    declared = entity_field_join(entities.select("Id", *MAPPING_KEYS), mappings).select(
+        *keys[:3], F.lower(F.trim("DestinationColumn")).alias("_name"),
+        F.col("DestinationColumn").alias("MappedColumn"), F.col("DestinationDataType").alias("DeclaredType"))
+    existing = entities.select(*keys[:3]).join(table_columns.select(
+        F.col("TableSchema").alias("DestinationSchema"), F.col("TableName").alias("DestinationTable"),
+        F.lower(F.trim("ColumnName")).alias("_name"), F.col("ColumnName").alias("TableColumn"),
+        F.col("DataType").alias("TableType")), ["DestinationSchema", "DestinationTable"])
+    spark_types = [resolve_type_col(F.col(c)) for c in ("DeclaredType", "TableType")]
+    lengths = [F.regexp_extract(normalized_declared_col(F.col(c)), r"\((\d+)\)", 1) for c in ("DeclaredType", "TableType")]
+    agree = (spark_types[0] == spark_types[1]) & ((spark_types[0] != "string") | (lengths[0] == lengths[1]))
+    difference = (F.when(F.col("TableColumn").isNull(), "missing").when(F.col("MappedColumn").isNull(), "extra")
+                  .when(~F.coalesce(agree, F.lit(False)), "type"))
+    return declared.join(existing, keys, "full").withColumn("Difference", difference).where("Difference IS NOT NULL").select(
+        *keys[:3], "MappedColumn", "TableColumn", "DeclaredType", "TableType", "Difference")
+
+
 # ---------------------------------------------------------------- scheduling views
 
 def load_waves(selected: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ MARKERS = "job_markers"
 FILES = "landing_files"
 LINES = "landed_records"
 AUDIT = "load_audit"
+TARGET_COLUMNS = "target_columns"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +43,7 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, AUDIT)
+
+
+def target_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TARGET_COLUMNS)
