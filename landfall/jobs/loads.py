@@ -213,15 +213,21 @@ def derived_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per (entity, mapping row): cells, missing source values, failed and converted ones."""
+    """Per (entity, mapping row): cells, missing source values, failed and converted ones.
+
+    Entities without a matched file have zero counts.
+    """
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
-    c = cells(run, ents, matched, numbered=False)
-    return c.groupBy("Id", "DestinationTable", "ColumnIndex", "DestinationColumn").agg(
+    counts = cells(run, ents, matched, numbered=False).groupBy("Id", "ColumnIndex").agg(
         F.count(F.lit(1)).alias("Cells"),
         F.count_if("SourceNull").alias("SourceNulls"),
         F.count_if("Failed").alias("Failed"),
-    ).select(
+    )
+    mapped = spark.createDataFrame(
+        [(e.id, e.table, c.index, c.name) for e in ents if e.valid for c in e.mapping.columns],
+        "Id int, DestinationTable string, ColumnIndex int, DestinationColumn string")
+    return mapped.join(counts, ["Id", "ColumnIndex"], "left").fillna(0, ["Cells", "SourceNulls", "Failed"]).select(
         "Id", "DestinationTable", "DestinationColumn", "Cells", "SourceNulls", "Failed",
         (F.col("Cells") - F.col("SourceNulls") - F.col("Failed")).alias("Converted"),
     )

@@ -24,7 +24,7 @@ def test_cells_cover_every_record_and_column(spark, folder, active):
     counts = loads.cast_failure_counts(spark, folder)
     records = {r.Id: r.n for r in active.groupBy("Id").agg(F.sum("SourceDataCount").alias("n")).collect()}
     for r in counts.collect():
-        assert r.Cells == records[r.Id]
+        assert r.Cells == records.get(r.Id, 0)
         assert r.Cells == r.SourceNulls + r.Failed + r.Converted
 
 
@@ -74,3 +74,14 @@ def test_incremental_takes_only_files_after_the_watermark(spark, folder):
     late = taken.join(files, "FullFilePath").join(marks, "DestinationTable", "left").where(
         F.col("wm").isNotNull() & (F.col("LastModifiedDateTime") <= F.col("wm")))
     assert late.count() == 0
+
+
+def test_failure_counts_name_entities_without_files(spark, sf001):
+    run = loads.table_run(spark, sf001)
+    entities, matched = loads.selection(run, loads.lake_active(run))
+    columns = {(e.id, c.name) for e in entities if e.valid for c in e.mapping.columns}
+    rows = {(r.Id, r.DestinationColumn): r for r in loads.cast_failure_counts(spark, sf001).collect()}
+    assert set(rows) == columns
+    waiting = {key for key in columns if not matched.get(key[0])}
+    assert waiting
+    assert all(rows[key][3:] == (0, 0, 0, 0) for key in waiting)
