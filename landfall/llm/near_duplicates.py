@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
-from landfall.llm.shingles import shingle_set
+from landfall.llm.shingles import mix, shingle_set
 from landfall.llm.tables import materialize
 
 BANDS, ROWS = 32, 4
@@ -32,18 +32,25 @@ SLACK = 4.5
 SIEVE_BITS = 1 << 25
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (HASHES, 2), dtype=np.uint64)
+_ROW_KEYS = np.random.default_rng(8).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of many universal hash functions over the set, cut to 16 bits."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key of each band and one byte of each minimum, for estimates.
+
+    Both are hashes of whole minima.  In a large set all minima are small, so their leading bits
+    alone would agree between unrelated texts.
+    """
     low = shingles & np.uint64(0xFFFFFFFF)
-    best = np.full(HASHES, 0xFFFF, np.uint16)
+    best = np.full(HASHES, 2**64 - 1, np.uint64)
     for start in range(0, len(low), 4096):
         part = low[start : start + 4096]
         values = part * _FACTORS[:, :1]
         values += _FACTORS[:, 1:]
-        np.minimum(best, (values.min(axis=1) >> np.uint64(48)).astype(np.uint16), out=best)
-    return best
+        np.minimum(best, values.min(axis=1), out=best)
+    best = mix(best)
+    bands = mix((best.reshape(BANDS, ROWS) * _ROW_KEYS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
+    return bands.view(np.int64), best.astype(np.uint8)
 
 
 def _sketcher(words: int):
@@ -53,24 +60,17 @@ def _sketcher(words: int):
             for text in batch["text"]:
                 found = shingle_set(text, words)
                 if len(found):
-                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 signature(found).tobytes()))
+                    bands, short = signature(found)
+                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands, short.tobytes()))
                 else:
-                    rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "fingerprint", "signature"])
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "fingerprint", "bands", "bytes"])
             out.insert(0, "id", batch["id"].array)
             yield out
 
     return sketch
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """One row per node and band: the bucket it falls into."""
-    size = 2 * ROWS
-    keys = [F.xxhash64(F.lit(i), F.substring("signature", 1 + i * size, size)) for i in range(BANDS)]
-    return nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-
-
 def _sifted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``table`` without most rows whose key isn't in ``wanted``, so that a join shuffles fewer.
 
@@ -92,9 +92,7 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
         a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, HASHES) for x in (left, right))
         return pd.Series((a == b).mean(axis=1) >= least)
 
-    # One byte of each minimum is enough for an estimate.
-    low_bytes = F.concat(*[F.substring("signature", 2 * i + 1, 1) for i in range(HASHES)])
-    short = materialize(nodes.select("node", low_bytes.alias("bytes")), "signatures")
+    short = nodes.select("node", "bytes")
     pairs = materialize(pairs, "pairs")
     left = short.withColumnRenamed("bytes", "_left")
     right = short.select(F.col("node").alias("center"), F.col("bytes").alias("_right"))
@@ -153,11 +151,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     sketches = materialize(docs.mapInPandas(
-        _sketcher(words), "id long, n_shingles long, fingerprint binary, signature binary"), "sketches")
+        _sketcher(words), "id long, n_shingles long, fingerprint binary, bands array<long>, bytes binary"), "sketches")
     nodes = materialize(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("fingerprint").agg(
-        F.min("id").alias("node"), F.first("signature").alias("signature")), "nodes")
+        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "bytes")]), "nodes")
 
-    buckets = _buckets(nodes)
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     draw = F.struct(F.xxhash64("bucket", "node").alias("h"), "node")
     centres = buckets.groupBy("bucket").agg(
         F.min("node").alias("first"), F.min(draw)["node"].alias("low"), F.max(draw)["node"].alias("high"),

@@ -86,6 +86,12 @@ def test_near_duplicates_against_brute_force(spark):
     assert [r["n_shingles"] for r in found] == [len(s) for s in sets]
 
 
+def test_unrelated_long_texts_share_no_band():
+    random = np.random.default_rng(5)
+    bands = [near_duplicates.signature(random.integers(0, 2**64, 400_000, dtype=np.uint64))[0] for _ in range(8)]
+    assert len(np.unique(bands)) == 8 * near_duplicates.BANDS
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).selectExpr("id AS left", "id + 1 AS right").union(spark.createDataFrame([(5, 5), (None, 7)], "left long, right long"))
     found = connected_components(chain).collect()
