@@ -4,8 +4,9 @@ Documents with equal shingle sets are first merged into one node.  Nodes that ag
 band of MinHash minima meet in a bucket, where each is compared with few centres and not
 with all others: first with the bucket's smallest node, which connects large groups of
 copies; later with two centres drawn anew for each band, for pairs that are still in
-different components.  A pair must pass the signatures' estimate and then the comparison of
-the full shingle sets.
+different components.  Such a pair must pass the signatures' estimate and then the comparison
+of the full shingle sets.  At last, all nodes of a bucket that are still in different components
+are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 #: Members of one centre that are compared in one group.
 CHUNK = 64
+#: Shingles of the centres that one task holds; a longer text is held by itself.
+CHUNK_SHINGLES = 2_000_000
 #: Standard deviations by which an estimate may fall short of the threshold.
 SLACK = 4.5
 #: Bits of the map that tells which rows a join may need; it has at most a 64th as many rows.
@@ -139,6 +142,76 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -
             .mapInPandas(_confirmer(words, threshold), "center long, node long"))
 
 
+def _meeter(words: int, threshold: float):
+    percent = round(threshold * 100)
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, centres, index = None, [], None
+        for batch in batches:
+            links = []
+            for bucket, row, column, is_member, node, component, text in batch.itertuples(index=False, name=None):
+                if current != (bucket, row, column):
+                    current, centres, index = (bucket, row, column), [], None
+                found = shingle_set(text, words)
+                if not is_member:
+                    centres.append((node, component, found))
+                    continue
+                if not centres:
+                    continue
+                if index is None:
+                    nodes, components = (np.array([c[i] for c in centres]) for i in (0, 1))
+                    sizes = np.array([len(c[2]) for c in centres])
+                    shingles = np.concatenate([c[2] for c in centres])
+                    order = np.argsort(shingles, kind="stable")
+                    index, owners = shingles[order], np.repeat(np.arange(len(centres)), sizes)[order]
+                    centres = [None]  # The index holds all that is needed of them.
+                begin = np.searchsorted(index, found)
+                count = np.searchsorted(index, found, "right") - begin
+                # Places begin, begin + 1, ... of each shingle that centres have as well.
+                places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+                both = np.bincount(owners[places], minlength=len(nodes))
+                near = (100 * both >= percent * (sizes + len(found) - both)) & (components != component)
+                links += [(center, node) for center in nodes[near].tolist()]
+            yield pd.DataFrame(links, columns=["center", "node"]).astype("int64")
+
+    return meet
+
+
+def remaining_links(members: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (center, node) between all nodes of a bucket that are in different components.
+
+    ``members`` has the columns bucket, node, component and n_shingles.  All nodes outside a bucket's
+    most frequent component are compared with all nodes of the bucket.  The two sides are dealt into
+    the rows and columns of a grid, so that no task holds or reads a whole bucket; a task has one
+    row's shingles in memory and reads the column's texts one by one.  The sides of the grid grow with
+    the square root of the bucket, and with them the copies of each text.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+    ).where("n > main.n").select(
+        "bucket", F.col("main.component").alias("main"),
+        F.greatest(F.ceil(F.sqrt((F.col("n") - F.col("main.n")) / CHUNK)),
+                   F.ceil((F.col("size") - F.col("main.size")) / CHUNK_SHINGLES)).alias("rows"),
+        F.ceil(F.sqrt(F.col("n") / CHUNK)).alias("columns"))
+    dealt = members.join(buckets, "bucket")
+    row, column = (F.pmod(F.xxhash64("node", F.lit(c)), c) for c in ("rows", "columns"))
+
+    def each(count):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    centres = dealt.where("component != main").select(
+        "bucket", row.alias("row"), each("columns").alias("column"), F.lit(False).alias("is_member"),
+        F.col("node").alias("id"), "component")
+    others = dealt.select("bucket", each("rows").alias("row"), column.alias("column"), F.lit(True).alias("is_member"),
+                          F.col("node").alias("id"), "component")
+    wanted = materialize(centres.union(others), "comparisons")
+    texts = _sifted(docs, "id", wanted).join(wanted, "id").select(
+        "bucket", "row", "column", "is_member", "id", "component", "text")
+    return (texts.repartition("bucket", "row", "column").sortWithinPartitions("bucket", "row", "column", "is_member")
+            .mapInPandas(_meeter(words, threshold), "center long, node long"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     words: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
@@ -175,7 +248,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .where(F.coalesce("_node", "node") != F.coalesce("_center", "center")).select("center", "node"))
     apart = materialize(_plausible(apart, nodes, threshold), "apart")
     if not apart.isEmpty():
-        more = materialize(confirmed(apart, docs, words, threshold), "confirmed")
+        links = links.union(materialize(confirmed(apart, docs, words, threshold), "confirmed"))
+        labels = connected_components(links)
+
+    # Centres have met all others of their bucket; the rest meets here, as far as it isn't connected yet.
+    rest = meetings.where("node NOT IN (first, low, high)").select(F.xxhash64("first", "low", "high").alias("bucket"), "node")
+    rest = materialize(rest.join(labels, "node", "left").join(nodes.select("node", "n_shingles"), "node").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"), "n_shingles"), "rest")
+    more = materialize(remaining_links(rest, docs, words, threshold), "confirmed")
+    if not more.isEmpty():
         labels = connected_components(links.union(more))
 
     components = nodes.join(labels, "node", "left").select(

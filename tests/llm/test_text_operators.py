@@ -92,6 +92,14 @@ def test_unrelated_long_texts_share_no_band():
     assert len(np.unique(bands)) == 8 * near_duplicates.BANDS
 
 
+def test_near_duplicates_within_a_large_family(spark):
+    """Texts on one template at 0.74 to each other, each with one partner at 0.79."""
+    template = " ".join(f"t{i}" for i in range(204))
+    texts = [" ".join([template, *(f"pair{i // 2}x{k}" for k in range(7)), *(f"own{i}x{k}" for k in range(28))]) for i in range(600)]
+    found = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).selectExpr("id AS left", "id + 1 AS right").union(spark.createDataFrame([(5, 5), (None, 7)], "left long, right long"))
     found = connected_components(chain).collect()
