@@ -1,6 +1,6 @@
 """Removal of passages that several documents share, by windows of consecutive lines.
 
-Every window of three lines that aren't blank is hashed.  Where a window occurs more than
+Every window of three lines that aren't blank is hashed; a text with fewer is one window.  Where a window occurs more than
 once, each place but the first is covered from its first line to its last; covered places
 that touch or overlap merge, and their lines go.
 """
@@ -23,16 +23,17 @@ def repeated_places(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     lines = docs.select("id", "digest", F.split("text", "\n").alias("lines")).select(
         "id", "digest", F.filter(F.transform("lines", lambda line, i: F.struct(
             i.alias("i"), F.trim(line).alias("line"))), lambda x: x["line"] != "").alias("lines"))
-    hashed = lines.where(F.size("lines") >= width).select("id", "digest", F.transform("lines", lambda x: F.struct(
+    hashed = lines.where(F.size("lines") > 0).select("id", "digest", F.transform("lines", lambda x: F.struct(
         x["i"].alias("i"), F.xxhash64(x["line"]).alias("a"), F.xxhash64(F.lit(7), x["line"]).alias("b"))).alias("lines"))
 
     def window(i):
+        # Lines that a shorter text doesn't have are null, which the hashes and greatest() leave out.
         rows = [F.get("lines", i + k) for k in range(width)]
         return F.struct(F.xxhash64(*[r["a"] for r in rows]).alias("h1"), F.xxhash64(*[r["b"] for r in rows]).alias("h2"),
-                        rows[0]["i"].alias("first"), rows[-1]["i"].alias("last"))
+                        rows[0]["i"].alias("first"), F.greatest(*[r["i"] for r in rows], rows[0]["i"]).alias("last"))
 
     places = hashed.select("id", "digest", F.explode(
-        F.transform(F.sequence(F.lit(0), F.size("lines") - width), window)).alias("w")).select("id", "digest", "w.*")
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size("lines") - width, F.lit(0))), window)).alias("w")).select("id", "digest", "w.*")
     firsts = places.groupBy("h1", "h2").agg(
         F.min(F.struct("id", "digest", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
     return places.join(firsts, ["h1", "h2"]).where(
@@ -44,7 +45,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """``docs`` with later occurrences of repeated passages taken out, and a count ``removed_lines``.
 
     All columns and all rows stay, also a row whose text becomes empty.  Texts that are null or have
-    fewer than ``width`` lines with visible characters are unchanged.  Rows that share an id and a text
+    no visible characters are unchanged.  A text with fewer than ``width`` visible lines goes if an earlier
+    text consists of the same lines.  Rows that share an id and a text
     count as one document and get the same result; a null id comes before all others.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("id"),

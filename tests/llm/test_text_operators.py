@@ -47,10 +47,10 @@ def test_line_dedup_against_brute_force(spark):
         lines = text.split("\n")
         filled = [(i, x.strip()) for i, x in enumerate(lines) if x.strip()]
         covered = set()
-        for k in range(len(filled) - 2):
+        for k in range(max(len(filled) - 2, min(len(filled), 1))):
             window = tuple(x for _, x in filled[k : k + 3])
             if window in seen:
-                covered.update(range(filled[k][0], filled[k + 2][0] + 1))
+                covered.update(range(filled[k][0], filled[k : k + 3][-1][0] + 1))
             seen.add(window)
         expected.append("\n".join(x for i, x in enumerate(lines) if i not in covered))
     found = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
