@@ -17,6 +17,12 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Label, keyword and name of each license, as a regular expression over words with single blanks.
 #: A license stands before those whose names lie within its own.
 LICENSES = """
+agpl-3.0 | affero | (gnu )?affero general public licen[sc]e as published by the free software foundation( inc)? (either )?version 3( of the licen[sc]e)?
+lgpl-3.0 | lesser | (gnu )?lesser general public licen[sc]e as published by the free software foundation( inc)? (either )?version 3( of the licen[sc]e)?
+lgpl-2.1 | lesser | (gnu )?lesser general public licen[sc]e as published by the free software foundation( inc)? (either )?version 2 1( of the licen[sc]e)?
+lgpl-2.0 | library | (gnu )?library general public licen[sc]e as published by the free software foundation( inc)? (either )?version 2( of the licen[sc]e)?
+gpl-3.0 | general public | (gnu )?general public licen[sc]e as published by the free software foundation( inc)? (either )?version 3( of the licen[sc]e)?
+gpl-2.0 | general public | (gnu )?general public licen[sc]e as published by the free software foundation( inc)? (either )?version 2( of the licen[sc]e)?
 agpl-3.0 | affero | (gnu )?affero general public licen[sc]e( (version |v )?3( 0)?)?( only| or later)?
 agpl-3.0 | agpl | agpl ?(v ?)?(3( 0)?)?( only| or later)?
 lgpl-3.0 | lesser | (gnu )?lesser general public licen[sc]e (version |v ?)3( 0)?( or later)?
@@ -31,6 +37,8 @@ gpl-1.0 | general public | (gnu )?general public licen[sc]e (version |v ?)1( 0)?
 gpl | general public | (gnu )?general public licen[sc]e
 gpl-3.0 | gpl | gpl ?v? ?3( 0)?( only| or later)?
 gpl-2.0 | gpl | gpl ?v? ?2( 0)?( only| or later)?
+lgpl | lgpl | lgpl
+gpl | gpl | gpl
 gfdl | documentation | (gnu )?free documentation licen[sc]e( (version |v ?)1 [123])?( or later)?
 gfdl | gfdl | gfdl( 1 [123])?
 apache-2.0 | apache | apache (software )?licen[sc]e (version |v ?)?2( 0)?
@@ -48,12 +56,16 @@ mit | mit | (the )?mit (x11 )?licen[sc]e
 mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy
 x11 | x11 | x11 licen[sc]e
 isc | isc | isc licen[sc]e
-isc | permission to use | permission to use copy modify and or distribute this software for any purpose
+isc | permission to use | permission to use copy modify and (or )?distribute this software for any purpose
 mpl-2.0 | mozilla | mozilla public licen[sc]e (version |v ?)?2( 0)?
 mpl-1.1 | mozilla | mozilla public licen[sc]e (version |v ?)?1 1
 mpl-1.0 | mozilla | mozilla public licen[sc]e (version |v ?)?1 0
 mpl | mozilla | mozilla public licen[sc]e
-mpl-2.0 | mpl | mpl ?2 0
+mpl-2.0 | mpl | mpl ?v? ?2( 0)?
+mpl-1.1 | mpl | mpl ?v? ?1 1
+mpl | mpl | mpl
+epl-2.0 | epl | epl ?v? ?2( 0)?
+epl-1.0 | epl | epl ?v? ?1( 0)?
 epl-2.0 | eclipse | eclipse public licen[sc]e (version |v ?)?2( 0)?
 epl-1.0 | eclipse | eclipse public licen[sc]e (version |v ?)?1( 0)?
 epl | eclipse | eclipse public licen[sc]e
@@ -97,7 +109,7 @@ cdla-sharing-1.0 | community data | community data licen[sc]e agreement sharing(
 ogl-3.0 | open government | open government licen[sc]e( (version |v ?)?3( 0)?)?
 ogl | open government | open government licen[sc]e
 etalab-2.0 | etalab | (licence ouverte etalab|etalab open licen[sc]e)( (version |v ?)?2( 0)?)?
-openrail | rail | (creativeml )?open rail( m)?( licen[sc]e)?
+openrail | rail | (creativeml |bigscience |bigcode )?open ?rail( m)?( licen[sc]e)?
 llama | llama | llama [1-9]( [0-9])? community licen[sc]e( agreement)?
 cecill-2.1 | cecill | cecill( (version |v ?)?2 1)?
 mulan-psl-2.0 | mulan | mulan (permissive software licen[sc]e|psl)( (version |v ?)?2)?
@@ -118,6 +130,29 @@ creative-commons | creative commons | creative commons( licen[sc]e)?
 public-domain | public domain | (in|into|to) the public domain
 """.strip()
 
+#: Short names that mean a license only after a grant's wording.
+SHORT_NAMES = """
+apache | apache | apache
+bsd | bsd | bsd
+mit | mit | mit
+isc | isc | isc
+epl | epl | epl
+eupl | eupl | eupl
+cddl | cddl | cddl
+zlib | zlib | zlib
+""".strip()
+
+#: Sentences of the licenses' own texts, which needn't name them.
+WORDINGS = """
+bsd | redistribution and use | redistribution and use in source and binary forms
+bsd-3-clause | neither the name | neither the names? of .{1,200}? may be used to endorse or promote products
+bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software
+bsl-1.0 | permission is hereby | permission is hereby granted free of charge to any person or organization obtaining a copy
+zlib | altered source | altered source versions must be plainly marked as such
+unlicense | unencumbered | this is free and unencumbered software( released into the public domain)?
+cc0-1.0 | waived all | waived all copyright and related or neighbou?ring rights
+""".strip()
+
 #: Wordings that need no license's name, after all others.
 NOTICES = """
 proprietary | confidential | (proprietary and confidential|confidential and proprietary)
@@ -131,15 +166,17 @@ spdx | spdx | spdx licen[sc]e identifier
 GRANTS = ("(licen[sc]ed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?",
           "spdx licen[sc]e identifier ", "licen[sc]e ")
 
-GATE = "licen[sc]|copyright|proprietary|public domain|creative commons|permission| cc | cc0 |attribution|gpl|gfdl|spdx|bsd|wtfpl|mpl|cecill|apache 2|open rail|mulan| mit 0 "
+GATE = "licen[sc]|copyright|proprietary|public domain|creative commons|permission| cc | cc0 |attribution|gpl|gfdl|spdx|bsd|wtfpl|mpl|cecill|apache 2|open rail|openrail|mulan| mit 0 "
+GATE += "|redistribution and|neither the name|advertising materials|altered source|unencumbered| epl|under (the )?(terms of )?(the )?(apache|mit|isc|eupl|cddl|zlib) "
 
 
 def signatures() -> list[tuple[str, str, str, bool]]:
-    """(label, keyword, pattern, is a grant) in order: each grant's wording with every name, then the bare names."""
-    names = [[x.strip() for x in line.split(" | ")] for line in LICENSES.splitlines()]
-    notices = [[x.strip() for x in line.split(" | ")] for line in NOTICES.splitlines()]
+    """(label, keyword, pattern, is a grant) in order: own texts, each grant's wording with every name, the bare names."""
+    wordings, names, short, notices = ([[x.strip() for x in line.split(" | ")] for line in rules.splitlines()]
+                                       for rules in (WORDINGS, LICENSES, SHORT_NAMES, NOTICES))
     grant = "|".join(GRANTS)
-    return ([(label, word, f" ({grant})({name}) ", True) for label, word, name in names]
+    return ([(label, word, f" ({name}) ", True) for label, word, name in wordings]
+            + [(label, word, f" ({grant})({name}) ", True) for label, word, name in [*names, *short]]
             + [(label, word, f" ({name}) ", False) for label, word, name in [*names, *notices]])
 
 

@@ -148,6 +148,32 @@ def test_license_notices(spark, odd):
     assert licenses.license_notices(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("notice,label", [
+    ("This program is released under the GPL.", "gpl"),
+    ("The library is distributed under the LGPL", "lgpl"),
+    ("Released under the MIT.", "mit"),
+    ("License: BSD", "bsd"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
+    ("All advertising materials mentioning features or use of this software must display the following", "bsd-4-clause"),
+    ("CreativeML OpenRAIL-M", "openrail"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gpl-3.0"),
+    ("GNU General Public License as published by the Free Software Foundation; version 2 of the License", "gpl-2.0"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+    ("GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "agpl-3.0"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("Altered source versions must be plainly marked as such, and must not be misrepresented", "zlib"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy", "bsl-1.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee", "isc"),
+    ("has waived all copyright and related or neighboring rights to this work", "cc0-1.0"),
+    ("available under the MPL", "mpl"),
+    ("available under the EPL", "epl"),
+])
+def test_common_notices(spark, notice, label):
+    found = licenses.license_notices(table(spark, [notice])).first()["licenses"]
+    assert label in found["labels"]
+
+
 def test_license_patterns_compile():
     for _, word, pattern, _ in licenses.signatures():
         assert word and re.compile(pattern)
