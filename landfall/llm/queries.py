@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontaminate, languages, licenses, line_dedup, near_duplicates, packing, quality, top_products, url_rules
+from landfall.llm import decontaminate, exact_dedup, languages, licenses, line_dedup, near_duplicates, packing, quality, top_products, url_rules
 from landfall.llm.tables import read
 
 #: A document is good from this probability on.
@@ -88,3 +88,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "w.n_words", "w.n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("w.n_hit") > 0).alias("contaminated"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, apart from the case of A-Z, and which one of them stays."""
+    return exact_dedup.exact_duplicates(read(spark, folder, "documents"))
