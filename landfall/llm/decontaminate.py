@@ -69,6 +69,21 @@ class Automaton:
                 for last, (_, (size, items)) in zip(lasts, hits, strict=True) for item in sorted(items, key=str)]
 
 
+def _window_groups(benchmark: DataFrame, id_column: str, text_column: str, width: int) -> list[dict]:
+    """The windows of all items, in groups of bounded size."""
+    groups: list[dict] = [{}]
+    size = 0
+    for item in benchmark.select(F.col(f"`{id_column}`").cast("long"), F.col(f"`{text_column}`")).toLocalIterator():
+        found = windows([tuple(item)], width)
+        size += sum(map(len, found))
+        if size > AUTOMATON_CHARS:
+            groups.append({})
+            size = sum(map(len, found))
+        for pattern, (words, items) in found.items():
+            groups[-1].setdefault(pattern, (words, set()))[1].update(items)
+    return groups
+
+
 _SPANS = "array<struct<first:int,last:int,item:long>>"
 
 
@@ -80,16 +95,7 @@ def benchmark_spans(text: Column | str, benchmark: DataFrame, id_column: str = "
     the driver item by item; its windows are sent out in automata of bounded size, which follow
     each other over the text when there is more than one.
     """
-    groups: list[dict] = [{}]
-    size = 0
-    for item in benchmark.select(F.col(f"`{id_column}`").cast("long"), F.col(f"`{text_column}`")).toLocalIterator():
-        found = windows([tuple(item)], width)
-        size += sum(map(len, found))
-        if size > AUTOMATON_CHARS:
-            groups.append({})
-            size = sum(map(len, found))
-        for pattern, (words, items) in found.items():
-            groups[-1].setdefault(pattern, (words, set()))[1].update(items)
+    groups = _window_groups(benchmark, id_column, text_column, width)
 
     def scan(patterns: dict) -> Column:
         automaton = Automaton(patterns)
@@ -141,3 +147,22 @@ def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def without_spans(text: Column | str, spans: Column | str) -> Column:
     """Each text without the words of its spans."""
     return F.pandas_udf(_without_spans, "string")(text, spans)
+
+
+def cleaned_text(text: Column | str, benchmark: DataFrame, id_column: str = "item_id",
+                 text_column: str = "text", width: int = WINDOW) -> Column:
+    """Each text without the words where windows of benchmark items stand; null where there are none.
+
+    One Python step finds the words and takes them out.  It counts as nondeterministic, so that a filter
+    on its result reads that result and doesn't make Spark search the texts once more.
+    """
+    automata = [Automaton(g) for g in _window_groups(benchmark, id_column, text_column, width)]
+
+    def clean(texts: pd.Series) -> pd.Series:
+        rows = []
+        for text in texts:
+            spans = [(first, last) for a in automata for first, last, _ in a.search(text)]
+            rows.append(remove_spans(text, spans) if spans else None)
+        return pd.Series(rows, dtype=object)
+
+    return F.pandas_udf(clean, "string").asNondeterministic()(text)

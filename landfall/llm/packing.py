@@ -81,8 +81,8 @@ def _packer(tokenizer: str, end_id: int, capacity: int):
             ], columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for key, text in zip(batch["id"].array, batch["text"], strict=True):
-                ids = encode(text) + end
+            for key, ids in zip(batch["id"].array, encode(batch["text"]), strict=True):
+                ids += end
                 docs[count] = (key, ids)
                 waiting.append((count, 0, len(ids) // 4))
                 tokens += len(ids) // 4

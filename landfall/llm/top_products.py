@@ -92,7 +92,7 @@ def search_bucket(queries: Vectors, least: np.ndarray, bucket: Vectors) -> np.nd
                 kept = np.flatnonzero((bound + 1e-9) * queries.lengths[q] * bucket.lengths >= least[q])
             scores = products(queries.take([q]), bucket.take(kept))[0]
             hits = np.flatnonzero((scores >= least[q]) & (bucket.ids[kept] != queries.ids[q]))
-            found.append(np.column_stack([np.full(len(hits), q), bucket.ids[kept][hits], scores[hits]]).astype(np.int64))
+            found.append(np.column_stack([np.full(len(hits), q), bucket.ids[kept][hits], scores[hits].astype(np.int64)]))
         return np.concatenate(found)
     own = queries.take(active)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -100,7 +100,7 @@ def search_bucket(queries: Vectors, least: np.ndarray, bucket: Vectors) -> np.nd
     rows = bucket.take(bucket.lengths >= needed * (1 - 1e-9))
     scores = products(own, rows)
     q, r = np.nonzero((scores >= least[active][:, None]) & (own.ids[:, None] != rows.ids))
-    return np.column_stack([active[q], rows.ids[r], scores[q, r]]).astype(np.int64)
+    return np.column_stack([active[q], rows.ids[r], scores[q, r].astype(np.int64)])
 
 
 def _searcher(blocks: dict[int, tuple[Vectors, np.ndarray]], k: int):

@@ -123,7 +123,7 @@ def test_words_encode_like_whole_texts(text):
     from landfall.llm.tokens import encoder
 
     expected = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder(default_tokenizer()).encode(text), "<u4").tolist() == expected
+    assert np.frombuffer(next(encoder(default_tokenizer()).encode([text])), "<u4").tolist() == expected
 
 
 def test_benchmark_spans_and_their_removal(spark, odd):

@@ -56,3 +56,9 @@ def test_documents_in_token_files(spark, tmp_path):
     rows = token_counts.document_tokens(spark, str(tmp_path), 9, block_tokens=4).collect()
     assert {(r["path"].rsplit("/", 1)[-1], r["document"], r["start"], r["tokens"]) for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_top_products_keeps_large_ids(spark):
+    rows = [(2**62 + i, [float(i), 1.0]) for i in range(30)]
+    found = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 2**62 + 1, k=3)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == [2**62 + 29, 2**62 + 28, 2**62 + 27]
