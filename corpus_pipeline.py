@@ -2,11 +2,15 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of corpus
 tables.  :func:`run` writes each stage's result to shared storage before the next one reads it.
+
+Documents have the columns ``doc_id`` and ``text``; all others are handed on as they are, whatever their names,
+but for ``n_chars``, which follows the text.  Null and empty texts are judged like others and stay unless the
+classifier rejects them.  A column named ``removed_lines`` ends as the count of lines taken out.  Rows that share an id stay or go together.  Every stage takes an empty table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import decontaminate, line_dedup, near_duplicates, packing, quality
@@ -20,17 +24,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.where(quality.quality_score(model, "text") >= GOOD_FROM)
 
 
-def _with_text(docs: DataFrame, text: str, changed: str) -> DataFrame:
-    """Take over a new text where it changed, with its length; documents that have nothing left go."""
-    visible = F.length(F.trim(F.regexp_replace(text, "\\s+", " "))) > 0
-    return docs.where(~F.col(changed) | visible).withColumn(
-        "n_chars", F.when(F.col(changed), F.length(text)).otherwise(F.col("n_chars")))
+def _taken_over(found: DataFrame, row: str, columns: list[str], text: Column, changed: Column) -> DataFrame:
+    """Documents with their new texts and lengths where they changed; those that have nothing left go."""
+    def value(c: str) -> Column:
+        if c == "text":
+            return text
+        old = F.col(f"{row}`{c}`")
+        return F.when(changed, F.length(text)).otherwise(old) if c == "n_chars" else old
+
+    return found.where(~changed | text.rlike(r"\S")).select(*[value(c).alias(c) for c in columns])
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that earlier ones have; those that consisted of them go."""
-    found = line_dedup.remove_repeated_lines(docs).withColumn("changed", F.col("removed_lines") > 0)
-    return _with_text(found, "text", "changed").select(docs.columns)
+    found = line_dedup.remove_repeated_lines(docs)
+    return _taken_over(found, "", docs.columns, F.col("text"), F.col("removed_lines") > 0)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +49,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of benchmark items."""
-    spans = decontaminate.benchmark_spans("text", read(spark, folder, "benchmark"))
-    found = docs.withColumn("spans", spans).withColumn("changed", F.size("spans") > 0).withColumn(
-        "text", F.when(F.col("changed"), decontaminate.without_spans("text", "spans")).otherwise(F.col("text")))
-    return _with_text(found, "text", "changed").select(docs.columns)
+    new = decontaminate.cleaned_text("text", read(spark, folder, "benchmark"))
+    found = docs.select(F.struct("*").alias("row"), new.alias("new"))
+    return _taken_over(found, "row.", docs.columns, F.coalesce("new", "row.text"), F.col("new").isNotNull())
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
