@@ -61,9 +61,13 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def named(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with their keys replaced by ``name``, an integer that grows with the keys' sorted order."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    names = materialize(counts.orderBy(*keys).withColumn("name", F.monotonically_increasing_id()), "names")
+    """``rows`` with their keys replaced by ``name``, an integer that grows with the keys' sorted order.
+
+    Keys are sorted by a hash first, as Spark samples what it sorts by, and whole blocks would fill the driver.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("hash", F.xxhash64(*keys))
+    ordered = counts.repartitionByRange("hash").sortWithinPartitions("hash", *keys).drop("hash")
+    names = materialize(ordered.withColumn("name", F.monotonically_increasing_id()), "names")
     return materialize(join_facts(rows, names, keys).drop(*keys, "n"), "named")
 
 
