@@ -6,9 +6,10 @@ text fields ``_c0, _c1, ...`` (a bare field such as ``_c3`` or an expression suc
 A field beyond the end of a record is NULL.  Neither an expression nor a conversion may
 stop a load: a failure gives NULL, and the cell is counted as failed.
 
-Expressions are analysed with ANSI mode off, so a malformed value inside them
-(``to_date('2024-02-30')``, ``cast('abc' as decimal(10,2))``) evaluates to NULL instead
-of raising for the whole job.  The final conversion is an explicit ``try_cast`` (NULL on
+Casts, date functions and arithmetic inside an expression are replaced by forms that give NULL for a
+malformed value, with a flag that tells such a failure from a value that is missing (see
+:mod:`landfall.functions.attempts`).  Expressions are analysed with ANSI mode off, so other
+functions don't raise for the whole job either.  The final conversion is an explicit ``try_cast`` (NULL on
 failure) or, in strict mode, an ANSI ``cast`` (error on failure).  Everything stays a
 JVM expression, so the projection is code-generated with the scan.
 """
@@ -23,6 +24,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.attempts import Attempt, attempt
 from landfall.functions.types import resolve_type
 
 BARE_FIELD = re.compile(r"^_c(\d+)$")
@@ -98,11 +100,26 @@ def field_frame(records: DataFrame, keys: list[str], width: int) -> DataFrame:
     return records.select(*keys, *[F.get(F.col("Fields"), i).alias(f"_c{i}") for i in range(width)])
 
 
+def _checked(spark: SparkSession, probe: DataFrame, c: MappedColumn) -> Attempt:
+    """The column's expression in a form that can't fail, as far as Spark can analyse that form."""
+    probe.select(F.expr(c.source))
+    if c.bare:
+        return Attempt(c.source, None)
+    tried = attempt(spark, c.source)
+    try:
+        probe.select(F.expr(tried.value), F.expr(tried.failed or "false"))
+    except (AnalysisException, ParseException):
+        return Attempt(c.source, None)
+    return tried
+
+
 def evaluate_sources(
     spark: SparkSession, records: DataFrame, keys: list[str], mapping: EntityMapping
 ) -> tuple[DataFrame, list[bool]]:
     """Evaluate every SourceColumn as ``_r{i}``; return the frame and which ones failed to parse.
 
+    ``_f{i}`` says for which records a derived column's expression failed; its value is NULL there.
+
     An expression that cannot be parsed or resolved gives NULL for every record.  Each
     expression is first checked against an empty frame of the same text fields, which
     is cheap to analyse however large the record plan is.
@@ -115,11 +132,16 @@ def evaluate_sources(
         exprs = []
         for c in mapping.columns:
             try:
-                probe.select(F.expr(c.source))
-                exprs.append(F.expr(c.source).alias(f"_r{c.index}"))
+                tried = _checked(spark, probe, c)
+                value = F.expr(tried.value)
+                if tried.failed:
+                    value = F.when(~F.expr(tried.failed), value)
+                exprs.append(value.alias(f"_r{c.index}"))
+                exprs.append(F.expr(tried.failed or "false").alias(f"_f{c.index}"))
                 broken.append(False)
             except (AnalysisException, ParseException):
                 exprs.append(F.lit(None).cast("string").alias(f"_r{c.index}"))
+                exprs.append(F.lit(True).alias(f"_f{c.index}"))
                 broken.append(True)
         evaluated = base.select(*keys, *[F.col(f"_c{i}") for i in range(mapping.width)], *exprs)
     return evaluated, broken
@@ -133,18 +155,10 @@ def converted(c: MappedColumn, strict: bool = False) -> Column:
 
 
 def failed(c: MappedColumn, broken: bool) -> Column:
-    """True when the cell's expression or conversion failed (value present, result NULL)."""
-    raw = F.col(f"_r{c.index}")
-    conv = converted(c)
+    """True when the cell's expression failed, or its conversion (value present, result NULL)."""
     if broken:
         return F.lit(True)
-    bad_conversion = raw.isNotNull() & conv.isNull()
-    if c.bare or not c.refs:
-        return bad_conversion
-    inputs_present = F.lit(True)
-    for n in sorted(set(c.refs)):
-        inputs_present = inputs_present & F.col(f"_c{n}").isNotNull()
-    return bad_conversion | (raw.isNull() & inputs_present)
+    return F.col(f"_f{c.index}") | (F.col(f"_r{c.index}").isNotNull() & converted(c).isNull())
 
 
 def target_row(evaluated: DataFrame, keys: list[str], mapping: EntityMapping, strict: bool = False) -> DataFrame:
