@@ -94,20 +94,22 @@ def source_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         _selected_pairs(spark, folder), tables.audit_log(spark, folder), counts)
 
 
-def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files whose line sequences are identical, with each group's original and size.
+def repeated_contents(lines: DataFrame) -> DataFrame:
+    """Fingerprints of the line sequences of files that may have identical copies.
 
     Only files sharing an order-blind fingerprint with another file are numbered and
     compared line by line; all other files cost one partial aggregation.
     """
-    lines = csv_lines(spark, folder)
-    candidates = content.bag_fingerprints(lines)
-    lines = lines.join(candidates, "FullFilePath", "left_semi")
-    numbered = records.number_within_files(
+    lines = lines.join(content.bag_fingerprints(lines), "FullFilePath", "left_semi")
+    return content.content_fingerprints(records.number_within_files(
         lines, "FullFilePath", F.shiftright(F.col("LineNo"), records.LINE_BUCKET_BITS),
         [F.col("LineNo")], out="Pos",
-    )
-    return content.redelivered_files(listed_csv_files(spark, folder), content.content_fingerprints(numbered))
+    ))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose line sequences are identical, with each group's original and size."""
+    return content.redelivered_files(listed_csv_files(spark, folder), repeated_contents(csv_lines(spark, folder)))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

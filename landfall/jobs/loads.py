@@ -22,7 +22,7 @@ from landfall.operators.store import FolderStore
 from landfall.plans import control
 from landfall.session import scratch_folder
 from landfall.sources.landing import csv_only
-from landfall.sources.zones import StagedZone, TableZone
+from landfall.sources.zones import InferringZone, StagedZone, TableZone
 
 NAMED_TARGET = "Member"
 
@@ -118,6 +118,23 @@ def load_active(spark: SparkSession, folder: str) -> DataFrame:
     return loader.result_rows(load_active_with(table_run(spark, folder)).audit)
 
 
+def load_with_inference_with(run: Run) -> loader.LoadResult:
+    which = lake_active(run)
+    pairs = run.pairs(which)
+    ents, matched = selection(run, which, pairs)
+    paths = [p for e in ents if e.valid for p in matched.get(e.id, [])]
+    zone = InferringZone(run.spark, run.zone, paths, f"{run.store.root}/_types")
+    return loader.run_load(run.spark, zone, ents, matched, run.store, run.audit_path)
+
+
+def load_with_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every active lake entity, with each file's field types inferred before the declared conversion.
+
+    Unlike the other loads, which read fields as text, this one loses what a type doesn't keep, such as leading zeros.
+    """
+    return loader.result_rows(load_with_inference_with(table_run(spark, folder)).audit)
+
+
 def load_named_with(run: Run, name: str = NAMED_TARGET) -> loader.LoadResult:
     return run.load(named(run, name))
 

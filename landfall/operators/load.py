@@ -41,6 +41,8 @@ RESULT_COLUMNS = [
     "Id", "SourceTable", "DestinationSchema", "DestinationTable", "FullFilePath",
     "SourceDataCount", "DestinationDataCount", "Status", "LoadPosition",
 ]
+#: Columns that tell where a target's row comes from, in targets that keep it.
+ORIGIN = ("_loaded_by", "_loaded_from")
 MAX_CONCURRENT_TARGETS = 8
 LOG = logging.getLogger(__name__)
 
@@ -112,12 +114,25 @@ def entity_frame(spark: SparkSession, zone, entity: Entity, paths: list[str], nu
 
 
 def entity_rows(spark: SparkSession, zone, entity: Entity, paths: list[str], strict: bool = False,
-                keep=None) -> DataFrame:
-    """Typed target rows of one entity (columns named and ordered as mapped)."""
+                keep=None, origin: bool = False) -> DataFrame:
+    """Typed target rows of one entity (columns named and ordered as mapped).
+
+    With ``origin``, the columns in ORIGIN follow: which entity loaded the row, and from which file.
+    """
     frame, broken = entity_frame(spark, zone, entity, paths)
     if keep is not None:
         frame = frame.where(keep(frame, broken))
-    return convert.target_row(frame, [], entity.mapping, strict=strict)
+    if not origin:
+        return convert.target_row(frame, [], entity.mapping, strict=strict)
+    rows = convert.target_row(frame, ["FullFilePath"], entity.mapping, strict=strict)
+    columns = [F.col(f"`{c}`") for c in rows.columns[1:]]
+    return rows.select(*columns, F.lit(entity.id).alias(ORIGIN[0]), F.col("FullFilePath").alias(ORIGIN[1]))
+
+
+def surviving(entities: list[Entity]) -> list[Entity]:
+    """Of one target's entities, in load order, those whose rows it holds after they all ran."""
+    last_create = max((i for i, e in enumerate(entities) if e.create), default=0)
+    return entities[last_create:]
 
 
 def entity_cells(spark: SparkSession, zone, entity: Entity, paths: list[str], numbered: bool = True) -> DataFrame:
@@ -172,6 +187,7 @@ def run_load(
     publish: dict[int, bool] | None = None,
     keep=None,
     set_aside: dict[tuple[int, str], int] | None = None,
+    origin: bool = False,
 ) -> LoadResult:
     """Load ``entities`` (in load order) from their matched files into ``store``.
 
@@ -179,6 +195,7 @@ def run_load(
     are audited as Failed and leave the target as it was before their turn.  ``keep``
     (optional) maps an entity to a Column over its evaluated frame that selects the
     records to write; ``set_aside`` then gives the records held back per (Id, file).
+    With ``origin``, targets keep where each row comes from (see :func:`entity_rows`).
     """
     set_aside = set_aside or {}
     entities = sorted(entities, key=lambda e: e.position)
@@ -202,13 +219,12 @@ def run_load(
     jobs = []
     survivors: dict[tuple, list[int]] = {}
     for target, ents in by_target.items():
-        last_create = max((i for i, e in enumerate(ents) if e.create), default=None)
-        kept = ents if last_create is None else ents[last_create:]
+        kept = surviving(ents)
         survivors[target] = [e.id for e in kept]
         frames = [entity_rows(spark, zone, e, pairs[e.id], strict=strict,
-                              keep=keep(e) if keep else None) for e in kept]
+                              keep=keep(e) if keep else None, origin=origin) for e in kept]
         # Rows of the others would be erased by the refresh; their files share its outcome.
-        jobs.append((target, ents[: last_create or 0], kept, _union(frames), last_create is not None))
+        jobs.append((target, ents[: -len(kept)], kept, _union(frames), any(e.create for e in ents)))
 
     def write(job):
         target, erased, kept, df, refresh = job

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.content import inferred_file_schema
 from landfall.session import checkpoint_root
 from landfall.sources import landing, records
 
@@ -105,3 +106,37 @@ class StagedZone:
     def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
         staged = self.spark.read.parquet(self.folder).where(F.col("FullFilePath").isin(list(paths)))
         return staged if numbered else staged.drop("RecordNo")
+
+
+class InferringZone:
+    """A zone whose fields are read with the types that their file's values suggest.
+
+    A field position takes the narrowest type that all its values in one file fit; each value then becomes
+    the text of its typed value, so ``00501`` in a column of whole numbers reads ``501``.  Mappings convert these texts
+    as usual.  Types are inferred in one pass over the given files and kept under ``folder``.
+    """
+
+    def __init__(self, spark: SparkSession, zone, paths: list[str], folder: str):
+        self.zone = zone
+        found = inferred_file_schema(zone.records(sorted(set(paths)))).groupBy("FullFilePath").agg(
+            F.map_from_entries(F.collect_list(F.struct("Position", "InferredType"))).alias("_types"))
+        found.write.mode("errorifexists").parquet(folder)
+        self.types = spark.read.parquet(folder)
+
+    def listing(self) -> DataFrame:
+        return self.zone.listing()
+
+    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
+        records = self.zone.records(paths, numbered=numbered)
+
+        def typed(value, position):
+            kind = F.try_element_at("_types", position)
+            as_text = F.when(kind.isin("int", "bigint"), value.try_cast("bigint").cast("string"))
+            # A reader that infers types takes numbers with a fraction for doubles.
+            as_text = as_text.when(kind.isin("decimal", "double"), value.try_cast("double").cast("string"))
+            for name in ("boolean", "date", "timestamp_ntz"):
+                as_text = as_text.when(kind == name.removesuffix("_ntz"), value.try_cast(name).cast("string"))
+            return as_text.otherwise(value)
+
+        return records.join(self.types, "FullFilePath", "left").withColumn(
+            "Fields", F.transform("Fields", typed)).select(records.columns)
