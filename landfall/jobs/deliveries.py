@@ -9,6 +9,7 @@ from landfall.functions import convert
 from landfall.jobs import inventory, loads
 from landfall.operators import load as loader
 from landfall.operators.history import version_intervals
+from landfall.operators.store import ORIGIN
 
 MEMBERS = ("dw", "Member")
 MEMBER_COLUMNS = {"member_id": "bigint", "full_name": "string", "birth_date": "date", "zip": "string",
@@ -52,16 +53,16 @@ def redeliveries(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def withdraw(run: loads.Run, copies: DataFrame) -> DataFrame:
-    """Take the rows of re-delivered files out of all targets that keep their rows' origin.
+    """Take the rows of re-delivered files out of all targets.
 
     ``copies`` has the columns of :func:`redeliveries`.  A target that holds such rows gets a new version without
     them; a second run finds none.  One row per file that had rows in its target.
     """
-    entity, path = loader.ORIGIN
+    entity, path = ORIGIN
     loaded = copies.select(F.col("Id").alias(entity), F.col("FullFilePath").alias(path), "Original")
     reports = []
     for schema, table in run.store.targets():
-        rows = run.store.read(schema, table)
+        rows = run.store.read(schema, table, origin=True)
         if path not in rows.columns:
             continue
         removed = rows.groupBy(entity, path).agg(F.count("*").alias("RowsRemoved")).join(loaded, [entity, path]).checkpoint()
@@ -81,5 +82,5 @@ def withdraw_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     run = loads.table_run(spark, folder)
     which = loads.lake_active(run)
     pairs = run.pairs(which)
-    run.load(which, pairs=pairs, origin=True)
+    run.load(which, pairs=pairs)
     return withdraw(run, redeliveries(pairs, inventory.repeated_contents(inventory.csv_lines(spark, folder))))

@@ -18,7 +18,7 @@ from landfall.functions import convert
 from landfall.functions.csvtext import join_fields
 from landfall.operators import inventory as inv
 from landfall.operators import load as loader
-from landfall.operators.store import FolderStore
+from landfall.operators.store import ORIGIN, FolderStore
 from landfall.plans import control
 from landfall.session import scratch_folder
 from landfall.sources.landing import csv_only
@@ -345,7 +345,7 @@ def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
     facts = [(t[0], t[1], len(es), sum(len(matched[e.id]) for e in es),
               sum(counts[p] for e in es for p in matched[e.id])) for t, es in feeding.items()]
     tuples = union_all([
-        row_tuples(union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None),
+        row_tuples(union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None).drop(*ORIGIN),
                    t[0], t[1])
         for t, es in sorted(feeding.items(), key=lambda kv: str(kv[0]))
     ], spark.createDataFrame([], "DestinationSchema string, DestinationTable string, _row array<string>"))

@@ -33,7 +33,7 @@ def target_values(run: loads.Run, written) -> DataFrame:
     frames = [ops.unpivot(run.store.read(s, t), s, t) for s, t in sorted(written, key=str)]
     empty = run.spark.createDataFrame(
         [], "DestinationSchema string, DestinationTable string, ColumnIndex int, "
-            "DestinationColumn string, Value string, NumKey decimal(38,10), FloatKey double")
+            "DestinationColumn string, Value string, NumKey " + ops.EXACT_KEY + ", FloatKey double")
     return loads.union_all(frames, empty)
 
 

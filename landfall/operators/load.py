@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from landfall.functions import convert
 from landfall.functions.csvtext import join_fields
 from landfall.functions.convert import EntityMapping
+from landfall.operators.store import ORIGIN
 
 AUDIT_SCHEMA = (
     "RunId string, Id int, SourceTable string, DestinationSchema string, "
@@ -41,8 +42,6 @@ RESULT_COLUMNS = [
     "Id", "SourceTable", "DestinationSchema", "DestinationTable", "FullFilePath",
     "SourceDataCount", "DestinationDataCount", "Status", "LoadPosition",
 ]
-#: Columns that tell where a target's row comes from, in targets that keep it.
-ORIGIN = ("_loaded_by", "_loaded_from")
 MAX_CONCURRENT_TARGETS = 8
 LOG = logging.getLogger(__name__)
 
@@ -114,16 +113,11 @@ def entity_frame(spark: SparkSession, zone, entity: Entity, paths: list[str], nu
 
 
 def entity_rows(spark: SparkSession, zone, entity: Entity, paths: list[str], strict: bool = False,
-                keep=None, origin: bool = False) -> DataFrame:
-    """Typed target rows of one entity (columns named and ordered as mapped).
-
-    With ``origin``, the columns in ORIGIN follow: which entity loaded the row, and from which file.
-    """
+                keep=None) -> DataFrame:
+    """Typed target rows of one entity, its columns named and ordered as mapped, and their ORIGIN."""
     frame, broken = entity_frame(spark, zone, entity, paths)
     if keep is not None:
         frame = frame.where(keep(frame, broken))
-    if not origin:
-        return convert.target_row(frame, [], entity.mapping, strict=strict)
     rows = convert.target_row(frame, ["FullFilePath"], entity.mapping, strict=strict)
     columns = [F.col(f"`{c}`") for c in rows.columns[1:]]
     return rows.select(*columns, F.lit(entity.id).alias(ORIGIN[0]), F.col("FullFilePath").alias(ORIGIN[1]))
@@ -148,7 +142,7 @@ def entity_cells(spark: SparkSession, zone, entity: Entity, paths: list[str], nu
     )
 
 
-def _now(spark: SparkSession) -> dt.datetime:
+def now(spark: SparkSession) -> dt.datetime:
     """The wall-clock time in the session's zone, in which file times are kept too."""
     return spark.sql("SELECT localtimestamp()").first()[0]
 
@@ -187,7 +181,6 @@ def run_load(
     publish: dict[int, bool] | None = None,
     keep=None,
     set_aside: dict[tuple[int, str], int] | None = None,
-    origin: bool = False,
 ) -> LoadResult:
     """Load ``entities`` (in load order) from their matched files into ``store``.
 
@@ -195,7 +188,6 @@ def run_load(
     are audited as Failed and leave the target as it was before their turn.  ``keep``
     (optional) maps an entity to a Column over its evaluated frame that selects the
     records to write; ``set_aside`` then gives the records held back per (Id, file).
-    With ``origin``, targets keep where each row comes from (see :func:`entity_rows`).
     """
     set_aside = set_aside or {}
     entities = sorted(entities, key=lambda e: e.position)
@@ -205,12 +197,12 @@ def run_load(
     by_target: dict[tuple, list[Entity]] = {}
     for e in with_files:
         if publish is not None and not publish.get(e.id, False):
-            t = _now(spark)
+            t = now(spark)
             for p in pairs[e.id]:
                 audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Failed"))
             continue
         if not e.valid:
-            t = _now(spark)
+            t = now(spark)
             for p in pairs[e.id]:
                 audit_rows.append(_audit_row(e, p, t, t, counts[p], None, "Rejected"))
             continue
@@ -222,35 +214,33 @@ def run_load(
         kept = surviving(ents)
         survivors[target] = [e.id for e in kept]
         frames = [entity_rows(spark, zone, e, pairs[e.id], strict=strict,
-                              keep=keep(e) if keep else None, origin=origin) for e in kept]
+                              keep=keep(e) if keep else None) for e in kept]
         # Rows of the others would be erased by the refresh; their files share its outcome.
         jobs.append((target, ents[: -len(kept)], kept, _union(frames), any(e.create for e in ents)))
 
     def write(job):
         target, erased, kept, df, refresh = job
-        start = _now(spark)
+        start = now(spark)
         expected_rows = sum(counts[p] - set_aside.get((e.id, p), 0) for e in kept for p in pairs[e.id])
+        written: dict[tuple, int] = {}
         try:
             if refresh:
-                n = store.replace(df, *target)
-            elif expected_rows == 0:
-                n = 0  # nothing to append: the target is left as it is
-            else:
-                n = store.append(df, *target)
+                written = store.replace(df, *target, by=ORIGIN)
+            elif expected_rows:  # otherwise the target is left as it is
+                written = store.append(df, *target, by=ORIGIN)
             error = None
         except Exception as exc:  # a failed write leaves the target as it was
             LOG.error("writing %s failed", target, exc_info=exc)
-            n, error = None, exc
-        end = _now(spark)
-        written = {(e.id, p): counts[p] - set_aside.get((e.id, p), 0) for e in [*erased, *kept] for p in pairs[e.id]}
-        if error is None and n != expected_rows:
-            error = RuntimeError(f"{n} rows written to {target}, not {expected_rows}")
-        ok = error is None
+            error = exc
+        end = now(spark)
         rows = []
         for e in [*erased, *kept]:
             for p in pairs[e.id]:
-                rows.append(_audit_row(e, p, start, end, counts[p], written[(e.id, p)] if ok else None,
-                                       "Success" if ok else "Failed",
+                expected = counts[p] - set_aside.get((e.id, p), 0)
+                # What the committed files hold, for each file by itself.
+                n = written.get((e.id, p), 0) if e in kept else expected
+                ok = error is None and n == expected
+                rows.append(_audit_row(e, p, start, end, counts[p], None if error else n, "Success" if ok else "Failed",
                                        set_aside.get((e.id, p), 0) if keep else None))
         return rows, store.current(*target) is not None, error
 

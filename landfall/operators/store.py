@@ -8,8 +8,9 @@ target only once its conversion fully succeeded.  The current version is the new
 one holding a committed segment (Spark's ``_SUCCESS`` marker).  Nothing is ever
 deleted: old versions stay until an operator removes them.
 
-Rows written are counted from the new segment's Parquet footers after the commit,
-which reads no data pages.
+Rows written are counted in the new segment after the commit.  Rows may carry two columns
+that say which entity loaded them and from which file (ORIGIN).  They lie in the files, so that
+rows can be counted and withdrawn by file, but readers get them only on request.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.session import hadoop_fs
 
 
+#: Which entity loaded a row, and from which file.
+ORIGIN = ("_loaded_by", "_loaded_from")
+
+
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -64,13 +69,14 @@ class FolderStore:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def read(self, schema: str, table: str) -> DataFrame | None:
-        """The current version's rows: every committed segment, nothing else."""
+    def read(self, schema: str, table: str, origin: bool = False) -> DataFrame | None:
+        """The current version's rows: every committed segment, nothing else; with ``origin``, also where they are from."""
         path = self.current(schema, table)
         if not path:
             return None
         fs, jpath = hadoop_fs(self.spark, path)
-        return self.spark.read.option("mergeSchema", "true").parquet(*self._segments(fs, jpath))
+        rows = self.spark.read.option("mergeSchema", "true").parquet(*self._segments(fs, jpath))
+        return rows if origin else rows.drop(*ORIGIN)
 
     def targets(self) -> list[tuple[str, str]]:
         fs, path = hadoop_fs(self.spark, self.root)
@@ -87,7 +93,12 @@ class FolderStore:
                         out.append((schema, table))
         return sorted(out)
 
-    def _write_segment(self, df: DataFrame, version_path: str, name: str | None = None) -> int:
+    def _count(self, segment: str, by: tuple[str, ...]) -> int | dict[tuple, int]:
+        rows = self._read(segment)
+        return {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*by).count().collect()} if by else rows.count()
+
+    def _write_segment(self, df: DataFrame, version_path: str, name: str | None = None,
+                       by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
         """Write one segment; a named segment that already committed is not written again."""
         segment = f"{version_path}/seg={name or _stamp()}"
         fs, path = hadoop_fs(self.spark, segment)
@@ -96,18 +107,19 @@ class FolderStore:
             done = [p for p in (self._segments(fs, vpath) if fs.exists(vpath) else [])
                     if p.rsplit("/", 1)[-1].startswith(f"seg={name}")]
             if done:
-                return self._read(done[0]).count()
+                return self._count(done[0], by)
         if fs.exists(path):
             # An earlier attempt left an uncommitted folder; readers skip it.
             segment = f"{segment}-{_stamp()}"
         df.write.mode("errorifexists").parquet(segment)
-        return self._read(segment).count()
+        return self._count(segment, by)
 
-    def replace(self, df: DataFrame, schema: str, table: str) -> int:
-        """Write ``df`` as a new version; it becomes current only once committed."""
-        return self._write_segment(df, f"{self.table_path(schema, table)}/v={_stamp()}")
+    def replace(self, df: DataFrame, schema: str, table: str, by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
+        """Write ``df`` as a new version, which becomes current only once committed; returns its rows, or rows ``by`` columns."""
+        return self._write_segment(df, f"{self.table_path(schema, table)}/v={_stamp()}", by=by)
 
-    def append(self, df: DataFrame, schema: str, table: str, segment: str | None = None) -> int:
+    def append(self, df: DataFrame, schema: str, table: str, segment: str | None = None,
+               by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
         """Add ``df``'s rows as a new segment of the current version (or start one).
 
         A ``segment`` name makes the append idempotent: replaying it after a failure
@@ -116,7 +128,7 @@ class FolderStore:
         path = self.current(schema, table)
         if path is None:
             path = f"{self.table_path(schema, table)}/v={_stamp()}"
-        return self._write_segment(df, path, segment)
+        return self._write_segment(df, path, segment, by)
 
     def row_count(self, schema: str, table: str) -> int:
         df = self.read(schema, table)

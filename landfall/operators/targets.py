@@ -9,7 +9,7 @@ salted rounds so no column's distinct values are ever ranked in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,14 @@ FLOATING = (T.FloatType, T.DoubleType)
 TOP_SALT_BUCKETS = 256
 
 
+#: An exact number as its whole part and the fraction above it, so that no digit is lost.
+EXACT_KEY = "struct<whole: decimal(38,0), fraction: decimal(38,38)>"
+
+
+def _exact_key(number: Column) -> Column:
+    return F.when(number.isNotNull(), F.struct(F.floor(number).alias("whole"), F.pmod(number, F.lit(1)).alias("fraction")))
+
+
 def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
     """One row per (target row, column): DestinationColumn, Value (text) and a key that orders numbers.
 
@@ -29,7 +37,7 @@ def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
         exact, floating = isinstance(f.dataType, EXACT), isinstance(f.dataType, FLOATING)
         cells.append(F.struct(
             F.lit(i).alias("ColumnIndex"), F.lit(f.name).alias("DestinationColumn"),
-            col.cast("string").alias("Value"), (col if exact else F.lit(None)).try_cast("decimal(38,10)").alias("NumKey"),
+            col.cast("string").alias("Value"), (_exact_key(col) if exact else F.lit(None)).cast(EXACT_KEY).alias("NumKey"),
             (col if floating else F.lit(None)).cast("double").alias("FloatKey"),
         ))
     return df.select(

@@ -13,7 +13,6 @@ and not written again, so no file is loaded twice.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import convert
 from landfall.functions.csvtext import is_blank, split_fields
-from landfall.operators.load import Entity
+from landfall.operators.load import Entity, now
 from landfall.session import path_exists
 from landfall.sources.landing import hidden_path, path_from_uri, root_path_of
 
@@ -86,9 +85,9 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
             df = frames[0]
             for f in frames[1:]:
                 df = df.unionByName(f, allowMissingColumns=True)
-            start = dt.datetime.now()
+            start = now(spark)
             written = store.append(df, *target, segment=f"stream-{stream}-batch-{batch_id:012d}")
-            end = dt.datetime.now()
+            end = now(spark)
             expected = sum(counts[p][1] for _, paths in work for p in paths)
             ok = written == expected
             for e, paths in work:

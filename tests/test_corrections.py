@@ -51,7 +51,7 @@ def test_store_reads_columns_of_later_segments(spark, tmp_path):
 
 
 class FailingStore(FolderStore):
-    def replace(self, df, schema, table):
+    def replace(self, df, schema, table, by=()):
         raise OSError("disk full")
 
 

@@ -4,8 +4,8 @@ import datetime as dt
 import random
 
 from landfall.jobs import deliveries, inventory, loads
-from landfall.operators import load as loader
 from landfall.operators.history import version_intervals
+from landfall.operators.store import ORIGIN
 from landfall.sources.zones import TableZone
 from tests.test_loader import ENTITIES, ENTITY_SCHEMA, MAPPING_SCHEMA, MAPPINGS, T0
 
@@ -58,12 +58,12 @@ def test_withdrawing_takes_only_later_copies(spark):
         ("/MemberCoverage.csv", 0, own)])
     which = loads.lake_active(run)
     pairs = run.pairs(which)
-    run.load(which, pairs=pairs, origin=True)
+    run.load(which, pairs=pairs)
     copies = deliveries.redeliveries(pairs, inventory.repeated_contents(run.zone.line_table()))
     found = sorted((r["FullFilePath"], r["Original"], r["RowsRemoved"], r["TargetRows"]) for r in deliveries.withdraw(run, copies).collect())
     assert found == [("/b/Member.csv", "/a/Member.csv", 2, 3), ("/c/Member.csv", "/a/Member.csv", 2, 3)]
-    left = run.store.read("dw", "Member")
-    assert sorted(r[loader.ORIGIN[1]] for r in left.collect()) == ["/a/Member.csv", "/a/Member.csv", "/d/Member.csv"]
+    left = run.store.read("dw", "Member", origin=True)
+    assert sorted(r[ORIGIN[1]] for r in left.collect()) == ["/a/Member.csv", "/a/Member.csv", "/d/Member.csv"]
     assert run.store.row_count("dw", "MemberCoverage") == 2
     assert deliveries.withdraw(run, copies).count() == 0
 

@@ -138,3 +138,18 @@ def test_file_without_records_is_audited_and_appends_nothing(spark):
     rows = loads.loader.result_rows(loads.load_active_with(run).audit).collect()
     assert [(r.Id, r.SourceDataCount, r.DestinationDataCount, r.Status) for r in rows] == [(1, 0, 0, "Success")]
     assert run.store.read("dw", "MemberCoverage") is None
+
+
+class LosingZone(TableZone):
+    """Made up for the test: a zone that loses a file's rows after they were counted."""
+
+    def records(self, paths, numbered=False):
+        found = super().records(paths, numbered)
+        self.reads = getattr(self, "reads", 0) + 1
+        return found.where("FullFilePath <> '/b/Member.csv'") if self.reads > 1 else found
+
+
+def test_lost_rows_fail_only_their_file(run):
+    run.zone = LosingZone(run.spark, run.zone.inventory, run.zone.lines)
+    rows = {r["SourcePath"]: (r["SourceDataCount"], r["DestinationDataCount"], r["Status"]) for r in loads.load_active_with(run).audit.collect()}
+    assert rows == {"/a/Member.csv": (3, 3, "Success"), "/b/Member.csv": (1, 0, "Failed"), "/MemberCoverage.csv": (2, 2, "Success")}

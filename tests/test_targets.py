@@ -78,3 +78,12 @@ def test_profile_counts(spark, loaded):
     assert prof["billed_amount"].Distinct == len(set(billed))
     assert prof["billed_amount"].MinValue == str(min(billed))
     assert prof["billed_amount"].MaxValue == str(max(billed))
+
+
+def test_extreme_decimals_are_ordered_by_all_digits(spark):
+    # Made-up values that differ after the tenth digit, are negative, or fill all 38 digits.
+    values = ["0.000000000000000002", "0.000000000000000001", "-0.000000000000000003", "-7.5", None]
+    small = spark.createDataFrame([(v,) for v in values], "v string").selectExpr("cast(v as decimal(38,18)) AS amount")
+    large = spark.createDataFrame([("9" * 38,), ("1" + "0" * 37,), ("5",)], "v string").selectExpr("cast(v as decimal(38,0)) AS amount")
+    found = ops.column_profile(ops.unpivot(small, "dw", "a").union(ops.unpivot(large, "dw", "b"))).orderBy("DestinationTable").collect()
+    assert [(r["MinValue"], r["MaxValue"]) for r in found] == [("-7.500000000000000000", "0.000000000000000002"), ("5", "9" * 38)]
