@@ -21,7 +21,8 @@ def delivered_members(run: loads.Run) -> DataFrame:
     which = loads.lake_active(run)
     pairs = run.pairs(which)
     ents, matched = loads.selection(run, which, pairs)
-    kept = loader.surviving([e for e in ents if e.valid and matched.get(e.id) and e.target == MEMBERS])
+    kept = loader.surviving([e for e in ents if e.valid and e.id in matched.ids and e.target == MEMBERS])
+    run = run.staged(kept, matched)
     frames = []
     for e in kept:
         frame, _ = loader.entity_frame(run.spark, run.zone, e, matched[e.id], numbered=True)

@@ -22,7 +22,7 @@ from landfall.operators.store import ORIGIN, FolderStore
 from landfall.plans import control
 from landfall.session import scratch_folder
 from landfall.sources.landing import csv_only
-from landfall.sources.zones import InferringZone, StagedZone, TableZone
+from landfall.sources.zones import InferringZone, TableZone, staged
 
 NAMED_TARGET = "Member"
 
@@ -60,10 +60,9 @@ class Run:
         return inv.entity_file_match(selected.select("Id", "SourceTable"), self.csv_files()).select(
             "Id", "FullFilePath", "LastModifiedDateTime")
 
-    def staged(self, ents: list[loader.Entity], pairs: dict[int, list[str]]) -> "Run":
-        """The same run reading the entities' files from one staged, numbered copy."""
-        paths = [p for e in ents if e.valid for p in pairs.get(e.id, [])]
-        zone = StagedZone(self.spark, self.zone, paths, f"{self.store.root}/_records")
+    def staged(self, ents: list[loader.Entity], matched: loader.Matches, numbered: bool = True) -> "Run":
+        """The same run reading the entities' files from one staged copy."""
+        zone = staged(self.spark, self.zone, matched.files([e.id for e in ents]), numbered)
         return Run(self.spark, zone, self.entities, self.mappings, self.store, self.audit_path)
 
     def selected(self, which: DataFrame) -> list[loader.Entity]:
@@ -71,7 +70,7 @@ class Run:
 
     def load(self, selected_plan: DataFrame, pairs: DataFrame | None = None, **kw) -> loader.LoadResult:
         ents = self.selected(selected_plan)
-        matched = loader.collect_pairs(pairs if pairs is not None else self.pairs(selected_plan))
+        matched = loader.Matches(pairs if pairs is not None else self.pairs(selected_plan))
         return loader.run_load(self.spark, self.zone, ents, matched, self.store, self.audit_path, **kw)
 
 
@@ -122,8 +121,8 @@ def load_with_inference_with(run: Run) -> loader.LoadResult:
     which = lake_active(run)
     pairs = run.pairs(which)
     ents, matched = selection(run, which, pairs)
-    paths = [p for e in ents if e.valid for p in matched.get(e.id, [])]
-    zone = InferringZone(run.spark, run.zone, paths, f"{run.store.root}/_types")
+    files = matched.files([e.id for e in ents if e.valid])
+    zone = InferringZone(run.spark, run.zone, files, scratch_folder(run.spark, "types"))
     return loader.run_load(run.spark, zone, ents, matched, run.store, run.audit_path)
 
 
@@ -169,11 +168,11 @@ CELL_SCHEMA = (
 )
 
 
-def cells(run: Run, ents: list[loader.Entity], pairs: dict[int, list[str]], numbered: bool = True) -> DataFrame:
+def cells(run: Run, ents: list[loader.Entity], matched: loader.Matches, numbered: bool = True) -> DataFrame:
     """Cells of valid entities over their matched files (see loader.entity_cells)."""
     frames = [
-        loader.entity_cells(run.spark, run.zone, e, pairs[e.id], numbered=numbered)
-        for e in ents if e.valid and pairs.get(e.id)
+        loader.entity_cells(run.spark, run.zone, e, matched[e.id], numbered=numbered)
+        for e in ents if e.valid and e.id in matched.ids
     ]
     empty = run.spark.createDataFrame([], CELL_SCHEMA)
     if not numbered:
@@ -183,7 +182,7 @@ def cells(run: Run, ents: list[loader.Entity], pairs: dict[int, list[str]], numb
 
 def selection(run: Run, which: DataFrame, pairs: DataFrame | None = None):
     ents = run.selected(which)
-    matched = loader.collect_pairs(pairs if pairs is not None else run.pairs(which))
+    matched = loader.Matches(pairs if pairs is not None else run.pairs(which))
     return ents, matched
 
 
@@ -194,9 +193,10 @@ CELL_COLUMNS = ["Id", "DestinationSchema", "DestinationTable", "FullFilePath", "
 def load_active_target_cells_with(run: Run) -> DataFrame:
     which = lake_active(run)
     ents, matched = selection(run, which)
+    run = run.staged(ents, matched)
     result = loader.run_load(run.spark, run.zone, ents, matched, run.store, run.audit_path)
     kept = [e for e in ents if e.id in {i for ids in result.survivors.values() for i in ids}]
-    return cells(run.staged(kept, matched), kept, matched).select(*CELL_COLUMNS)
+    return cells(run, kept, matched).select(*CELL_COLUMNS)
 
 
 def load_active_target_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +236,8 @@ def cast_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
-    counts = cells(run, ents, matched, numbered=False).groupBy("Id", "ColumnIndex").agg(
+    staged_run = run.staged(ents, matched, numbered=False)
+    counts = cells(staged_run, ents, matched, numbered=False).groupBy("Id", "ColumnIndex").agg(
         F.count(F.lit(1)).alias("Cells"),
         F.count_if("SourceNull").alias("SourceNulls"),
         F.count_if("Failed").alias("Failed"),
@@ -254,10 +255,11 @@ def typed_casts(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (field text, declared type) of bare-field mappings with its converted value."""
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
+    run = run.staged(ents, matched, numbered=False)
     frames, types = [], {}
     for e in ents:
         bare = [c for c in e.mapping.columns if c.bare and c.spark_type is not None]
-        if not e.valid or not matched.get(e.id) or not bare:
+        if not e.valid or e.id not in matched.ids or not bare:
             continue
         recs = run.zone.records(matched[e.id], numbered=False)
         frames.append(recs.select(F.inline(F.array(*[
@@ -282,7 +284,7 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     run = run.staged(ents, matched)
     frames = []
     for e in ents:
-        if not e.valid or not matched.get(e.id):
+        if not e.valid or e.id not in matched.ids:
             continue
         frame, broken = loader.entity_frame(run.spark, run.zone, e, matched[e.id], numbered=True)
         short = F.size("Fields") < F.lit(e.mapping.needed)
@@ -299,8 +301,7 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     quarantined_path = f"{run.store.root}/_quarantine"
     union_all(frames, empty).write.mode("append").parquet(quarantined_path)
     quarantined = run.spark.read.parquet(quarantined_path)
-    held = {(r["Id"], r["FullFilePath"]): int(r["n"]) for r in
-            quarantined.groupBy("Id", "FullFilePath").agg(F.count(F.lit(1)).alias("n")).collect()}
+    held = quarantined.groupBy("Id", "FullFilePath").agg(F.count(F.lit(1)).alias("Held"))
 
     def keep(e):
         return lambda frame, broken: (
@@ -314,21 +315,22 @@ def strict_cast_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load with strict conversion: an entity publishes only if every value converts."""
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
-    with_files = [e for e in ents if matched.get(e.id)]
+    run = run.staged(ents, matched, numbered=False)
+    with_files = [e for e in ents if e.id in matched.ids]
     bad = {}
     c = cells(run, with_files, matched, numbered=False)
     for r in c.groupBy("Id").agg(F.count_if("Failed").alias("n")).collect():
         bad[r["Id"]] = int(r["n"])
-    counts = loader.file_counts(run.zone, [p for e in with_files for p in matched[e.id]])
     publish = {e.id: e.valid and bad.get(e.id, 0) == 0 for e in with_files}
     result = loader.run_load(run.spark, run.zone, with_files, matched, run.store, run.audit_path,
                              strict=True, publish=publish)
     publish = {e.id: publish[e.id] and e.target not in result.errors for e in with_files}
-    rows = [(e.id, e.schema, e.table, len(matched[e.id]), sum(counts[p] for p in matched[e.id]),
-             bad.get(e.id, 0) if e.valid else None, publish[e.id]) for e in with_files]
-    return run.spark.createDataFrame(
-        rows, "Id int, DestinationSchema string, DestinationTable string, Files bigint, "
-              "Records bigint, BadValues bigint, Published boolean")
+    facts = run.spark.createDataFrame(
+        [(e.id, bad.get(e.id, 0) if e.valid else None, publish[e.id]) for e in with_files],
+        "Id int, BadValues bigint, Published boolean")
+    files = result.audit.groupBy("Id", "DestinationSchema", "DestinationTable").agg(
+        F.count(F.lit(1)).alias("Files"), F.sum("SourceDataCount").alias("Records"))
+    return files.join(facts, "Id")
 
 
 def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,13 +339,16 @@ def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
 
     run = table_run(spark, folder)
     ents, matched = selection(run, lake_active(run))
+    run = run.staged(ents, matched, numbered=False)
     feeding: dict[tuple, list[loader.Entity]] = {}
     for e in ents:
-        if e.valid and matched.get(e.id):
+        if e.valid and e.id in matched.ids:
             feeding.setdefault(e.target, []).append(e)
-    counts = loader.file_counts(run.zone, [p for es in feeding.values() for e in es for p in matched[e.id]])
-    facts = [(t[0], t[1], len(es), sum(len(matched[e.id]) for e in es),
-              sum(counts[p] for e in es for p in matched[e.id])) for t, es in feeding.items()]
+    fed = spark.createDataFrame([(e.id, *t) for t, es in feeding.items() for e in es],
+                                "Id int, DestinationSchema string, DestinationTable string")
+    base = loader.file_counts(run.zone, matched, matched.ids).join(fed, "Id").groupBy("DestinationSchema", "DestinationTable").agg(
+        F.count_distinct("Id").cast("int").alias("Entities"), F.count(F.lit(1)).alias("Files"),
+        F.sum("SourceDataCount").alias("Rows"))
     tuples = union_all([
         row_tuples(union_all([loader.entity_rows(run.spark, run.zone, e, matched[e.id]) for e in es], None).drop(*ORIGIN),
                    t[0], t[1])
@@ -351,8 +356,6 @@ def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
     ], spark.createDataFrame([], "DestinationSchema string, DestinationTable string, _row array<string>"))
     distinct = tuples.distinct().groupBy("DestinationSchema", "DestinationTable").agg(
         F.count(F.lit(1)).alias("DistinctRows"))
-    base = spark.createDataFrame(facts, "DestinationSchema string, DestinationTable string, Entities int, "
-                                        "Files bigint, Rows bigint")
     return base.join(distinct, ["DestinationSchema", "DestinationTable"], "left").select(
         "DestinationSchema", "DestinationTable", "Entities", "Files", "Rows",
         F.coalesce(F.col("DistinctRows"), F.lit(0)).cast("bigint").alias("DistinctRows"))
@@ -435,11 +438,11 @@ def load_latest_files(spark: SparkSession, folder: str) -> DataFrame:
 UPSERT_LOAD_TYPES = ("Incremental", "Delta")
 
 
-def upsert_frame(run: Run, e: loader.Entity, files: DataFrame, paths: list[str]) -> DataFrame:
+def upsert_frame(run: Run, e: loader.Entity, times: DataFrame, files: DataFrame) -> DataFrame:
     """An entity's typed rows with their delivery order (file time, path, record number)."""
-    frame, _ = loader.entity_frame(run.spark, run.zone, e, paths, numbered=True)
+    frame, _ = loader.entity_frame(run.spark, run.zone, e, files, numbered=True)
     rows = convert.target_row(frame, ["FullFilePath", "RecordNo"], e.mapping)
-    return rows.join(F.broadcast(files), "FullFilePath").withColumn(
+    return rows.join(times, "FullFilePath").withColumn(
         "_order", F.struct("LastModifiedDateTime", "FullFilePath", "RecordNo")).drop(
         "LastModifiedDateTime", "FullFilePath", "RecordNo")
 
@@ -500,15 +503,16 @@ def keyed_upsert_load(spark: SparkSession, folder: str,
     ents, matched = selection(run, which, pairs)
     by_target: dict[tuple, list[loader.Entity]] = {}
     for e in ents:
-        if e.valid and matched.get(e.id) and e.mapping.columns:
+        if e.valid and e.id in matched.ids and e.mapping.columns:
             by_target.setdefault(e.target, []).append(e)
     run.load(active.where(~merged_by_key))
+    run = run.staged(ents, matched)
     out = []
     for target, es in sorted(by_target.items(), key=lambda kv: str(kv[0])):
         keys = merge_keys.get(target) or (es[0].mapping.columns[0].physical_name,)
-        files = pairs.where(F.col("Id").isin([e.id for e in es])).select(
+        times = pairs.where(F.col("Id").isin([e.id for e in es])).select(
             "FullFilePath", "LastModifiedDateTime").distinct()
-        delivered = union_all([upsert_frame(run, e, files, matched[e.id]) for e in es], None)
+        delivered = union_all([upsert_frame(run, e, times, matched[e.id]) for e in es], None)
         merged, facts = merge_by_key(run.store.read(*target), delivered, *keys)
         summary = facts.agg(F.count_if("Inserted"), F.count_if("Updated")).collect()[0]
         written = run.store.replace(merged, *target)
@@ -545,12 +549,12 @@ def skip_empty_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = table_run(spark, folder)
     result = load_active_with(run)
-    empty = loader.result_rows(result.audit).where(F.col("SourceDataCount") == 0).collect()
-    rows = [(r.Id, r.DestinationSchema, r.DestinationTable, r.FullFilePath, r.Status, r.DestinationDataCount,
-             run.store.current(r.DestinationSchema, r.DestinationTable) is not None) for r in empty]
-    return spark.createDataFrame(
-        rows, "Id int, DestinationSchema string, DestinationTable string, FullFilePath string, "
-              "Status string, DestinationDataCount bigint, TargetExists boolean")
+    existing = spark.createDataFrame([(*t, True) for t in run.store.targets()],
+                                     "DestinationSchema string, DestinationTable string, _exists boolean")
+    empty = loader.result_rows(result.audit).where(F.col("SourceDataCount") == 0)
+    return empty.join(existing, ["DestinationSchema", "DestinationTable"], "left").select(
+        "Id", "DestinationSchema", "DestinationTable", "FullFilePath", "Status", "DestinationDataCount",
+        F.col("_exists").isNotNull().alias("TargetExists"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names).  Conversion

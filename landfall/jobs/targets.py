@@ -63,10 +63,11 @@ def target_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated values of each target's leading column (its first writer's first mapping row)."""
     run = loads.table_run(spark, folder)
     ents, matched = loads.selection(run, loads.lake_active(run))
+    run = run.staged(ents, matched, numbered=False)
     result = loader.run_load(run.spark, run.zone, ents, matched, run.store, run.audit_path)
     first_writer = {}
     for e in ents:
-        if e.valid and matched.get(e.id) and e.mapping.columns:
+        if e.valid and e.id in matched.ids and e.mapping.columns:
             first_writer.setdefault(e.target, e)
     kept = {i for ids in result.survivors.values() for i in ids}
     frames = []
@@ -135,6 +136,7 @@ def uncovered_claims(spark: SparkSession, folder: str) -> DataFrame:
     target = F.struct("DestinationSchema", "DestinationTable")
     wanted = [F.struct(F.lit(s), F.lit(t)) for s, t in (CLAIM_TARGET, COVERAGE_TARGET)]
     ents, matched = loads.selection(run, loads.lake_active(run).where(target.isin(*wanted)))
+    run = run.staged(ents, matched)
     result = loader.run_load(spark, run.zone, ents, matched, run.store, run.audit_path)
 
     def rows(of, columns):

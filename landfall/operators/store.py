@@ -93,12 +93,12 @@ class FolderStore:
                         out.append((schema, table))
         return sorted(out)
 
-    def _count(self, segment: str, by: tuple[str, ...]) -> int | dict[tuple, int]:
+    def _count(self, segment: str, by: tuple[str, ...]) -> int | DataFrame:
         rows = self._read(segment)
-        return {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*by).count().collect()} if by else rows.count()
+        return rows.groupBy(*by).count() if by else rows.count()
 
     def _write_segment(self, df: DataFrame, version_path: str, name: str | None = None,
-                       by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
+                       by: tuple[str, ...] = ()) -> int | DataFrame:
         """Write one segment; a named segment that already committed is not written again."""
         segment = f"{version_path}/seg={name or _stamp()}"
         fs, path = hadoop_fs(self.spark, segment)
@@ -114,12 +114,12 @@ class FolderStore:
         df.write.mode("errorifexists").parquet(segment)
         return self._count(segment, by)
 
-    def replace(self, df: DataFrame, schema: str, table: str, by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
-        """Write ``df`` as a new version, which becomes current only once committed; returns its rows, or rows ``by`` columns."""
+    def replace(self, df: DataFrame, schema: str, table: str, by: tuple[str, ...] = ()) -> int | DataFrame:
+        """Write ``df`` as a new version, which becomes current only once committed; returns how many rows it has, or their counts ``by`` columns."""
         return self._write_segment(df, f"{self.table_path(schema, table)}/v={_stamp()}", by=by)
 
     def append(self, df: DataFrame, schema: str, table: str, segment: str | None = None,
-               by: tuple[str, ...] = ()) -> int | dict[tuple, int]:
+               by: tuple[str, ...] = ()) -> int | DataFrame:
         """Add ``df``'s rows as a new segment of the current version (or start one).
 
         A ``segment`` name makes the append idempotent: replaying it after a failure

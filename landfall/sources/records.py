@@ -74,36 +74,33 @@ def records_from_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
     return recs.select(*cols, "Text", split_fields(F.col("Text")).alias("Fields"))
 
 
-def read_text_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """Physical lines of the given root-relative files, read with the text source.
+def read_text_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Physical lines of the files under ``root`` whose root-relative paths ``files`` has, read with the text source.
 
-    Returns FullFilePath, Text, and the split start and a per-task row id, which
-    together give file order without any shuffle of the data.
+    Only files of the same names are opened.  There are few names, one per load rule, so they are
+    given to the source; the paths are joined.  Returns FullFilePath, Text, and the split start and a
+    per-task row id, which together give file order without any shuffle of the data.
     """
-    root_path = root_path_of(spark, root)
-    uris = [f"{root.rstrip('/')}{_escape_glob(p)}" for p in paths]
-    if not uris:
-        return spark.createDataFrame(
-            [], "FullFilePath string, Text string, _split bigint, _row bigint"
-        )
-    raw = spark.read.option("lineSep", "\n").text(uris)
+    names = files.select(F.substring_index("FullFilePath", "/", -1)).distinct().collect()
+    pattern = "{" + ",".join(_escape_glob(r[0]) for r in names) + "}"
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
     return raw.select(
-        path_from_uri(F.col("_metadata.file_path"), root_path).alias("FullFilePath"),
+        path_from_uri(F.col("_metadata.file_path"), root_path_of(spark, root)).alias("FullFilePath"),
         F.col("value").alias("Text"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ).join(files, "FullFilePath", "left_semi")
 
 
 def records_from_files(
-    spark: SparkSession, root: str, paths: list[str], numbered: bool = True
+    spark: SparkSession, root: str, files: DataFrame, numbered: bool = True
 ) -> DataFrame:
     """Records of real files under ``root`` (FullFilePath, [RecordNo], Text, Fields).
 
     Each input split of a file is one numbering bucket: its rows are read in order by
     one task, so the per-task row id orders them and split offsets place them.
     """
-    lines = read_text_lines(spark, root, paths).where(~is_blank(F.col("Text")))
+    lines = read_text_lines(spark, root, files).where(~is_blank(F.col("Text")))
     if numbered:
         lines = number_within_files(lines, "FullFilePath", F.col("_split"), [F.col("_row")])
     cols = ["FullFilePath"] + (["RecordNo"] if numbered else [])
@@ -111,10 +108,10 @@ def records_from_files(
 
 
 def _escape_glob(path: str) -> str:
-    """Escape glob characters so a listed path is read as exactly that file."""
+    """Escape glob characters, so that a name stands for itself."""
     out = []
     for ch in path:
-        if ch in "\\*?[]{}":
+        if ch in "\\*?[]{},":
             out.append("\\" + ch)
         else:
             out.append(ch)

@@ -4,17 +4,20 @@ Both offer the same two calls:
 
 * ``listing()`` — the visible files (FileName, FullFilePath, CreateDate,
   LastModifiedDateTime), computed once per zone object;
-* ``records(paths, numbered)`` — records of the given files (FullFilePath, [RecordNo],
-  Text, Fields), see :mod:`landfall.sources.records`.
+* ``records(files, numbered)`` — records of the files in a DataFrame with their FullFilePath
+  (FullFilePath, [RecordNo], Text, Fields), see :mod:`landfall.sources.records`.
+
+Lists of files stay in Spark.  They are small next to the lines, so the joins with them are broadcast joins as long as
+``spark.sql.autoBroadcastJoinThreshold`` allows for their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.content import inferred_file_schema
-from landfall.session import checkpoint_root
+from landfall.session import checkpoint_root, scratch_folder
 from landfall.sources import landing, records
 
 
@@ -26,7 +29,6 @@ class TableZone:
         self.inventory = inventory
         self.lines = lines
         self._listing = None
-        self._ids: dict[str, list] = {}
 
     def listing(self) -> DataFrame:
         if self._listing is None:
@@ -34,30 +36,13 @@ class TableZone:
                 "FileName", "FullFilePath", "CreateDate", "LastModifiedDateTime")
         return self._listing
 
-    def line_table(self, paths: list[str] | None = None) -> DataFrame:
-        """Lines of the given files (all files when ``paths`` is None).
+    def line_table(self, files: DataFrame | None = None) -> DataFrame:
+        """Lines of the given files (all files when ``files`` is None)."""
+        wanted = self.inventory if files is None else self.inventory.join(files, "FullFilePath", "left_semi")
+        return landing.lines_with_paths(wanted, self.lines)
 
-        The files' ids are looked up first (the inventory is small next to its lines)
-        and pushed into the line scan, so Parquet skips row groups of other files.
-        """
-        if paths is None:
-            return landing.lines_with_paths(self.inventory, self.lines)
-        wanted = sorted(set(paths))
-        inv = self.inventory.where(F.col("FullFilePath").isin(wanted))
-        missing = [p for p in wanted if p not in self._ids]
-        if missing:
-            # Only the requested files' ids: one small row per matched file, kept for
-            # later requests of the same run (a load counts all its files first).
-            for p in missing:
-                self._ids[p] = []
-            for r in self.inventory.where(F.col("FullFilePath").isin(missing)).select(
-                    "FullFilePath", "FileId").collect():
-                self._ids[r[0]].append(r[1])
-        ids = sorted({i for p in wanted for i in self._ids[p]})
-        return landing.lines_with_paths(inv, self.lines.where(F.col("FileId").isin(ids)))
-
-    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
-        return records.records_from_lines(self.line_table(paths), numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
+        return records.records_from_lines(self.line_table(files), numbered=numbered)
 
 
 class FolderZone:
@@ -80,32 +65,44 @@ class FolderZone:
             self._listing = landing.list_landing(self.spark, self.root).checkpoint(eager=True)
         return self._listing
 
-    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
-        return records.records_from_files(self.spark, self.root, list(paths), numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
+        return records.records_from_files(self.spark, self.root, files, numbered=numbered)
 
 
 class StagedZone:
-    """A zone whose records of a set of files are parsed and numbered once, then reused.
+    """A zone whose records of a set of files are parsed (and numbered) once, then reused.
 
     Several entities often read the same files (one file name feeding several targets),
     and numbering records costs a shuffle.  The records of all the given files are
-    written once under ``folder`` (a shared scratch folder, which also cuts the lineage)
-    and every later read is a pruned scan of that copy.
+    written once under ``folder`` (a shared scratch folder, which also cuts the lineage),
+    partitioned by file name.  Entities match files by name, so reading one entity's files
+    prunes the partitions of all other names.
     """
 
-    def __init__(self, spark: SparkSession, zone, paths: list[str], folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, zone, files: DataFrame, folder: str, numbered: bool = False):
         self.zone = zone
-        self.folder = folder
-        self.paths = sorted(set(paths))
-        zone.records(self.paths, numbered=True).write.mode("errorifexists").parquet(folder)
+        found = zone.records(files, numbered=numbered).withColumn("_name", file_name("FullFilePath"))
+        found.write.partitionBy("_name").parquet(folder)
+        self.rows = spark.read.schema(found.schema).parquet(folder)
 
     def listing(self) -> DataFrame:
         return self.zone.listing()
 
-    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
-        staged = self.spark.read.parquet(self.folder).where(F.col("FullFilePath").isin(list(paths)))
-        return staged if numbered else staged.drop("RecordNo")
+    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
+        wanted = files.select("FullFilePath", file_name("FullFilePath").alias("_name"))
+        found = self.rows.join(wanted, ["_name", "FullFilePath"], "left_semi").drop("_name")
+        return found if numbered else found.drop("RecordNo")
+
+
+def file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def staged(spark: SparkSession, zone, files: DataFrame, numbered: bool = False) -> StagedZone:
+    """The zone with these files' records staged; a staged zone is taken as it is."""
+    if isinstance(zone, StagedZone):
+        return zone
+    return StagedZone(spark, zone, files, scratch_folder(spark, "records"), numbered)
 
 
 class InferringZone:
@@ -116,9 +113,9 @@ class InferringZone:
     as usual.  Types are inferred in one pass over the given files and kept under ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, zone, paths: list[str], folder: str):
+    def __init__(self, spark: SparkSession, zone, files: DataFrame, folder: str):
         self.zone = zone
-        found = inferred_file_schema(zone.records(sorted(set(paths)))).groupBy("FullFilePath").agg(
+        found = inferred_file_schema(zone.records(files)).groupBy("FullFilePath").agg(
             F.map_from_entries(F.collect_list(F.struct("Position", "InferredType"))).alias("_types"))
         found.write.mode("errorifexists").parquet(folder)
         self.types = spark.read.parquet(folder)
@@ -126,8 +123,8 @@ class InferringZone:
     def listing(self) -> DataFrame:
         return self.zone.listing()
 
-    def records(self, paths: list[str], numbered: bool = False) -> DataFrame:
-        records = self.zone.records(paths, numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
+        records = self.zone.records(files, numbered=numbered)
 
         def typed(value, position):
             kind = F.try_element_at("_types", position)

@@ -61,13 +61,14 @@ class OneFileZone:
     def __init__(self, spark):
         self.spark = spark
 
-    def records(self, paths, numbered=False):
-        return self.spark.createDataFrame([(p, [str(i)]) for p in paths for i in (1, 2)], "FullFilePath string, Fields array<string>")
+    def records(self, files, numbered=False):
+        return files.withColumn("Fields", F.explode(F.array(F.array(F.lit("1")), F.array(F.lit("2")))))
 
 
 def test_no_file_counts_as_loaded_when_the_refresh_fails(spark, tmp_path):
     column = {"DestinationColumn": "a", "SourceColumn": "_c0", "DestinationDataType": "int"}
     entities = [load.Entity(i, f"{i}.csv", "s", "t", i == 2, i, mapping_from_plan_columns([column])) for i in (1, 2)]
-    result = load.run_load(spark, OneFileZone(spark), entities, {1: ["/1.csv"], 2: ["/2.csv"]}, FailingStore(spark, str(tmp_path)))
+    matches = load.Matches(spark.createDataFrame([(1, "/1.csv"), (2, "/2.csv")], "Id int, FullFilePath string"))
+    result = load.run_load(spark, OneFileZone(spark), entities, matches, FailingStore(spark, str(tmp_path)))
     assert {r["Status"] for r in result.audit.collect()} == {"Failed"}
     assert result.survivors == {("s", "t"): []} and isinstance(result.errors[("s", "t")], OSError)

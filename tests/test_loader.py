@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.jobs import loads
+from landfall.operators.store import ORIGIN, FolderStore
 from landfall.sources.zones import TableZone
 
 ENTITY_SCHEMA = (
@@ -140,16 +141,14 @@ def test_file_without_records_is_audited_and_appends_nothing(spark):
     assert run.store.read("dw", "MemberCoverage") is None
 
 
-class LosingZone(TableZone):
-    """Made up for the test: a zone that loses a file's rows after they were counted."""
+class LosingStore(FolderStore):
+    """Made up for the test: a store that loses one file's rows."""
 
-    def records(self, paths, numbered=False):
-        found = super().records(paths, numbered)
-        self.reads = getattr(self, "reads", 0) + 1
-        return found.where("FullFilePath <> '/b/Member.csv'") if self.reads > 1 else found
+    def replace(self, df, schema, table, by=()):
+        return super().replace(df.where(F.col(ORIGIN[1]) != "/b/Member.csv"), schema, table, by)
 
 
 def test_lost_rows_fail_only_their_file(run):
-    run.zone = LosingZone(run.spark, run.zone.inventory, run.zone.lines)
+    run.store = LosingStore(run.spark, run.store.root)
     rows = {r["SourcePath"]: (r["SourceDataCount"], r["DestinationDataCount"], r["Status"]) for r in loads.load_active_with(run).audit.collect()}
     assert rows == {"/a/Member.csv": (3, 3, "Success"), "/b/Member.csv": (1, 0, "Failed"), "/MemberCoverage.csv": (2, 2, "Success")}
