@@ -1,13 +1,11 @@
 """Learning from landed files and past loads.
 
-Layout classifier: every file is summarised by a fixed-length profile of its records —
-the share of records of each width, and per field position the share of values that
-are missing, integer-like, decimal-like, date-like or other text.  Profiles come from
-one partial aggregation per file.  A label's centroid is the mean profile of its
-training files; a file is assigned to the nearest centroid.  Training files are scored
+Layout classifier: every file is summarised by a profile of its records: the share of
+records of each width, and per field position the share of values that are present,
+integer-like, decimal-like, date-like or words.  A label's centroid is the mean profile
+of its training files; a file is assigned to the nearest centroid.  Training files are scored
 leave-one-out (their own profile removed from their label's centroid), which gives
-honest out-of-fold predictions without refitting.  Centroids are one row per label, a
-configuration-sized table, so scoring broadcasts them next to the files.
+honest out-of-fold predictions without refitting.
 
 Failure model: a logistic regression (Spark MLlib) over past audit rows, predicting
 whether a load fails or stops from its size and the history of its target and file name.
@@ -18,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.session import scratch_folder
+
 KINDS = {
-    "missing": None,
     "int": r"^\s*[+-]?\d+\s*$",
     "dec": r"^\s*[+-]?\d*\.\d+\s*$",
     "date": r"^\s*\d{4}-\d{2}-\d{2}",
@@ -27,68 +26,67 @@ KINDS = {
 }
 
 
-def _kind_flag(kind: str, value: Column) -> Column:
-    if kind == "missing":
-        return value.isNull()
-    return value.isNotNull() & value.rlike(KINDS[kind])
-
-
-def feature_names(profiles: DataFrame) -> list[str]:
-    """The profile's features: all columns but the file and its record count."""
-    return [c for c in profiles.columns if c not in ("FullFilePath", "Records")]
-
-
 def file_profiles(records: DataFrame) -> DataFrame:
-    """One row per file: record count and the profile features (shares in [0, 1]).
+    """What share of a file's records has a feature: (FullFilePath, Feature, Share), without shares of 0.
 
-    The widest record decides how many widths and fields the profile covers.
+    Features are the records' widths and, for each field position, that a value is present or of one of KINDS.
     """
-    width = F.size("Fields")
-    widest = records.agg(F.max(width)).first()[0] or 0
-    aggs = [F.avg((width == w).cast("double")).alias(f"w{w}") for w in range(1, widest + 1)]
-    for p in range(widest):
-        v = F.get(F.col("Fields"), p)
-        for k in KINDS:
-            aggs.append(F.avg(_kind_flag(k, v).cast("double")).alias(f"p{p}_{k}"))
-    return records.groupBy("FullFilePath").agg(F.count(F.lit(1)).alias("Records"), *aggs)
-
-
-def label_sums(profiles: DataFrame, labels: DataFrame) -> list[dict]:
-    """Per label: training file count and feature sums (one small row per label)."""
-    names = feature_names(profiles)
-    train = profiles.join(labels, "FullFilePath")
-    rows = train.groupBy("Label").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(n).alias(n) for n in names])
-    return [r.asDict() for r in rows.orderBy("Label").collect()]
+    widths = records.groupBy("FullFilePath", F.concat(F.lit("w"), F.size("Fields")).alias("Feature")).agg(
+        F.count("*").alias("_n"))
+    values = records.select("FullFilePath", F.posexplode("Fields").alias("_at", "_value")).where("_value IS NOT NULL")
+    by_field = values.groupBy("FullFilePath", "_at").agg(
+        F.count("*").alias("present"), *[F.count_if(F.col("_value").rlike(p)).alias(kind) for kind, p in KINDS.items()])
+    kinds = by_field.select("FullFilePath", F.inline(F.array(*[
+        F.struct(F.concat(F.lit("p"), "_at", F.lit(f"_{kind}")).alias("Feature"), F.col(kind).alias("_n"))
+        for kind in ("present", *KINDS)])))
+    sizes = records.groupBy("FullFilePath").agg(F.count("*").alias("_records"))
+    return widths.unionByName(kinds).where("_n > 0").join(sizes, "FullFilePath").select(
+        "FullFilePath", "Feature", (F.col("_n") / F.col("_records")).alias("Share"))
 
 
 def classify_layouts(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     """Nearest-centroid labels for every profiled file.
 
     ``labels``: (FullFilePath, Label) for training files.  Returns FullFilePath,
-    Predicted, Confidence, where training files are scored out of fold.  The label
-    sums are few, so they enter the scoring expression as constants: each file row
-    computes its distance to every centroid on its own, with no join.
+    Predicted, Confidence, where training files are scored out of fold.  Distances follow
+    from products of profiles with the labels' sums, so features may be any number.
+    Labels are few; their sizes and lengths enter the scoring expression as constants.
     """
-    names = feature_names(profiles)
-    sums = label_sums(profiles, labels)
-    own = profiles.join(labels, "FullFilePath", "left")
+    spark = profiles.sparkSession
+    folder = scratch_folder(spark, "profiles")
+    profiles.write.parquet(folder)
+    profiles = spark.read.parquet(folder)
+    train = profiles.join(labels, "FullFilePath")
+    sums = train.groupBy("Label", "Feature").agg(F.sum("Share").alias("_sum"))
+    sizes = train.groupBy("Label").agg(F.count_distinct("FullFilePath").alias("_files"))
+    known = sums.groupBy("Label").agg(F.sum(F.col("_sum") * F.col("_sum")).alias("_square")).join(sizes, "Label").collect()
+
+    products = profiles.join(sums, "Feature").groupBy("FullFilePath", "Label").agg(
+        F.sum(F.col("Share") * F.col("_sum")).alias("_product"))
+    by_label = products.groupBy("FullFilePath").agg(
+        F.map_from_entries(F.collect_list(F.struct("Label", "_product"))).alias("_products"))
+    files = profiles.groupBy("FullFilePath").agg(F.sum(F.col("Share") * F.col("Share")).alias("_square")).join(
+        labels, "FullFilePath", "left").join(by_label, "FullFilePath", "left")
     dists = []
-    for lab in sums:
-        same = F.coalesce(F.col("Label") == F.lit(lab["Label"]), F.lit(False))
-        n_eff = F.lit(float(lab["_n"])) - F.when(same, 1.0).otherwise(0.0)
-        total = F.lit(0.0)
-        for n in names:
-            centre = (F.lit(float(lab[n] or 0.0)) - F.when(same, F.col(n)).otherwise(0.0)) / n_eff
-            total = total + F.pow(F.col(n) - centre, 2)
-        dists.append(F.when(n_eff > 0, F.struct(F.sqrt(total).alias("d"), F.lit(lab["Label"]).alias("label"))))
+    for lab in known:
+        # A training file is taken out of its own label's sum.
+        own = F.coalesce(F.col("Label") == lab["Label"], F.lit(False)).cast("double")
+        n = lab["_files"] - own
+        product = F.coalesce(F.try_element_at("_products", F.lit(lab["Label"])), F.lit(0.0))
+        to_sum = product - own * F.col("_square")
+        sum_square = lab["_square"] - own * (2 * product - F.col("_square"))
+        square = F.col("_square") - 2 * to_sum / n + sum_square / (n * n)
+        # Rounded, so that equal layouts tie.
+        distance = F.round(F.sqrt(F.greatest(F.lit(0.0), square)), 6)
+        dists.append(F.when(n > 0, F.struct(distance.alias("d"), F.lit(lab["Label"]).alias("label"))))
     if not dists:
-        return own.select("FullFilePath", F.lit(None).cast("string").alias("Predicted"),
-                          F.lit(None).cast("double").alias("Confidence"))
-    ranked = own.select("FullFilePath", F.array_sort(F.filter(F.array(*dists), lambda x: x.isNotNull())).alias("_r"))
-    d1, d2 = F.col("_r")[0]["d"], F.try_element_at("_r", F.lit(2))["d"]
+        return files.select("FullFilePath", F.lit(None).cast("string").alias("Predicted"),
+                            F.lit(None).cast("double").alias("Confidence"))
+    ranked = files.select("FullFilePath", F.array_sort(F.filter(F.array(*dists), lambda x: x.isNotNull())).alias("_r"))
+    d1, d2 = F.try_element_at("_r", F.lit(1))["d"], F.try_element_at("_r", F.lit(2))["d"]
     confidence = F.when(d2.isNull(), F.lit(1.0)).otherwise(
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - d1 / (d2 + F.lit(1e-9)))))
-    return ranked.select("FullFilePath", F.col("_r")[0]["label"].alias("Predicted"), confidence.alias("Confidence"))
+    return ranked.select("FullFilePath", F.try_element_at("_r", F.lit(1))["label"].alias("Predicted"), confidence.alias("Confidence"))
 
 
 def failure_features(frame: DataFrame) -> DataFrame:

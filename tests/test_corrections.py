@@ -43,6 +43,17 @@ def test_layouts_that_differ_after_many_fields(spark):
     assert found["/new"] == "b" and found["/a0"] == "a"
 
 
+def test_profiles_with_one_very_wide_record(spark):
+    # Made up: a broken line with thousands of commas among records of two fields.
+    rows = [(f"/{kind}{i}", [value, "x"]) for kind, value in (("a", "5"), ("b", "word")) for i in range(3) for _ in range(4)]
+    wide = [("/a0", ["5"] * 5000)]
+    profiles = learn.file_profiles(spark.createDataFrame(rows + wide, "FullFilePath string, Fields array<string>"))
+    labels = spark.createDataFrame([(f"/{k}{i}", k) for k in "ab" for i in (1, 2)], "FullFilePath string, Label string")
+    found = {r["FullFilePath"]: (r["Predicted"], r["Confidence"]) for r in learn.classify_layouts(profiles, labels).collect()}
+    assert {path: label for path, (label, _) in found.items()} == {path: path[1] for path, _ in rows}
+    assert found["/a1"][1] == 1.0
+
+
 def test_store_reads_columns_of_later_segments(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.append(spark.createDataFrame([(1,)], "a int"), "s", "t")
