@@ -1,4 +1,4 @@
-"""Jobs on repeated deliveries: the history of members, and targets without re-delivered rows."""
+"""Jobs on repeated deliveries: the history of members, changes between deliveries, targets without re-delivered rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import convert
 from landfall.jobs import inventory, loads
+from landfall.operators import history
 from landfall.operators import load as loader
 from landfall.operators.history import version_intervals
 from landfall.operators.store import ORIGIN
@@ -45,6 +46,30 @@ def member_history(spark: SparkSession, folder: str) -> DataFrame:
     return member_history_with(loads.table_run(spark, folder))
 
 
+def delivery_changes_with(run: loads.Run) -> DataFrame:
+    which = loads.lake_active(run).where("CreateTable")
+    pairs = run.pairs(which)
+    ents, matched = loads.selection(run, which, pairs)
+    feeds = [e for e in ents if e.valid and e.id in matched.ids]
+    run = run.staged(feeds, matched)
+    frames = []
+    for e in feeds:
+        frame, broken = loader.entity_frame(run.spark, run.zone, e, matched[e.id], numbered=True)
+        values = F.transform(convert.cell_structs(e.mapping, broken), lambda cell: cell["Value"])
+        frames.append(frame.select(F.lit(e.id).alias("Id"), "FullFilePath", "RecordNo", values.alias("Values")))
+    rows = loads.union_all(frames, run.spark.createDataFrame([], "Id int, FullFilePath string, RecordNo bigint, Values array<string>"))
+    columns = run.spark.createDataFrame([(e.id, [c.name for c in e.mapping.columns]) for e in feeds], "Id int, Columns array<string>")
+    return history.delivery_changes(rows.withColumn("Key", F.get("Values", F.lit(0))), pairs.join(columns, "Id"))
+
+
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that are new, changed or gone in each delivery of the feeds that replace their targets.
+
+    A key is the first mapped column; values are compared as converted, and rendered as text.
+    """
+    return delivery_changes_with(loads.table_run(spark, folder))
+
+
 def redeliveries(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """(Id, FullFilePath, Original) for files that repeat an earlier file of the same entity line by line."""
     same = ["Id", "_lines", "_h1", "_h2"]

@@ -1,6 +1,6 @@
-"""Version intervals: when each state of a key began and when another one replaced it.
+"""What repeated deliveries tell of their keys: version intervals, and changes between full deliveries.
 
-Deliveries of a key are ordered by time.  A key may be delivered very often, so its rows are never
+Version intervals say when each state of a key began and when another one replaced it.  Deliveries of a key are ordered by time.  A key may be delivered very often, so its rows are never
 sorted in one task: they are split by day, and a day's first row finds its neighbour among the
 last rows of earlier days, of which each day has one.
 """
@@ -44,3 +44,35 @@ def version_intervals(deliveries: DataFrame, key: str, time: str, order: list[st
     changes = seen.where(F.col("_previous").isNull() | ~F.col("_previous.state").eqNullSafe(F.col("state"))).drop("_previous")
     return with_neighbour(changes, key, time, F.col(time), "ValidTo", later=True).select(
         key, F.col(time).alias("ValidFrom"), "ValidTo", "state.*")
+
+
+def delivery_changes(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How each full delivery of a feed differs from the one before it, one row per key.
+
+    ``deliveries`` has a row per feed (``Id``) and file with its ``Columns``, the names of the values; its files are
+    put in order by ``LastModifiedDateTime``, then path.  ``rows`` has Id, FullFilePath, RecordNo, Key and ``Values``, an
+    array of text.  Of a file's rows with one key the last counts; rows without a key are left out.  The first delivery has
+    no changes; after one without rows all keys are new.
+
+    Every row is sent to its own delivery and to the next one, where one grouping compares both: no delivery is joined
+    with another, and repeated keys are reduced before the shuffle.
+    """
+    in_time = Window.partitionBy("Id").orderBy("LastModifiedDateTime", "FullFilePath")
+    # One row per file, so a feed's files fit one task.
+    numbered = deliveries.select("Id", "FullFilePath", "Columns", F.row_number().over(in_time).alias("_number"))
+    sent = rows.where("Key IS NOT NULL").join(numbered.drop("Columns"), ["Id", "FullFilePath"]).select(
+        "Id", "Key", "Values", "RecordNo", F.explode(F.array(F.struct("_number", F.lit(True).alias("_own")), F.struct(
+            (F.col("_number") + 1).alias("_number"), F.lit(False).alias("_own")))).alias("_to"))
+
+    def last(own: bool) -> Column:
+        return F.max_by("Values", F.when(F.col("_to._own") == own, F.col("RecordNo")))
+
+    states = sent.groupBy("Id", F.col("_to._number").alias("_number"), "Key").agg(
+        last(True).alias("_after"), last(False).alias("_before"))
+    before, after = F.col("_before"), F.col("_after")
+    differing = F.array_compact(F.transform("Columns", lambda name, i: F.when(
+        ~F.get(before, i).eqNullSafe(F.get(after, i)), name)))
+    change = F.when(before.isNull(), "new").when(after.isNull(), "gone").otherwise("changed")
+    return states.where(~before.eqNullSafe(after)).join(numbered.where("_number > 1"), ["Id", "_number"]).select(
+        "Id", "FullFilePath", "Key", change.alias("Change"),
+        F.when(change == "changed", differing).otherwise(F.array().cast("array<string>")).alias("ChangedColumns"))

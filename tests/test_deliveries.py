@@ -51,6 +51,33 @@ def test_member_history(spark):
     assert found[0]["email"] is None and found[0]["zip"] == "00501"
 
 
+def test_changes_between_deliveries_against_a_loop(spark):
+    # Made-up deliveries of members; one has only a row without a key.
+    pick = random.Random(5)
+    names, flags = ["Ada", "ada", "Bo", ""], ["Y", "N", "?"]
+    files = [(f"/{pick.randrange(10**6)}/Member.csv", pick.randrange(4), [
+        f"{pick.choice(['1', '01', '2', '3', '4', 'x'])},{pick.choice(names)},Lane,1980-02-29,00501,{pick.choice(flags)}"
+        for _ in range(pick.randrange(1, 6))]) for _ in range(8)] + [("/none/Member.csv", 2, ["x,No,Key,,,"])]
+    run = made_up_run(spark, files)
+    found = {(r["FullFilePath"], r["Key"]): (r["Change"], r["ChangedColumns"]) for r in deliveries.delivery_changes_with(run).collect()}
+
+    expected, before = {}, None
+    for path, _, lines in sorted(files, key=lambda f: (f[1], f[0])):
+        after = {}
+        for line in lines:
+            key, name, *_, flag = line.split(",")
+            if key != "x":
+                after[str(int(key))] = (name or None, {"Y": True, "N": False}.get(flag))
+        for key in (before or {}).keys() | after.keys() if before is not None else ():
+            old, new = before.get(key), after.get(key)
+            if old is None or new is None:
+                expected[path, key] = ("gone" if new is None else "new", [])
+            elif old != new:
+                expected[path, key] = ("changed", [c for c, a, b in zip(("full_name", "enrolled"), old, new) if a != b])
+        before = after
+    assert found == expected and {change for change, _ in found.values()} == {"new", "gone", "changed"}
+
+
 def test_withdrawing_takes_only_later_copies(spark):
     own = ["1,Ada,Lane,1980-02-29,00501,Y", "1,Ada,Lane,1980-02-29,00501,Y"]
     run = made_up_run(spark, [
