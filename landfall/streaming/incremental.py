@@ -14,7 +14,6 @@ and not written again, so no file is loaded twice.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +30,24 @@ AUDIT_SCHEMA = (
     "LoadEndDate timestamp_ntz, SourceDataCount bigint, DestinationDataCount bigint, "
     "Status string, LoadPosition int"
 )
+AUDIT_COLUMNS = [column.split()[0] for column in AUDIT_SCHEMA.split(", ")]
+# What became of an entity's files in one batch.
+OUTCOME_SCHEMA = (
+    "Id int, SourceTable string, DestinationSchema string, DestinationTable string, "
+    "LoadStartDate timestamp_ntz, LoadEndDate timestamp_ntz, Status string, LoadPosition int"
+)
 NEVER_TOO_OLD = "36500d"
+# A batch costs a few jobs per target whatever it holds, so it is bounded by its size, not by its number of files.
+BATCH_BYTES = 1 << 30
 
 
-def arriving_lines(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+def arriving_lines(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
     """Physical lines of CSV files under ``root`` as they arrive (oldest first)."""
     root_path = root_path_of(spark, root)
     stream = (
         spark.readStream.format("text").option("lineSep", "\n")
         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", NEVER_TOO_OLD)
+        .option("maxBytesPerTrigger", bytes_per_batch).option("maxFileAge", NEVER_TOO_OLD)
         .load(root)
     )
     return stream.select(
@@ -64,22 +71,24 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
     spark = batch.sparkSession
     if path_exists(spark, f"{audit_path}/StreamId={stream}/BatchId={batch_id}"):
         return
-    batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).persist()
+    names = sorted({e.source_table for e in entities if e.source_table is not None})
+    batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).where(
+        F.col("FileName").isin(names)).persist()
     try:
-        counts = {r["FullFilePath"]: (r["FileName"], int(r["n"])) for r in batch.groupBy(
-            "FullFilePath", "FileName").agg(F.count_if(~is_blank(F.col("Text"))).alias("n")).collect()}
-        records = batch.where(~is_blank(F.col("Text"))).select(
-            "FullFilePath", "FileName", split_fields(F.col("Text")).alias("Fields"))
-        rows = []
-        by_target: dict[tuple, list[tuple[Entity, list[str]]]] = {}
+        files = batch.groupBy("FullFilePath", "FileName").agg(
+            F.count_if(~is_blank(F.col("Text"))).alias("SourceDataCount"))
+        # One row per file name that a rule asks for; the files themselves stay in Spark.
+        arrived = {r["FileName"]: r["n"] for r in files.groupBy("FileName").agg(F.sum("SourceDataCount").alias("n")).collect()}
+        records = batch.where(~is_blank(F.col("Text"))).select("FileName", split_fields(F.col("Text")).alias("Fields"))
+        by_target: dict[tuple, list[Entity]] = {}
         for e in entities:
-            paths = sorted(p for p, (name, _) in counts.items() if name == e.source_table)
-            if paths:
-                by_target.setdefault(e.target, []).append((e, paths))
+            if e.source_table in arrived:
+                by_target.setdefault(e.target, []).append(e)
+        outcomes = []
         for target, work in by_target.items():
             frames = []
-            for e, paths in work:
-                recs = records.where(F.col("FullFilePath").isin(paths))
+            for e in work:
+                recs = records.where(F.col("FileName") == F.lit(e.source_table))
                 frame, _ = convert.evaluate_sources(spark, recs, ["Fields"], e.mapping)
                 frames.append(convert.target_row(frame, [], e.mapping))
             df = frames[0]
@@ -88,24 +97,26 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
             start = now(spark)
             written = store.append(df, *target, segment=f"stream-{stream}-batch-{batch_id:012d}")
             end = now(spark)
-            expected = sum(counts[p][1] for _, paths in work for p in paths)
-            ok = written == expected
-            for e, paths in work:
-                for p in paths:
-                    n = counts[p][1]
-                    rows.append((stream, batch_id, str(uuid.uuid4()), e.id, e.source_table, e.schema, e.table, p,
-                                 start, end, n, n if ok else None, "Success" if ok else "Failed", e.position))
-        spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").partitionBy("StreamId", "BatchId").parquet(audit_path)
+            ok = written == sum(arrived[e.source_table] for e in work)
+            outcomes += [(e.id, e.source_table, e.schema, e.table, start, end, "Success" if ok else "Failed", e.position)
+                         for e in work]
+        loaded = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        rows = files.join(F.broadcast(loaded), files["FileName"] == loaded["SourceTable"]).withColumns({
+            "StreamId": F.lit(stream), "BatchId": F.lit(batch_id).cast("bigint"), "RunId": F.expr("uuid()"),
+            "SourcePath": F.col("FullFilePath"),
+            "DestinationDataCount": F.when(F.col("Status") == "Success", F.col("SourceDataCount")),
+        })
+        rows.select(*AUDIT_COLUMNS).write.mode("append").partitionBy("StreamId", "BatchId").parquet(audit_path)
     finally:
         batch.unpersist()
 
 
 def run_incremental(spark: SparkSession, root: str, entities: list[Entity], store, audit_path: str,
-                    checkpoint: str, files_per_batch: int = 4) -> None:
+                    checkpoint: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Load whatever arrived since the last run, then stop (resumable from ``checkpoint``)."""
     eligible = [e for e in entities if e.valid and not e.create]
     query = (
-        arriving_lines(spark, root, files_per_batch).writeStream
+        arriving_lines(spark, root, bytes_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: load_batch(
             spark, df, bid, eligible, store, audit_path, stream_id(spark, checkpoint)))
