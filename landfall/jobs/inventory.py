@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall import tables
 from landfall.operators import content, inventory as ops
 from landfall.plans import control
+from landfall.session import stored
 from landfall.sources import landing, records
 
 
@@ -125,6 +126,8 @@ def header_line_detection(spark: SparkSession, folder: str) -> DataFrame:
     lines = csv_lines(spark, folder)
     recs = records.physical_lines(lines).where(~F.col("Text").rlike(r"^\s*$")).select(
         "FullFilePath", F.struct("LineNo", "Part").alias("_order"),
+    first = stored(content.lines_of_first_records(lines), "first-lines")
+    lines = lines.join(first, ["FullFilePath", "LineNo"], "left_semi")
         records.split_fields(F.col("Text")).alias("Fields"),
     )
     return content.header_line_detection(listed_csv_files(spark, folder), recs, order="_order")

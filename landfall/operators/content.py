@@ -42,6 +42,15 @@ def record_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("FullFilePath").agg(F.count(F.lit(1)).alias("Records"))
 
 
+def lines_of_first_records(lines: DataFrame) -> DataFrame:
+    """(FullFilePath, LineNo) of the stored line that holds each file's first record.
+
+    A smallest number takes a fixed place in a hash aggregation, whereas a smallest row has all rows sorted.
+    """
+    has_record = F.exists(F.split("Line", "\n", -1), lambda text: ~is_blank(text))
+    return lines.where(has_record).groupBy("FullFilePath").agg(F.min("LineNo").alias("LineNo"))
+
+
 def first_records(records: DataFrame, order: str = "RecordNo") -> DataFrame:
     """Each file's first record (FullFilePath, Fields), by a min over the order key."""
     return records.groupBy("FullFilePath").agg(F.min_by("Fields", order).alias("Fields"))

@@ -33,3 +33,11 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     got = loaded_files(spark, audit).select("FullFilePath", "SourceDataCount", "DestinationDataCount", "Status").collect()
     assert sorted(map(tuple, got)) == sorted((f"/{i}/Plan.csv", 2, 2, "Success") for i in range(12))
     assert sorted(r[0] for r in store.read("dw", "Plan").collect()) == sorted([*range(12)] * 2)
+
+
+def test_only_lines_of_first_records_are_searched_for_headers(spark, sf001, monkeypatch):
+    detect, seen = content.header_line_detection, []
+    monkeypatch.setattr(content, "header_line_detection",
+                        lambda files, recs, **k: seen.append(recs) or detect(files, recs, **k))
+    inventory.header_line_detection(spark, sf001).collect()
+    assert seen[0].groupBy("FullFilePath").agg(F.count_distinct("_order.LineNo").alias("n")).where("n > 1").isEmpty()
