@@ -11,6 +11,7 @@ from landfall.operators import history
 from landfall.operators import load as loader
 from landfall.operators.history import version_intervals
 from landfall.operators.store import ORIGIN
+from landfall.session import stored
 
 MEMBERS = ("dw", "Member")
 MEMBER_COLUMNS = {"member_id": "bigint", "full_name": "string", "birth_date": "date", "zip": "string",
@@ -91,7 +92,8 @@ def withdraw(run: loads.Run, copies: DataFrame) -> DataFrame:
         rows = run.store.read(schema, table, origin=True)
         if path not in rows.columns:
             continue
-        removed = rows.groupBy(entity, path).agg(F.count("*").alias("RowsRemoved")).join(loaded, [entity, path]).checkpoint()
+        removed = rows.groupBy(entity, path).agg(F.count("*").alias("RowsRemoved")).join(loaded, [entity, path])
+        removed = stored(removed, "withdrawn")
         if removed.isEmpty():
             continue
         left = run.store.replace(rows.join(removed, [entity, path], "left_anti"), schema, table)

@@ -99,9 +99,11 @@ def repeated_contents(lines: DataFrame) -> DataFrame:
     """Fingerprints of the line sequences of files that may have identical copies.
 
     Only files sharing an order-blind fingerprint with another file are numbered and
-    compared line by line; all other files cost one partial aggregation.
+    compared line by line; all other files cost one partial aggregation.  Lines are numbered
+    by their hashes, so no text is shuffled.
     """
-    lines = lines.join(content.bag_fingerprints(lines), "FullFilePath", "left_semi")
+    shared = stored(content.bag_fingerprints(lines), "shared-contents")
+    lines = content.line_hashes(lines.join(shared, "FullFilePath", "left_semi"))
     return content.content_fingerprints(records.number_within_files(
         lines, "FullFilePath", F.shiftright(F.col("LineNo"), records.LINE_BUCKET_BITS),
         [F.col("LineNo")], out="Pos",
@@ -124,10 +126,10 @@ def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_line_detection(spark: SparkSession, folder: str) -> DataFrame:
     lines = csv_lines(spark, folder)
-    recs = records.physical_lines(lines).where(~F.col("Text").rlike(r"^\s*$")).select(
-        "FullFilePath", F.struct("LineNo", "Part").alias("_order"),
     first = stored(content.lines_of_first_records(lines), "first-lines")
     lines = lines.join(first, ["FullFilePath", "LineNo"], "left_semi")
+    recs = records.physical_lines(lines).where(~F.col("Text").rlike(r"^\s*$")).select(
+        "FullFilePath", F.struct("LineNo", "Part").alias("_order"),
         records.split_fields(F.col("Text")).alias("Fields"),
     )
     return content.header_line_detection(listed_csv_files(spark, folder), recs, order="_order")

@@ -171,16 +171,22 @@ def inferred_file_schema(records: DataFrame) -> DataFrame:
     )
 
 
+def line_hashes(lines: DataFrame) -> DataFrame:
+    """FullFilePath, LineNo and two independent 64-bit hashes in place of each line's text."""
+    return lines.select("FullFilePath", "LineNo", F.xxhash64("Line").alias("_line1"),
+                        F.xxhash64("Line", F.lit("second")).alias("_line2"))
+
+
 def content_fingerprints(numbered_lines: DataFrame) -> DataFrame:
     """An order-sensitive fingerprint of each file's line sequence.
 
-    ``numbered_lines`` holds FullFilePath, Pos (1-based line position) and Line.  Two
-    independent 64-bit hashes of (position, line) are summed per file, together with the
+    ``numbered_lines`` holds FullFilePath, Pos (1-based line position) and the columns of
+    :func:`line_hashes`.  Two independent 64-bit hashes of (position, line) are summed per file, together with the
     line count: equal sequences give equal fingerprints, and different ones collide with
     negligible probability.  The sums are partial aggregates, so no file is gathered.
     """
-    h1 = F.xxhash64(F.col("Pos"), F.col("Line")).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col("Line"), F.col("Pos"), F.lit("second")).cast("decimal(38,0)")
+    h1 = F.xxhash64(F.col("Pos"), F.col("_line1")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("_line2"), F.col("Pos"), F.lit("second")).cast("decimal(38,0)")
     return numbered_lines.groupBy("FullFilePath").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
     )

@@ -35,6 +35,17 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     assert sorted(r[0] for r in store.read("dw", "Plan").collect()) == sorted([*range(12)] * 2)
 
 
+def test_lines_of_equal_files_are_numbered_without_their_text(spark, monkeypatch):
+    number, seen = records.number_within_files, []
+    monkeypatch.setattr(records, "number_within_files", lambda df, *a, **k: seen.append(df.columns) or number(df, *a, **k))
+    texts = {"/a": ["x", "y"], "/b": ["x", "y"], "/c": ["y", "x"], "/d": ["z"]}
+    lines = spark.createDataFrame([(p, i, t) for p, ts in texts.items() for i, t in enumerate(ts)],
+                                  "FullFilePath string, LineNo bigint, Line string")
+    found = {r["FullFilePath"]: (r["_h1"], r["_h2"]) for r in inventory.repeated_contents(lines).collect()}
+    assert set(found) == {"/a", "/b", "/c"} and found["/a"] == found["/b"] != found["/c"]
+    assert "Line" not in seen[0]
+
+
 def test_only_lines_of_first_records_are_searched_for_headers(spark, sf001, monkeypatch):
     detect, seen = content.header_line_detection, []
     monkeypatch.setattr(content, "header_line_detection",
