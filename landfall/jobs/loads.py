@@ -20,7 +20,7 @@ from landfall.operators import inventory as inv
 from landfall.operators import load as loader
 from landfall.operators.store import ORIGIN, FolderStore
 from landfall.plans import control
-from landfall.session import scratch_folder
+from landfall.session import scratch_folder, stored
 from landfall.sources.landing import csv_only
 from landfall.sources.zones import InferringZone, TableZone, staged
 
@@ -60,9 +60,10 @@ class Run:
         return inv.entity_file_match(selected.select("Id", "SourceTable"), self.csv_files()).select(
             "Id", "FullFilePath", "LastModifiedDateTime")
 
-    def staged(self, ents: list[loader.Entity], matched: loader.Matches, numbered: bool = True) -> "Run":
+    def staged(self, ents: list[loader.Entity], matched: loader.Matches, numbered: bool = True,
+               placed: bool = False) -> "Run":
         """The same run reading the entities' files from one staged copy."""
-        zone = staged(self.spark, self.zone, matched.files([e.id for e in ents]), numbered)
+        zone = staged(self.spark, self.zone, matched.files([e.id for e in ents]), numbered, placed)
         return Run(self.spark, zone, self.entities, self.mappings, self.store, self.audit_path)
 
     def selected(self, which: DataFrame) -> list[loader.Entity]:
@@ -439,12 +440,12 @@ UPSERT_LOAD_TYPES = ("Incremental", "Delta")
 
 
 def upsert_frame(run: Run, e: loader.Entity, times: DataFrame, files: DataFrame) -> DataFrame:
-    """An entity's typed rows with their delivery order (file time, path, record number)."""
-    frame, _ = loader.entity_frame(run.spark, run.zone, e, files, numbered=True)
-    rows = convert.target_row(frame, ["FullFilePath", "RecordNo"], e.mapping)
+    """An entity's typed rows with their delivery order (file time, path, place in the file)."""
+    frame, _ = loader.entity_frame(run.spark, run.zone, e, files, keep=("Place",))
+    rows = convert.target_row(frame, ["FullFilePath", "Place"], e.mapping)
     return rows.join(times, "FullFilePath").withColumn(
-        "_order", F.struct("LastModifiedDateTime", "FullFilePath", "RecordNo")).drop(
-        "LastModifiedDateTime", "FullFilePath", "RecordNo")
+        "_order", F.struct("LastModifiedDateTime", "FullFilePath", "Place")).drop(
+        "LastModifiedDateTime", "FullFilePath", "Place")
 
 
 def merge_by_key(current: DataFrame | None, delivered: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
@@ -458,12 +459,13 @@ def merge_by_key(current: DataFrame | None, delivered: DataFrame, *keys: str) ->
     cols = [c for c in delivered.columns if c != "_order"]
     content = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
     key = F.struct(*[F.col(f"`{k}`") for k in keys]).alias("_k")
-    latest = delivered.where(F.col(f"`{keys[0]}`").isNotNull()).groupBy(key).agg(
+    latest = stored(delivered.where(F.col(f"`{keys[0]}`").isNotNull()).groupBy(key).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), "_order").alias("_row"),
-        F.count_distinct(content).alias("_versions"),
-    )
+        # Tells several versions from one without a distinct count, which would shuffle all rows once more.
+        (F.min(content) != F.max(content)).alias("_changed"),
+    ), "latest")
     new_rows = latest.select("_row.*")
-    changed = F.col("_versions") > 1
+    changed = F.col("_changed")
     if current is None:
         return new_rows, latest.select("_k.*", F.lit(True).alias("Inserted"), changed.alias("Updated"))
     keyed = current.withColumn("_k", key)
@@ -506,7 +508,7 @@ def keyed_upsert_load(spark: SparkSession, folder: str,
         if e.valid and e.id in matched.ids and e.mapping.columns:
             by_target.setdefault(e.target, []).append(e)
     run.load(active.where(~merged_by_key))
-    run = run.staged(ents, matched)
+    run = run.staged(ents, matched, numbered=False, placed=True)
     out = []
     for target, es in sorted(by_target.items(), key=lambda kv: str(kv[0])):
         keys = merge_keys.get(target) or (es[0].mapping.columns[0].physical_name,)

@@ -8,7 +8,8 @@ type is ever inferred: every field stays text until a mapping converts it.
 Numbering is a rank within a file, and one file may hold a large share of all lines, so
 it is never done with one window per file.  Lines are cut into bounded buckets (a range
 of line numbers, or one input split of a file); each bucket is ranked on its own, and
-bucket offsets come from per-bucket counts, which are tiny next to the data.
+bucket offsets come from per-bucket counts, which are tiny next to the data.  Where only the
+order of records matters, their Place in the file gives it, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -58,19 +59,21 @@ def physical_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_from_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
+def records_from_lines(lines: DataFrame, numbered: bool = True, placed: bool = False) -> DataFrame:
     """Records of files given as a line table (FullFilePath, LineNo, Line).
 
-    Returns FullFilePath, [RecordNo], Text (the raw record) and Fields.
+    Returns FullFilePath, [RecordNo], [Place], Text (the raw record) and Fields.
     """
     recs = physical_lines(lines).where(~is_blank(F.col("Text")))
+    if placed:
+        recs = recs.withColumn("Place", F.struct("LineNo", "Part"))
     if numbered:
         recs = number_within_files(
             recs, "FullFilePath",
             F.shiftright(F.col("LineNo"), LINE_BUCKET_BITS),
             [F.col("LineNo"), F.col("Part")],
         )
-    cols = ["FullFilePath"] + (["RecordNo"] if numbered else [])
+    cols = ["FullFilePath"] + (["RecordNo"] if numbered else []) + (["Place"] if placed else [])
     return recs.select(*cols, "Text", split_fields(F.col("Text")).alias("Fields"))
 
 
@@ -93,17 +96,19 @@ def read_text_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFra
 
 
 def records_from_files(
-    spark: SparkSession, root: str, files: DataFrame, numbered: bool = True
+    spark: SparkSession, root: str, files: DataFrame, numbered: bool = True, placed: bool = False
 ) -> DataFrame:
-    """Records of real files under ``root`` (FullFilePath, [RecordNo], Text, Fields).
+    """Records of real files under ``root`` (FullFilePath, [RecordNo], [Place], Text, Fields).
 
     Each input split of a file is one numbering bucket: its rows are read in order by
     one task, so the per-task row id orders them and split offsets place them.
     """
     lines = read_text_lines(spark, root, files).where(~is_blank(F.col("Text")))
+    if placed:
+        lines = lines.withColumn("Place", F.struct("_split", "_row"))
     if numbered:
         lines = number_within_files(lines, "FullFilePath", F.col("_split"), [F.col("_row")])
-    cols = ["FullFilePath"] + (["RecordNo"] if numbered else [])
+    cols = ["FullFilePath"] + (["RecordNo"] if numbered else []) + (["Place"] if placed else [])
     return lines.select(*cols, "Text", split_fields(F.col("Text")).alias("Fields"))
 
 

@@ -5,7 +5,7 @@ Both offer the same two calls:
 * ``listing()`` — the visible files (FileName, FullFilePath, CreateDate,
   LastModifiedDateTime), computed once per zone object;
 * ``records(files, numbered)`` — records of the files in a DataFrame with their FullFilePath
-  (FullFilePath, [RecordNo], Text, Fields), see :mod:`landfall.sources.records`.
+  (FullFilePath, [RecordNo], [Place], Text, Fields), see :mod:`landfall.sources.records`.
 
 Lists of files stay in Spark.  They are small next to the lines, so the joins with them are broadcast joins as long as
 ``spark.sql.autoBroadcastJoinThreshold`` allows for their size.
@@ -41,8 +41,8 @@ class TableZone:
         wanted = self.inventory if files is None else self.inventory.join(files, "FullFilePath", "left_semi")
         return landing.lines_with_paths(wanted, self.lines)
 
-    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
-        return records.records_from_lines(self.line_table(files), numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False, placed: bool = False) -> DataFrame:
+        return records.records_from_lines(self.line_table(files), numbered=numbered, placed=placed)
 
 
 class FolderZone:
@@ -65,8 +65,8 @@ class FolderZone:
             self._listing = landing.list_landing(self.spark, self.root).checkpoint(eager=True)
         return self._listing
 
-    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
-        return records.records_from_files(self.spark, self.root, files, numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False, placed: bool = False) -> DataFrame:
+        return records.records_from_files(self.spark, self.root, files, numbered=numbered, placed=placed)
 
 
 class StagedZone:
@@ -76,33 +76,35 @@ class StagedZone:
     and numbering records costs a shuffle.  The records of all the given files are
     written once under ``folder`` (a shared scratch folder, which also cuts the lineage),
     partitioned by file name.  Entities match files by name, so reading one entity's files
-    prunes the partitions of all other names.
+    prunes the partitions of all other names.  The raw text is left out, since the fields hold it.
     """
 
-    def __init__(self, spark: SparkSession, zone, files: DataFrame, folder: str, numbered: bool = False):
+    def __init__(self, spark: SparkSession, zone, files: DataFrame, folder: str, numbered: bool = False,
+                 placed: bool = False):
         self.zone = zone
-        found = zone.records(files, numbered=numbered).withColumn("_name", file_name("FullFilePath"))
-        found.write.partitionBy("_name").parquet(folder)
+        found = zone.records(files, numbered=numbered, placed=placed).drop("Text").withColumn("_name", file_name("FullFilePath"))
+        found.write.partitionBy("_name").option("compression", "zstd").parquet(folder)
         self.rows = spark.read.schema(found.schema).parquet(folder)
 
     def listing(self) -> DataFrame:
         return self.zone.listing()
 
-    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
+    def records(self, files: DataFrame, numbered: bool = False, placed: bool = False) -> DataFrame:
         wanted = files.select("FullFilePath", file_name("FullFilePath").alias("_name"))
         found = self.rows.join(wanted, ["_name", "FullFilePath"], "left_semi").drop("_name")
-        return found if numbered else found.drop("RecordNo")
+        left_out = [column for column, asked in (("RecordNo", numbered), ("Place", placed)) if not asked]
+        return found.drop(*left_out)
 
 
 def file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def staged(spark: SparkSession, zone, files: DataFrame, numbered: bool = False) -> StagedZone:
+def staged(spark: SparkSession, zone, files: DataFrame, numbered: bool = False, placed: bool = False) -> StagedZone:
     """The zone with these files' records staged; a staged zone is taken as it is."""
     if isinstance(zone, StagedZone):
         return zone
-    return StagedZone(spark, zone, files, scratch_folder(spark, "records"), numbered)
+    return StagedZone(spark, zone, files, scratch_folder(spark, "records"), numbered, placed)
 
 
 class InferringZone:
@@ -123,8 +125,8 @@ class InferringZone:
     def listing(self) -> DataFrame:
         return self.zone.listing()
 
-    def records(self, files: DataFrame, numbered: bool = False) -> DataFrame:
-        records = self.zone.records(files, numbered=numbered)
+    def records(self, files: DataFrame, numbered: bool = False, placed: bool = False) -> DataFrame:
+        records = self.zone.records(files, numbered=numbered, placed=placed)
 
         def typed(value, position):
             kind = F.try_element_at("_types", position)

@@ -35,6 +35,19 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     assert sorted(r[0] for r in store.read("dw", "Plan").collect()) == sorted([*range(12)] * 2)
 
 
+def test_records_are_merged_without_being_numbered(spark, sf001, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(records, "number_within_files", lambda *a, **k: numbered.append(a))
+    assert loads.keyed_upsert_load(spark, sf001).count() and not numbered
+
+
+def test_places_order_records_as_their_numbers_do(spark):
+    lines = spark.createDataFrame([("/a", 2, "c"), ("/a", 1, "a\n\nb"), ("/a", 3, " "), ("/a", 4, "d")],
+                                  "FullFilePath string, LineNo bigint, Line string")
+    rows = records.records_from_lines(lines, placed=True).orderBy("Place").select("RecordNo", "Text").collect()
+    assert [tuple(r) for r in rows] == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
 def test_lines_of_equal_files_are_numbered_without_their_text(spark, monkeypatch):
     number, seen = records.number_within_files, []
     monkeypatch.setattr(records, "number_within_files", lambda df, *a, **k: seen.append(df.columns) or number(df, *a, **k))
