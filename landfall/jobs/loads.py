@@ -363,8 +363,12 @@ def multi_file_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_load_active(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the active load twice over the same files; rows per target after each run."""
+    """Run the active load twice over the same files; rows per target after each run.
+
+    Both runs read one staged copy of the files.
+    """
     run = table_run(spark, folder)
+    run = run.staged(*selection(run, lake_active(run)), numbered=False)
     first = load_active_with(run)
     after_first = {t: run.store.row_count(*t) for t in first.written}
     second = load_active_with(run)

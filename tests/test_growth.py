@@ -35,6 +35,14 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     assert sorted(r[0] for r in store.read("dw", "Plan").collect()) == sorted([*range(12)] * 2)
 
 
+def test_both_runs_read_one_staged_copy_without_raw_text(spark, sf001):
+    before = staged_copies(spark)
+    loads.rerun_load_active(spark, sf001)
+    new = staged_copies(spark) - before
+    assert len(new) == 1
+    assert "Text" not in spark.read.parquet(f"{checkpoint_root(spark)}/{new.pop()}").columns
+
+
 def test_records_are_merged_without_being_numbered(spark, sf001, monkeypatch):
     numbered = []
     monkeypatch.setattr(records, "number_within_files", lambda *a, **k: numbered.append(a))
