@@ -119,7 +119,8 @@ def file_counts(zone, matches: Matches, ids) -> DataFrame:
 def entity_frame(spark: SparkSession, zone, entity: Entity, files: DataFrame, numbered: bool = False,
                  keep: tuple[str, ...] = ()):
     """Evaluated mapping expressions for an entity's records: (frame, broken flags)."""
-    recs = zone.records(files, numbered=numbered, placed="Place" in keep)
+    asked = {"numbered": numbered} | ({"placed": True} if "Place" in keep else {})
+    recs = zone.records(files, **asked)
     keys = ["FullFilePath"] + (["RecordNo"] if numbered else []) + list(keep)
     frame, broken = convert.evaluate_sources(spark, recs, keys + ["Fields"], entity.mapping)
     return frame, broken

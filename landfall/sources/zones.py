@@ -82,7 +82,9 @@ class StagedZone:
     def __init__(self, spark: SparkSession, zone, files: DataFrame, folder: str, numbered: bool = False,
                  placed: bool = False):
         self.zone = zone
-        found = zone.records(files, numbered=numbered, placed=placed).drop("Text").withColumn("_name", file_name("FullFilePath"))
+        # Zones need to know places only where they are asked for.
+        asked = {"numbered": numbered} | ({"placed": True} if placed else {})
+        found = zone.records(files, **asked).drop("Text").withColumn("_name", file_name("FullFilePath"))
         found.write.partitionBy("_name").option("compression", "zstd").parquet(folder)
         self.rows = spark.read.schema(found.schema).parquet(folder)
 
@@ -126,7 +128,8 @@ class InferringZone:
         return self.zone.listing()
 
     def records(self, files: DataFrame, numbered: bool = False, placed: bool = False) -> DataFrame:
-        records = self.zone.records(files, numbered=numbered, placed=placed)
+        asked = {"numbered": numbered} | ({"placed": True} if placed else {})
+        records = self.zone.records(files, **asked)
 
         def typed(value, position):
             kind = F.try_element_at("_types", position)
