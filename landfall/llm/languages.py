@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +26,8 @@ from pyspark.sql import functions as F
 FIT_DOCUMENTS = 400
 #: Parts of that sample that are fitted side by side; their weights are averaged.
 FIT_PARTS = 4
+#: Partitions for them; the numbers of four parts hash to different ones of seven.
+FIT_PARTITIONS = 7
 FIT_STEPS = 40
 BUCKETS = 1 << 15
 #: Words of a run in one language, on average, in the text made for the fit.
@@ -161,17 +162,19 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     sample = known.where(draw < shares[F.col("language")])
     number = {n: i for i, n in enumerate(names)}
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = sorted((number[x], letter_words(t)) for b in batches for t, x in zip(b["text"], b["language"], strict=True))
+    def learn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        texts = sorted((number[x], letter_words(t)) for t, x in zip(rows["text"], rows["language"], strict=True))
         texts = [(y, words) for y, words in texts if words]
-        if texts:
-            weights, moves = fit_part(texts, len(names))
-            yield pd.DataFrame({"weights": [weights.tobytes()], "moves": [moves.tobytes()]})
+        fitted = [(*key, *(a.tobytes() for a in fit_part(texts, len(names))))] if texts else []
+        return pd.DataFrame(fitted, columns=["part", "weights", "moves"])
 
-    parts = sample.repartition(FIT_PARTS, F.xxhash64("text")).mapInPandas(learn, "weights binary, moves binary").collect()
+    # Each part sends a whole model to the driver.  Groups keep their number however many partitions a session deals them to.
+    dealt = sample.withColumn("part", F.pmod(F.hash(F.xxhash64("text")), F.lit(FIT_PARTS))).repartition(FIT_PARTITIONS, "part")
+    models = dealt.groupBy("part").applyInPandas(learn, "part int, weights binary, moves binary")
+    parts = sorted(models.collect(), key=lambda p: p["part"])
     if not parts:
         return LanguageModel(names, np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names))))
-    weights, moves = (np.mean([np.frombuffer(p[i]) for p in parts], 0).reshape(-1, len(names)) for i in (0, 1))
+    weights, moves = (np.mean([np.frombuffer(p[i]) for p in parts], 0).reshape(-1, len(names)) for i in ("weights", "moves"))
     return LanguageModel(names, weights, moves)
 
 

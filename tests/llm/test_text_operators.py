@@ -221,6 +221,18 @@ def test_languages_of_mixed_text(spark, odd):
     assert odd.select(languages.language_shares(model, "text").alias("l")).count() == odd.count()
 
 
+def test_language_fit_does_not_depend_on_partitions(spark, monkeypatch):
+    """A session may deal rows to more partitions than asked for; no more models may come of it."""
+    pick = random.Random(5)
+    texts = [(" ".join(pick.choices(words, k=20)), x) for x, words in (("aa", ["bako", "tiko"]), ("bb", ["weshen", "loshen"])) for _ in range(20)]
+    known = spark.createDataFrame(texts, "text string, lang string")
+    model = languages.fit(known)
+    deal = type(known).repartition
+    monkeypatch.setattr(type(known), "repartition", lambda rows, n, *by: deal(rows, 16, *by))
+    again = languages.fit(known)
+    assert np.array_equal(model.weights, again.weights) and np.array_equal(model.moves, again.moves)
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).limit(0)
     assert line_dedup.remove_repeated_lines(empty).count() == 0
