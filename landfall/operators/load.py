@@ -137,6 +137,17 @@ def entity_rows(spark: SparkSession, zone, entity: Entity, files: DataFrame, str
     return rows.select(*columns, F.lit(entity.id).alias(ORIGIN[0]), F.col("FullFilePath").alias(ORIGIN[1]))
 
 
+def refresh_target(spark: SparkSession, zone, entity: Entity, files: DataFrame, store) -> int:
+    """Replace the entity's target by its converted records, whatever it held; returns how many rows it has now.
+
+    The new table has the mapped columns in order, with their declared types, also without any record.
+    After an invalid mapping or a failed conversion the target is as it was before.
+    """
+    if not entity.valid:
+        raise ValueError(f"{entity.schema}.{entity.table} left unchanged, its mapping has {', '.join(entity.problems)}")
+    return store.replace(entity_rows(spark, zone, entity, files), *entity.target)
+
+
 def surviving(entities: list[Entity]) -> list[Entity]:
     """Of one target's entities, in load order, those whose rows it holds after they all ran."""
     last_create = max((i for i, e in enumerate(entities) if e.create), default=0)

@@ -152,3 +152,37 @@ def test_lost_rows_fail_only_their_file(run):
     run.store = LosingStore(run.spark, run.store.root)
     rows = {r["SourcePath"]: (r["SourceDataCount"], r["DestinationDataCount"], r["Status"]) for r in loads.load_active_with(run).audit.collect()}
     assert rows == {"/a/Member.csv": (3, 3, "Success"), "/b/Member.csv": (1, 0, "Failed"), "/MemberCoverage.csv": (2, 2, "Success")}
+
+
+# Made up for the test: what a target held before its refresh.
+OLD_ROWS = [(1, "old row"), (2, "older row")]
+
+
+def refresh(run, entity_id, files=None):
+    ents, matched = loads.selection(run, run.plan().where(F.col("Id") == entity_id))
+    run.store.replace(run.spark.createDataFrame(OLD_ROWS, "legacy_key int, legacy_note string"), *ents[0].target)
+    files = matched[entity_id] if files is None else files
+    return loads.loader.refresh_target(run.spark, run.zone, ents[0], files, run.store)
+
+
+def test_refresh_replaces_columns_and_rows(run):
+    assert refresh(run, 1) == 2
+    cover = run.store.read("dw", "MemberCoverage")
+    assert cover.dtypes == [("member_id", "int"), ("premium", "decimal(10,2)"), ("plan_code", "string")]
+    assert sorted((r[0], str(r[1]), r[2]) for r in cover.collect()) == [(1, "120.50", "GOLD"), (2, "80.00", None)]
+
+
+def test_refresh_without_records_leaves_an_empty_table(run):
+    assert refresh(run, 1, run.spark.createDataFrame([], "FullFilePath string")) == 0
+    cover = run.store.read("dw", "MemberCoverage")
+    assert (cover.columns, cover.count()) == (["member_id", "premium", "plan_code"], 0)
+
+
+def test_failed_refresh_keeps_the_old_table(run):
+    unreadable = run.spark.range(1).select(F.raise_error(F.lit("made up: unreadable")).cast("string").alias("FullFilePath"))
+    with pytest.raises(Exception, match="unreadable"):
+        refresh(run, 1, unreadable)
+    with pytest.raises(ValueError, match="no_mapping"):
+        refresh(run, 6)
+    for table in ("MemberCoverage", "Unmapped"):
+        assert sorted(tuple(r) for r in run.store.read("dw", table).collect()) == OLD_ROWS
