@@ -37,6 +37,15 @@ def target_values(run: loads.Run, written) -> DataFrame:
     return loads.union_all(frames, empty)
 
 
+def loaded_rows(spark: SparkSession, result: loader.LoadResult) -> DataFrame:
+    """Rows of each target that was empty before the load, from the load's own counts of its files."""
+    feeding = spark.createDataFrame([(*target, i) for target, ids in result.survivors.items() for i in ids],
+                                    "DestinationSchema string, DestinationTable string, Id int")
+    files = result.audit.select("Id", "SourcePath", "SourceDataCount").distinct()
+    return files.join(F.broadcast(feeding), "Id").groupBy("DestinationSchema", "DestinationTable").agg(
+        F.sum("SourceDataCount").alias("Rows"))
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     run, result = loaded(spark, folder)
     return ops.column_profile(target_values(run, result.written))
@@ -49,7 +58,7 @@ def column_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_top_values(spark: SparkSession, folder: str) -> DataFrame:
     run, result = loaded(spark, folder)
-    return ops.column_top_values(target_values(run, result.written))
+    return ops.column_top_values(target_values(run, result.written), rows=loaded_rows(spark, result))
 
 
 def duplicate_record_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,19 +31,22 @@ def unpivot(df: DataFrame, schema: str, table: str) -> DataFrame:
 
     Exact numbers are ordered by NumKey and floating-point ones by FloatKey, which holds them all.
     """
-    cells = []
+    wide, cells = [], []
     for i, f in enumerate(df.schema.fields):
         col = F.col(f"`{f.name}`")
         exact, floating = isinstance(f.dataType, EXACT), isinstance(f.dataType, FLOATING)
-        cells.append(F.struct(
-            F.lit(i).alias("ColumnIndex"), F.lit(f.name).alias("DestinationColumn"),
-            col.cast("string").alias("Value"), (_exact_key(col) if exact else F.lit(None)).cast(EXACT_KEY).alias("NumKey"),
-            (col if floating else F.lit(None)).cast("double").alias("FloatKey"),
-        ))
-    return df.select(
-        F.lit(schema).alias("DestinationSchema"), F.lit(table).alias("DestinationTable"),
-        F.inline(F.array(*cells)),
-    )
+        wide += [
+            F.lit(i).alias(f"_index{i}"), F.lit(f.name).alias(f"_name{i}"), col.cast("string").alias(f"_text{i}"),
+            (_exact_key(col) if exact else F.lit(None)).cast(EXACT_KEY).alias(f"_exact{i}"),
+            (col if floating else F.lit(None)).cast("double").alias(f"_float{i}"),
+        ]
+        cells.append(f"(_index{i}, _name{i}, _text{i}, _exact{i}, _float{i})")
+    # Unlike an array of structs, UNPIVOT computes only the columns that are used later, and reads only what they need.
+    return df.sparkSession.sql(
+        "SELECT :schema AS DestinationSchema, :table AS DestinationTable, "
+        "ColumnIndex, DestinationColumn, Value, NumKey, FloatKey FROM {rows} UNPIVOT INCLUDE NULLS ("
+        f"(ColumnIndex, DestinationColumn, Value, NumKey, FloatKey) FOR _cell IN ({', '.join(cells)}))",
+        args={"schema": schema, "table": table}, rows=df.select(*wide))
 
 
 def value_counts(values: DataFrame) -> DataFrame:
@@ -80,11 +83,17 @@ def column_distinct_approx(values: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def column_top_values(values: DataFrame, k: int = 5) -> DataFrame:
-    """The k most frequent non-NULL values per column (ties by text), with their share."""
+def column_top_values(values: DataFrame, k: int = 5, rows: DataFrame | None = None) -> DataFrame:
+    """The k most frequent non-NULL values per column (ties by text), with their share.
+
+    ``rows`` (DestinationSchema, DestinationTable, Rows) spares a pass over the values where the targets' rows
+    have been counted already.
+    """
     keys = ["DestinationSchema", "DestinationTable", "DestinationColumn"]
-    rows = values.groupBy("DestinationSchema", "DestinationTable", "DestinationColumn").agg(
-        F.count(F.lit(1)).alias("_rows"))
+    if rows is None:
+        # All columns of a target have as many rows, so those of its first one are counted.
+        rows = values.where(F.col("ColumnIndex") == 0).groupBy("DestinationSchema", "DestinationTable").agg(
+            F.count(F.lit(1)).alias("Rows"))
     counts = values.where(F.col("Value").isNotNull()).groupBy(*keys, "Value").agg(
         F.count(F.lit(1)).alias("Occurrences"))
     salted = counts.withColumn("_salt", F.pmod(F.xxhash64("Value"), F.lit(TOP_SALT_BUCKETS)))
@@ -95,9 +104,9 @@ def column_top_values(values: DataFrame, k: int = 5) -> DataFrame:
     ranked = local.withColumn(
         "Rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
     ).where(F.col("Rank") <= k)
-    return ranked.join(rows, keys).select(
+    return ranked.join(rows, ["DestinationSchema", "DestinationTable"]).select(
         *keys, "Rank", "Value", "Occurrences",
-        (F.col("Occurrences") / F.col("_rows")).cast("double").alias("Share"),
+        (F.col("Occurrences") / F.col("Rows")).cast("double").alias("Share"),
     )
 
 

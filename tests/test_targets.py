@@ -87,3 +87,24 @@ def test_extreme_decimals_are_ordered_by_all_digits(spark):
     large = spark.createDataFrame([("9" * 38,), ("1" + "0" * 37,), ("5",)], "v string").selectExpr("cast(v as decimal(38,0)) AS amount")
     found = ops.column_profile(ops.unpivot(small, "dw", "a").union(ops.unpivot(large, "dw", "b"))).orderBy("DestinationTable").collect()
     assert [(r["MinValue"], r["MaxValue"]) for r in found] == [("-7.500000000000000000", "0.000000000000000002"), ("5", "9" * 38)]
+
+
+def test_top_values_read_columns_once(spark, tmp_path):
+    # Made-up rows with NULLs, repeats and a column that has no value at all.
+    spark.createDataFrame([(1, "a", None), (1, "b", None), (None, "a", None), (1, None, None)], "x int, y string, z date").write.parquet(f"{tmp_path}/few")
+    spark.createDataFrame([], "x decimal(5,2)").write.parquet(f"{tmp_path}/none")
+    few, none = (ops.unpivot(spark.read.parquet(f"{tmp_path}/{t}"), "dw", t) for t in ("few", "none"))
+    found = ops.column_top_values(few.union(none))
+    assert sorted((r.DestinationTable, r.DestinationColumn, r.Rank, r.Value, r.Occurrences, r.Share) for r in found.collect()) == [
+        ("few", "x", 1, "1", 3, 0.75), ("few", "y", 1, "a", 2, 0.5), ("few", "y", 2, "b", 1, 0.25)]
+    scans = re.findall(r"ReadSchema: (\S+)", ops.column_top_values(few)._jdf.queryExecution().executedPlan().toString())
+    assert sorted(scans) == ["struct<>", "struct<x:int,y:string,z:date>"]
+
+
+def test_loads_know_the_rows_of_their_targets(spark, loaded):
+    run, result = loaded
+    found = {(r.DestinationSchema, r.DestinationTable): r.Rows for r in targets.loaded_rows(spark, result).collect()}
+    assert {t: found[t] for t in result.written} == {t: run.store.row_count(*t) for t in result.written}
+    values = targets.target_values(run, result.written)
+    given = ops.column_top_values(values, rows=targets.loaded_rows(spark, result))
+    assert sorted(map(tuple, given.collect())) == sorted(map(tuple, ops.column_top_values(values).collect()))
