incremental_file_load: decode paths of arriving files once

Symptom: the stream decoded and tested a file's path anew for each of its lines, and counted the records of every batch twice.
Evidence: over 0.09 GB, the three stages that read the batches took 6, 7 and 8 s of task time, the longest of the load.
Fix: lines keep the file's URI; paths are decoded once per file, lines only decode a URI that has escapes or maybe a hidden folder, and each batch's files are counted once and kept in a small table.
Effect: at 1 GB of input CPU 1632 -> 1005 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 17.46 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6240 -> 3897 s, shuffle 10.43 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 110.40 -> 96.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1190 -> 942 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 17.09 -> 15.25 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landfall.functions import convert
 from landfall.functions.csvtext import is_blank, split_fields
 from landfall.operators.load import Entity, now
-from landfall.session import path_exists
+from landfall.session import path_exists, stored
 from landfall.sources.landing import hidden_path, path_from_uri, root_path_of
 
 AUDIT_SCHEMA = (
@@ -42,7 +42,7 @@ BATCH_BYTES = 1 << 30
 
 
 def arriving_lines(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
-    """Physical lines of CSV files under ``root`` as they arrive (oldest first)."""
+    """Physical lines of CSV files under ``root`` as they arrive (oldest first): Uri, FileName, Text."""
     root_path = root_path_of(spark, root)
     stream = (
         spark.readStream.format("text").option("lineSep", "\n")
@@ -50,10 +50,12 @@ def arriving_lines(spark: SparkSession, root: str, bytes_per_batch: int) -> Data
         .option("maxBytesPerTrigger", bytes_per_batch).option("maxFileAge", NEVER_TOO_OLD)
         .load(root)
     )
-    return stream.select(
-        path_from_uri(F.col("_metadata.file_path"), root_path).alias("FullFilePath"),
-        F.col("value").alias("Text"),
-    ).where(~hidden_path(F.col("FullFilePath")))
+    uri, path = F.col("Uri"), path_from_uri(F.col("Uri"), root_path)
+    lines = stream.select(F.col("_metadata.file_path").alias("Uri"), F.col("value").alias("Text"))
+    # Decoding a path for every line costs more than reading it, and most URIs show that they needn't be decoded.
+    name = F.when(uri.contains("%"), F.substring_index(path, "/", -1)).otherwise(F.substring_index(uri, "/", -1))
+    maybe_hidden = uri.contains("/_") | uri.contains("/.")
+    return lines.where(~maybe_hidden | ~hidden_path(path)).select("Uri", name.alias("FileName"), "Text")
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -61,9 +63,9 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: list[Entity],
+def load_batch(root: str, batch: DataFrame, batch_id: int, entities: list[Entity],
                store, audit_path: str, stream: str) -> None:
-    """Convert and append one micro-batch of arrived files; audit every (entity, file).
+    """Convert and append one micro-batch of files that arrived under ``root``; audit every (entity, file).
 
     The batch belongs to the stream's own session, which is the one its expressions
     are analysed in.
@@ -72,11 +74,11 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entities: l
     if path_exists(spark, f"{audit_path}/StreamId={stream}/BatchId={batch_id}"):
         return
     names = sorted({e.source_table for e in entities if e.source_table is not None})
-    batch = batch.withColumn("FileName", F.substring_index("FullFilePath", "/", -1)).where(
-        F.col("FileName").isin(names)).persist()
+    batch = batch.where(F.col("FileName").isin(names)).persist()
     try:
-        files = batch.groupBy("FullFilePath", "FileName").agg(
-            F.count_if(~is_blank(F.col("Text"))).alias("SourceDataCount"))
+        counts = batch.groupBy("Uri", "FileName").agg(F.count_if(~is_blank(F.col("Text"))).alias("SourceDataCount"))
+        files = stored(counts.select(
+            path_from_uri(F.col("Uri"), root_path_of(spark, root)).alias("FullFilePath"), "FileName", "SourceDataCount"), "arrived")
         # One row per file name that a rule asks for; the files themselves stay in Spark.
         arrived = {r["FileName"]: r["n"] for r in files.groupBy("FileName").agg(F.sum("SourceDataCount").alias("n")).collect()}
         records = batch.where(~is_blank(F.col("Text"))).select("FileName", split_fields(F.col("Text")).alias("Fields"))
@@ -119,7 +121,7 @@ def run_incremental(spark: SparkSession, root: str, entities: list[Entity], stor
         arriving_lines(spark, root, bytes_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: load_batch(
-            spark, df, bid, eligible, store, audit_path, stream_id(spark, checkpoint)))
+            root, df, bid, eligible, store, audit_path, stream_id(spark, checkpoint)))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

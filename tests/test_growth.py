@@ -11,7 +11,7 @@ from landfall.operators.load import Entity
 from landfall.operators.store import FolderStore
 from landfall.session import checkpoint_root
 from landfall.sources import records
-from landfall.streaming.incremental import loaded_files, run_incremental
+from landfall.streaming.incremental import arriving_lines, loaded_files, run_incremental
 
 
 def staged_copies(spark):
@@ -35,6 +35,25 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     assert sorted(r[0] for r in store.read("dw", "Plan").collect()) == sorted([*range(12)] * 2)
 
 
+def test_paths_of_arriving_files_are_derived_by_file(spark, tmp_path):
+    root = tmp_path / "_in box"
+    name = "Plan a+b%41 é.csv"
+    for folder in ("x+%20 y", "empty", "_old", "x/.kept"):
+        (root / folder).mkdir(parents=True)
+        (root / folder / name).write_text("\n \n" if folder == "empty" else "1\n\n2\nno number\n")
+    (root / "empty" / "Other.csv").write_text("3\n")
+    mapping = convert.mapping_from_plan_columns([
+        {"SourceColumn": "_c0", "DestinationColumn": "number", "DestinationDataType": "int"}])
+    entity = Entity(1, name, "dw", "Plan", False, 1, mapping)
+    store, audit = FolderStore(spark, f"{tmp_path}/store"), f"{tmp_path}/audit"
+    run_incremental(spark, str(root), [entity], store, audit, f"{tmp_path}/checkpoint")
+    got = loaded_files(spark, audit).select("FullFilePath", "SourceDataCount", "DestinationDataCount", "Status").collect()
+    assert sorted(map(tuple, got)) == [(f"/empty/{name}", 0, 0, "Success"), (f"/x+%20 y/{name}", 3, 3, "Success")]
+    assert sorted(str(r[0]) for r in store.read("dw", "Plan").collect()) == ["1", "2", "None"]
+    # A path is decoded once for its file, not for each of its lines.
+    assert "FullFilePath" not in arriving_lines(spark, str(root), 1).columns
+
+
 def test_both_runs_read_one_staged_copy_without_raw_text(spark, sf001):
     before = staged_copies(spark)
     loads.rerun_load_active(spark, sf001)
